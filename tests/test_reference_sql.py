@@ -1,0 +1,18 @@
+"""Every folder job that has reference SQL returns exactly the reference rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from pointmend.plans import reference_sql, runs
+from tests.compare import assert_same, duck
+
+NAMES = sorted(n[: -len("_SQL")].lower() for n in dir(reference_sql) if n.endswith("_SQL"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference(spark, folders, name, scale):
+    folder = folders[scale]
+    df = getattr(runs, name)(spark, folder)
+    assert_same(df, duck(folder), getattr(reference_sql, name.upper() + "_SQL"))
