@@ -26,6 +26,7 @@ from pointmend.operators.history import current_view, versioned_apply
 from pointmend.operators.match import match_policy, overlapping_rules, survivors
 from pointmend.operators.ranking import global_row_number
 from pointmend.operators.detect import duplicate_groups
+from pointmend.session import materialize
 from pointmend.sources.tables import SurveyTables
 
 SUMMARY_COLUMNS = (
@@ -128,9 +129,9 @@ def exact_merge(tables: SurveyTables, rules: DataFrame, mismatch_guards: bool =
     """
     cur = current_view(tables.bases)
     ocur = current_view(tables.ocupacoes)
-    m = match_policy(cur, rules, "exact")
+    m = materialize(match_policy(cur, rules, "exact"))
     s = survivors(m)
-    checks = with_overlap(va.check_merge_exact(m, s, rules, ocur, mismatch_guards), m)
+    checks = materialize(with_overlap(va.check_merge_exact(m, s, rules, ocur, mismatch_guards), m))
     s_ok = _ok_survivors(s, checks)
     losers = va.exact_losers(m, s_ok)
     id_map = (
@@ -159,9 +160,9 @@ def alias_merge(tables: SurveyTables, rules: DataFrame, drop_copies: bool = Fals
     """
     cur = current_view(tables.bases)
     ocur = current_view(tables.ocupacoes)
-    m = match_policy(cur, rules, "alias")
+    m = materialize(match_policy(cur, rules, "alias"))
     s = survivors(m)
-    checks = with_overlap(va.check_merge_alias(m, s, rules, ocur), m)
+    checks = materialize(with_overlap(va.check_merge_alias(m, s, rules, ocur), m))
     s_ok = _ok_survivors(s, checks)
     loser_ids = va.id_losers(m, s_ok)
     id_map = loser_ids.select("rule_id", F.col("globalid").alias("old_id"), F.col("s_globalid").alias("new_id"))
@@ -217,9 +218,9 @@ def pattern_merge(tables: SurveyTables, rules: DataFrame, at: str = config.DEFAU
     """
     cur = current_view(tables.bases)
     ocur = current_view(tables.ocupacoes)
-    m = match_policy(cur, rules, "pattern")
+    m = materialize(match_policy(cur, rules, "pattern"))
     s = survivors(m)
-    checks = with_overlap(va.check_merge_pattern(m, s, rules), m)
+    checks = materialize(with_overlap(va.check_merge_pattern(m, s, rules), m))
     s_ok = _ok_survivors(s, checks)
     sv = s_ok.select("rule_id", F.col("globalid").alias("s_globalid"))
 

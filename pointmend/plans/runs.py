@@ -27,6 +27,7 @@ from pointmend.operators.match import (
     survivors,
 )
 from pointmend.plans import merge as mg
+from pointmend.session import materialize
 from pointmend.sources.tables import load_rules, load_tables, read_table
 
 POINT_COLUMNS = ("row_id", "objectid", "globalid", "projeto", "nome_ponto")
@@ -41,9 +42,12 @@ class _Inputs:
         self.rules = load_rules(spark, folder)
         self.cur = current_view(self.tables.bases)
         self.ocur = current_view(self.tables.ocupacoes)
+        self._matches: dict[str, DataFrame] = {}
 
     def matches(self, policy: str) -> DataFrame:
-        return match_policy(self.cur, self.rules, policy)
+        if policy not in self._matches:
+            self._matches[policy] = materialize(match_policy(self.cur, self.rules, policy))
+        return self._matches[policy]
 
 
 # -- find and inspect --------------------------------------------------------

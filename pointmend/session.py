@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -34,3 +34,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_folder(spark) + "/pointmend-lineage")
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and continue from the written copy.
+
+    Used for small intermediate tables (rule matches, survivors, statuses)
+    that many later steps read: the plan downstream starts from the written
+    table instead of repeating the joins that built it, and a lost executor
+    re-reads the table instead of recomputing its lineage. One job writes it.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
