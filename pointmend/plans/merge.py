@@ -23,7 +23,7 @@ from pointmend.functions.keys import changed
 from pointmend.operators import apply as ap
 from pointmend.operators import validate as va
 from pointmend.operators.history import current_view, versioned_apply
-from pointmend.operators.match import match_policy, overlapping_rules, survivors
+from pointmend.operators.match import POLICIES, match_policy, overlapping_rules, survivors
 from pointmend.operators.ranking import global_row_number
 from pointmend.operators.detect import duplicate_groups
 from pointmend.session import materialize

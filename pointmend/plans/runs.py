@@ -426,3 +426,99 @@ def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("expected_moves") == F.col("moved")).alias("moves_ok"),
         (F.col("expected_deletes") == F.col("deleted")).alias("deletes_ok"),
     )
+
+
+# -- checks around a merge ---------------------------------------------------
+
+def post_merge_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from pointmend.plans.audit import post_merge_audit as _audit_merge
+
+    return _audit_merge(mg.exact_merge(load_tables(spark, folder), load_rules(spark, folder)))
+
+
+def second_run_check(spark: SparkSession, folder: str, at: str = config.DEFAULT_CHANGE_TIME) -> DataFrame:
+    from pointmend.plans.audit import second_run_check as _second
+
+    return _second(load_tables(spark, folder), load_rules(spark, folder), at)
+
+
+def merged_tables_all_policies(spark: SparkSession, folder: str, at: str = config.DEFAULT_CHANGE_TIME) -> DataFrame:
+    from pointmend.plans.audit import merged_tables_all_policies as _side_by_side
+
+    return _side_by_side(load_tables(spark, folder), load_rules(spark, folder), at)
+
+
+# -- publishing --------------------------------------------------------------
+
+def publish_snapshot(spark: SparkSession, folder: str, target: str | None = None, dry_run: bool = True) -> DataFrame:
+    """Publish the exact merge of ``folder`` under ``target`` (a new folder in the shared folder by default)."""
+    from pointmend.plans.publish import publish_snapshot as _publish
+    from pointmend.session import work_folder
+
+    target = target or work_folder(spark, "snapshots")
+    return _publish(mg.exact_merge(load_tables(spark, folder), load_rules(spark, folder)), target, dry_run)
+
+
+# -- loading and rules -------------------------------------------------------
+
+def load_survey_tables(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Per-table check counts; the failing rows are written to ``quarantine`` (a new shared folder by default)."""
+    from pointmend.session import work_folder
+
+    tables = load_tables(spark, folder)
+    flagged = integrity.flag_rows(tables)
+    quarantine = quarantine or work_folder(spark, "quarantine")
+    integrity.quarantined(tables, flagged).write.mode("errorifexists").parquet(quarantine)
+    return integrity.load_checks(tables, flagged)
+
+
+def validate_rules(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Each rule's first problem; unusable rules are written to ``quarantine`` (a new shared folder by default)."""
+    from pointmend.operators.rules import validate_rules as _validate
+    from pointmend.session import work_folder
+
+    rules = load_rules(spark, folder)
+    checked = materialize(_validate(rules), "rule-checks")
+    bad = rules.join(checked.filter(F.col("problem") != "valid"), "rule_id")
+    bad.write.mode("errorifexists").parquet(quarantine or work_folder(spark, "rule-quarantine"))
+    return checked
+
+
+def alias_equivalence_classes(spark: SparkSession, folder: str) -> DataFrame:
+    from pointmend.operators.rules import alias_equivalence_classes as _classes
+
+    return _classes(load_rules(spark, folder))
+
+
+def rule_overlap_components(spark: SparkSession, folder: str, policy: str = "alias") -> DataFrame:
+    from pointmend.operators.rules import overlap_batches
+
+    i = _Inputs(spark, folder)
+    pairs = materialize(_rule_overlaps(i.matches(policy)), "overlap-pairs")
+    return overlap_batches(i.rules, pairs)
+
+
+# -- reports and estimates ---------------------------------------------------
+
+def duplicate_report_job(spark: SparkSession, folder: str, reports: str | None = None) -> DataFrame:
+    """Write the census and the ranked member list from one read of the point table; return the ranked list."""
+    from pointmend.session import work_folder
+
+    reports = reports or work_folder(spark, "duplicate-reports")
+    cur = materialize(current_view(read_table(spark, folder, "bases")), "report-input")
+    detect.duplicate_groups(cur).write.mode("errorifexists").parquet(f"{reports}/duplicate_groups")
+    detect.rank_duplicates_report(cur).write.mode("errorifexists").parquet(f"{reports}/rank_duplicates")
+    return spark.read.parquet(f"{reports}/rank_duplicates")
+
+
+def approx_distinct_points_per_project(spark: SparkSession, folder: str) -> DataFrame:
+    from pointmend.operators.approx import approx_distinct_points_per_project as _approx
+
+    return _approx(current_view(read_table(spark, folder, "bases")))
+
+
+def approx_visit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from pointmend.operators.approx import approx_visit_quantiles as _quantiles
+
+    t = load_tables(spark, folder)
+    return _quantiles(current_view(t.bases), current_view(t.ocupacoes))
