@@ -87,7 +87,9 @@ def rank_in_groups(
     # global sort. Every side table has one row per hot group.
     hot_rows = df.join(hot_b, _null_safe(df, hot, pairs), "left_semi")
     heads = hot_rows.groupBy(*keys).agg(
-        F.min(age_struct(columns=order_columns, carry=tuple(first.values()))).alias("_head"),
+        F.min(
+            age_struct(columns=order_columns, carry=tuple(c for c in dict.fromkeys(first.values()) if c not in order_columns))
+        ).alias("_head"),
         F.count(F.lit(1)).alias("_size"),
     )
     numbered = global_row_number(

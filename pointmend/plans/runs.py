@@ -522,3 +522,35 @@ def approx_visit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
     t = load_tables(spark, folder)
     return _quantiles(current_view(t.bases), current_view(t.ocupacoes))
+
+
+# -- streams -----------------------------------------------------------------
+
+def stream_duplicate_census(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    from pointmend.session import work_folder
+    from pointmend.streaming.jobs import duplicate_census
+
+    return duplicate_census(spark, folder, work or work_folder(spark, "stream-census"))
+
+
+def stream_survivor_map(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    from pointmend.session import work_folder
+    from pointmend.streaming.jobs import survivor_map
+
+    return survivor_map(spark, folder, work or work_folder(spark, "stream-survivors"))
+
+
+def stream_lineage_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    from pointmend.session import work_folder
+    from pointmend.streaming.jobs import lineage
+
+    return lineage(spark, folder, work or work_folder(spark, "stream-lineage"))
+
+
+# -- model -------------------------------------------------------------------
+
+def duplicate_registration_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on past merges and return every current registration's duplicate score (with label and split)."""
+    from pointmend.operators.model import train
+
+    return train(current_view(read_table(spark, folder, "bases")), load_rules(spark, folder)).scores
