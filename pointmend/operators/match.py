@@ -156,10 +156,19 @@ def rule_overlaps(m: DataFrame) -> DataFrame:
 
 
 def overlapping_rules(m: DataFrame) -> DataFrame:
-    """rule_id of every rule that overlaps another one."""
-    pairs = rule_overlaps(m)
-    return (
-        pairs.select(F.col("rule_a").alias("rule_id"))
-        .unionByName(pairs.select(F.col("rule_b").alias("rule_id")))
-        .distinct()
-    )
+    """rule_id of every rule that shares a matched row or a non-NULL globalid with another rule.
+
+    A key is shared when the smallest and largest rule reaching it differ;
+    two partial aggregates and a semi join, with no pair table.
+    """
+    def shared(key: str) -> DataFrame:
+        keys = (
+            m.filter(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.min("rule_id").alias("_lo"), F.max("rule_id").alias("_hi"))
+            .filter(F.col("_lo") != F.col("_hi"))
+            .select(key)
+        )
+        return m.join(keys, key, "left_semi").select("rule_id")
+
+    return shared("row_id").unionByName(shared("globalid")).distinct()

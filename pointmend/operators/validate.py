@@ -183,34 +183,34 @@ def check_merge_exact(
 ) -> DataFrame:
     """First failed exact-policy guard per rule, with its count, or 'ok'.
 
+    One join of the loser rows with per-parent visit counts answers the
+    childless, predicted-move and distinct-move questions together.
     ``mismatch_guards=False`` leaves out move_mismatch and delete_mismatch, to
     measure what an unguarded merge would actually change.
     """
     sv = _survivor_cols(s)
-    losers = exact_losers(m, s)
-    childless = _counts(childless_losers_exact(m, s, ocup_cur), "_childless")
-    predicted = (
-        losers.join(_visit_counts(ocup_cur), losers["globalid"] == F.col("_parent"))
-        .groupBy("rule_id")
-        .agg(F.sum("_visits").cast("long").alias("_predicted"))
+    matched = m.join(sv, "rule_id")
+    losers = matched.filter(F.col("objectid") != F.col("s_objectid"))
+    with_visits = losers.join(_visit_counts(ocup_cur), losers["globalid"] == F.col("_parent"), "left").withColumn(
+        "_visits", F.coalesce(F.col("_visits"), F.lit(0))
     )
-    loser_ids = losers.filter(F.col("globalid").isNotNull()).select("rule_id", "globalid").distinct()
-    distinct_moves = (
-        loser_ids.join(_visit_counts(ocup_cur), loser_ids["globalid"] == F.col("_parent"))
-        .groupBy("rule_id")
-        .agg(F.sum("_visits").cast("long").alias("_distinct_moves"))
+    per_id = with_visits.filter(F.col("globalid").isNotNull()).groupBy("rule_id", "globalid").agg(
+        F.first("_visits").alias("_id_visits")
+    )
+    distinct_moves = per_id.groupBy("rule_id").agg(F.sum("_id_visits").cast("long").alias("_distinct_moves"))
+    loser_stats = with_visits.groupBy("rule_id").agg(
+        F.count_if(F.col("globalid").isNull() | (F.col("_visits") == 0)).cast("long").alias("_childless"),
+        F.sum("_visits").cast("long").alias("_predicted"),
     )
-    same_obj = _counts(
-        m.join(sv, "rule_id").filter(
-            (F.col("objectid") == F.col("s_objectid")) & (F.col("row_id") != F.col("s_row_id"))
-        ),
-        "_same_obj",
+    same_obj = matched.groupBy("rule_id").agg(
+        F.count_if((F.col("objectid") == F.col("s_objectid")) & (F.col("row_id") != F.col("s_row_id")))
+        .cast("long")
+        .alias("_same_obj")
     )
     t = (
         rules.select("rule_id")
         .join(sv, "rule_id", "left")
-        .join(childless, "rule_id", "left")
-        .join(predicted, "rule_id", "left")
+        .join(loser_stats, "rule_id", "left")
         .join(distinct_moves, "rule_id", "left")
         .join(same_obj, "rule_id", "left")
         .fillna(0, ["matched_rows", "_childless", "_predicted", "_distinct_moves", "_same_obj"])
@@ -240,7 +240,12 @@ def check_merge_alias(m: DataFrame, s: DataFrame, rules: DataFrame, ocup_cur: Da
     null_ids = m.groupBy("rule_id").agg(
         F.count_if(F.col("globalid").isNull()).cast("long").alias("_null_ids")
     )
-    childless = _counts(childless_losers_alias(m, s, ocup_cur), "_childless")
+    losers = id_losers(m, s)
+    childless = (
+        losers.join(_visit_counts(ocup_cur), losers["globalid"] == F.col("_parent"), "left")
+        .groupBy("rule_id")
+        .agg(F.count_if(F.col("_visits").isNull()).cast("long").alias("_childless"))
+    )
     t = (
         rules.select("rule_id")
         .join(sv, "rule_id", "left")
