@@ -390,3 +390,190 @@ l AS (SELECT m.* FROM m JOIN s USING (rule_id) WHERE m.globalid IS NOT NULL AND
 lists AS (SELECT rule_id, string_agg(format('ObjectID: {{}}' || chr(10) || 'GlobalID: {{}}', {_FMT.format('objectid')}, {_FMT.format('globalid')}),
                  chr(10) || chr(10) ORDER BY {AGE}) AS t FROM l GROUP BY rule_id)
 SELECT s.rule_id, coalesce(lists.t, 'Nenhuma.') AS converted_list FROM s LEFT JOIN lists ON lists.rule_id = s.rule_id"""
+
+_ALIAS_JOB = f"""{_OVERLAP},
+idok AS (SELECT * FROM idl WHERE rule_id IN (SELECT rule_id FROM ok)),
+moved AS (SELECT i.rule_id, o.row_id FROM ocupacoes o JOIN idok i ON o.parentglobalid = i.globalid),
+deleted AS (SELECT i.rule_id, b.row_id FROM bases b JOIN idok i ON b.globalid = i.globalid),
+renamed AS (SELECT s.rule_id, count(*) AS c FROM s JOIN ok ON ok.rule_id = s.rule_id JOIN merge_rules r ON r.rule_id = s.rule_id
+            JOIN bases b ON b.row_id = s.s_row_id
+            WHERE b.projeto IS DISTINCT FROM r.projeto_correto OR b.nome_ponto IS DISTINCT FROM r.ponto_correto GROUP BY 1),
+summary AS (
+  SELECT r.rule_id, st.status, s.s_row_id AS survivor_row_id, s.s_objectid AS survivor_objectid, s.s_globalid AS survivor_globalid,
+         CAST((SELECT count(*) FROM moved x WHERE x.rule_id = r.rule_id) AS BIGINT) AS visits_moved,
+         CAST((SELECT count(*) FROM deleted x WHERE x.rule_id = r.rule_id) AS BIGINT) AS bases_deleted,
+         CAST(coalesce((SELECT c FROM renamed x WHERE x.rule_id = r.rule_id), 0) AS BIGINT) AS bases_renamed
+  FROM merge_rules r JOIN st ON st.rule_id = r.rule_id LEFT JOIN s ON s.rule_id = r.rule_id)"""
+
+ALIAS_MERGE_JOB_SQL = f"WITH {CUR}, {OCUR}, {M_ALIAS}, {RANKED}, {_CHECK_ALIAS}, {_ALIAS_JOB} SELECT * FROM summary"
+
+_PATTERN_JOB = f"""{_OVERLAP},
+sok AS (SELECT s.* FROM s JOIN ok ON ok.rule_id = s.rule_id),
+lrows AS (SELECT m.rule_id, m.row_id, m.globalid, sok.s_globalid FROM m JOIN sok ON sok.rule_id = m.rule_id
+          WHERE m.globalid IS NOT NULL AND m.globalid IS DISTINCT FROM sok.s_globalid),
+lids AS (SELECT DISTINCT rule_id, globalid, s_globalid FROM lrows),
+moved AS (SELECT l.rule_id, o.row_id, l.s_globalid AS new_parent FROM ocur o JOIN lids l ON o.parentglobalid = l.globalid),
+ren AS (SELECT sok.rule_id, b.row_id, r.projeto_correto, r.ponto_correto FROM cur b JOIN sok ON b.globalid = sok.s_globalid
+        JOIN merge_rules r ON r.rule_id = sok.rule_id
+        WHERE b.projeto IS DISTINCT FROM r.projeto_correto OR b.nome_ponto IS DISTINCT FROM r.ponto_correto),
+summary AS (
+  SELECT r.rule_id, st.status, s.s_row_id AS survivor_row_id, s.s_objectid AS survivor_objectid, s.s_globalid AS survivor_globalid,
+         CAST((SELECT count(*) FROM moved x WHERE x.rule_id = r.rule_id) AS BIGINT) AS visits_moved,
+         CAST((SELECT count(*) FROM lrows x WHERE x.rule_id = r.rule_id) AS BIGINT) AS bases_deleted,
+         CAST((SELECT count(*) FROM ren x WHERE x.rule_id = r.rule_id) AS BIGINT) AS bases_renamed
+  FROM merge_rules r JOIN st ON st.rule_id = r.rule_id LEFT JOIN s ON s.rule_id = r.rule_id)"""
+
+PATTERN_MERGE_JOB_SQL = f"WITH {CUR}, {OCUR}, {M_PATTERN}, {RANKED}, {_CHECK_PATTERN}, {_PATTERN_JOB} SELECT * FROM summary"
+
+_AT = "TIMESTAMP '2030-01-01 00:00:00'"
+
+VERSIONED_APPLY_SQL = f"""WITH {CUR}, {OCUR}, {M_PATTERN}, {RANKED}, {_CHECK_PATTERN}, {_PATTERN_JOB},
+closed AS (SELECT row_id FROM lrows UNION SELECT row_id FROM ren),
+mx AS (SELECT max(row_id) AS m FROM bases)
+SELECT b.row_id, b.globalid, b.projeto, b.nome_ponto, b.gdb_from_date,
+       CASE WHEN b.row_id IN (SELECT row_id FROM closed) THEN {_AT} ELSE b.gdb_to_date END AS gdb_to_date
+FROM bases b
+UNION ALL
+SELECT (SELECT m FROM mx) + b.row_id, b.globalid, ren.projeto_correto, ren.ponto_correto, {_AT}, TIMESTAMP '9999-12-31 23:59:59'
+FROM ren JOIN bases b ON b.row_id = ren.row_id"""
+
+_CENSUS_RULES = f"""{CUR},
+groups AS (SELECT trim(projeto, ' ') AS projeto, upper(trim(nome_ponto, ' ')) AS nome_ponto, count(*) AS quantidade
+           FROM cur WHERE projeto IS NOT NULL AND nome_ponto IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1),
+merge_rules AS (SELECT CAST(row_number() OVER (ORDER BY quantidade DESC, projeto ASC, nome_ponto ASC) AS BIGINT) AS rule_id,
+                       [projeto] AS projetos, [nome_ponto] AS pontos, projeto AS projeto_correto, nome_ponto AS ponto_correto FROM groups)"""
+
+MERGE_ALL_JOB_SQL = f"""WITH {_CENSUS_RULES}, {OCUR}, {M_EXACT}, {RANKED}, {_GUARDED}, {_EXACT_JOB}
+SELECT su.*, r.projeto_correto AS projeto, r.ponto_correto AS nome_ponto FROM summary su JOIN merge_rules r ON r.rule_id = su.rule_id"""
+
+_AFTER_EXACT = """bases_after AS (SELECT * FROM bases WHERE row_id NOT IN (SELECT row_id FROM deleted)),
+ocup_after AS (SELECT o.* REPLACE (coalesce(i.new_id, o.parentglobalid) AS parentglobalid)
+               FROM ocupacoes o LEFT JOIN idmap i ON i.old_id = o.parentglobalid)"""
+
+_AUDIT = f"""{_CUR_PHOTOS}, {_PHOTO_COUNTS},
+cur2 AS (SELECT * FROM bases_after WHERE gdb_to_date >= TIMESTAMP '9999-12-31'),
+ocur2 AS (SELECT * FROM ocup_after WHERE gdb_to_date >= TIMESTAMP '9999-12-31'),
+okr AS (SELECT r.* FROM merge_rules r JOIN ok ON ok.rule_id = r.rule_id),
+ab AS (SELECT okr.rule_id, b.row_id AS base_row_id, b.globalid AS base_globalid FROM cur2 b JOIN okr
+         ON upper(trim(b.projeto, ' ')) = upper(trim(okr.projeto_correto, ' ')) AND upper(trim(b.nome_ponto, ' ')) = upper(trim(okr.ponto_correto, ' ')))
+SELECT ab.rule_id, ab.base_row_id, ab.base_globalid, o.row_id AS ocupacao_row_id, o.globalid AS ocupacao_globalid,
+       CAST(coalesce(fotos_pano, 0) AS BIGINT) AS fotos_pano, CAST(coalesce(fotos_bolha, 0) AS BIGINT) AS fotos_bolha,
+       CAST(coalesce(fotos_altura, 0) AS BIGINT) AS fotos_altura, CAST(coalesce(fotos_croqui, 0) AS BIGINT) AS fotos_croqui
+FROM ab LEFT JOIN ocur2 o ON o.parentglobalid = ab.base_globalid LEFT JOIN pc ON pc.visit = o.globalid"""
+
+PHOTO_AUDIT_EXACT_SQL = f"WITH {CUR}, {OCUR}, {M_EXACT}, {RANKED}, {_GUARDED}, {_EXACT_JOB}, {_AFTER_EXACT}, {_AUDIT}"
+
+_AFTER_ALIAS = """idmap AS (SELECT globalid AS old_id, s_globalid AS new_id FROM idok),
+ren_rows AS (SELECT s.s_row_id AS row_id, r.projeto_correto, r.ponto_correto FROM s JOIN ok ON ok.rule_id = s.rule_id
+             JOIN merge_rules r ON r.rule_id = s.rule_id),
+bases_after AS (SELECT b.* REPLACE (coalesce(rr.projeto_correto, b.projeto) AS projeto, CASE WHEN rr.row_id IS NULL THEN b.nome_ponto ELSE rr.ponto_correto END AS nome_ponto)
+                FROM bases b LEFT JOIN ren_rows rr ON rr.row_id = b.row_id
+                WHERE b.row_id NOT IN (SELECT row_id FROM deleted)),
+ocup_after AS (SELECT o.* REPLACE (coalesce(i.new_id, o.parentglobalid) AS parentglobalid)
+               FROM ocupacoes o LEFT JOIN idmap i ON i.old_id = o.parentglobalid)"""
+
+PHOTO_AUDIT_ALIAS_SQL = f"WITH {CUR}, {OCUR}, {M_ALIAS}, {RANKED}, {_CHECK_ALIAS}, {_ALIAS_JOB}, {_AFTER_ALIAS}, {_AUDIT}"
+
+MERGE_NOTICE_EXACT_SQL = f"""WITH {CUR}, {OCUR}, {M_EXACT}, {RANKED}, {_GUARDED}, {_EXACT_JOB},
+cl AS (SELECT rule_id, string_agg(format('Nome: {{}} | Projeto: {{}} | ObjectID: {{}} | GlobalID: {{}}',
+         {_FMT.format('nome_ponto')}, {_FMT.format('projeto')}, {_FMT.format('objectid')}, {_FMT.format('globalid')}),
+         chr(10) ORDER BY {AGE}) AS converted_list FROM losers GROUP BY rule_id)
+SELECT su.rule_id, format(chr(10) || 'CORREÇÃO EXECUTADA NESTA TRANSAÇÃO' || chr(10) || chr(10) ||
+  'BASE MANTIDA, PARA ONDE AS OCUPAÇÕES FORAM VINCULADAS:' || chr(10) || chr(10) ||
+  'Nome: {{}}' || chr(10) || 'Projeto: {{}}' || chr(10) || 'ObjectID: {{}}' || chr(10) || 'GlobalID: {{}}' || chr(10) || chr(10) ||
+  'BASES DUPLICADAS CONVERTIDAS EM OCUPAÇÕES DA BASE MANTIDA:' || chr(10) || chr(10) || '{{}}' || chr(10) || chr(10) ||
+  'Total de ocupações vinculadas à base mantida: {{}}' || chr(10) || 'Total de bases duplicadas convertidas: {{}}' || chr(10),
+  coalesce(m.nome_ponto, ''), coalesce(m.projeto, ''), coalesce(CAST(su.survivor_objectid AS VARCHAR), ''),
+  coalesce(su.survivor_globalid, ''), coalesce(cl.converted_list, ''), su.visits_moved, su.bases_deleted) AS notice
+FROM summary su JOIN m ON m.rule_id = su.rule_id AND m.row_id = su.survivor_row_id LEFT JOIN cl ON cl.rule_id = su.rule_id
+WHERE su.status = 'ok'"""
+
+MERGE_NOTICE_ALIAS_SQL = f"""WITH {CUR}, {OCUR}, {M_ALIAS}, {RANKED}, {_CHECK_ALIAS}, {_ALIAS_JOB},
+l AS (SELECT m.*, row_number() OVER (PARTITION BY m.rule_id, m.globalid ORDER BY {AGE}) AS k FROM m JOIN s USING (rule_id)
+      WHERE m.globalid IS NOT NULL AND m.globalid IS DISTINCT FROM s.s_globalid),
+cl AS (SELECT rule_id, string_agg(format('ObjectID: {{}}' || chr(10) || 'GlobalID: {{}}', {_FMT.format('objectid')}, {_FMT.format('globalid')}),
+              chr(10) || chr(10) ORDER BY {AGE}) AS t FROM l WHERE k = 1 GROUP BY rule_id)
+SELECT su.rule_id, format(chr(10) || 'Correção concluída.' || chr(10) || chr(10) || 'Base mantida:' || chr(10) ||
+  'Nome: {{}}' || chr(10) || 'Projeto: {{}}' || chr(10) || 'ObjectID: {{}}' || chr(10) || 'GlobalID: {{}}' || chr(10) || chr(10) ||
+  'Bases duplicadas convertidas em ocupações da base mantida:' || chr(10) || chr(10) || '{{}}' || chr(10) || chr(10) ||
+  'Total de novas ocupações vinculadas à base mantida: {{}}.' || chr(10),
+  coalesce(r.ponto_correto, ''), coalesce(r.projeto_correto, ''), coalesce(CAST(su.survivor_objectid AS VARCHAR), ''),
+  coalesce(su.survivor_globalid, ''), coalesce(cl.t, 'Nenhuma outra base precisou ser convertida.'), su.visits_moved) AS notice
+FROM summary su JOIN merge_rules r ON r.rule_id = su.rule_id LEFT JOIN cl ON cl.rule_id = su.rule_id WHERE su.status = 'ok'"""
+
+MERGE_NOTICE_PATTERN_SQL = f"""WITH {CUR}, {OCUR}, {M_PATTERN}, {RANKED}, {_CHECK_PATTERN}, {_PATTERN_JOB},
+l AS (SELECT m.* FROM m JOIN s USING (rule_id) WHERE m.globalid IS NOT NULL AND m.globalid IS DISTINCT FROM s.s_globalid),
+cl AS (SELECT rule_id, string_agg(format('ObjectID: {{}}' || chr(10) || 'GlobalID: {{}}', {_FMT.format('objectid')}, {_FMT.format('globalid')}),
+              chr(10) || chr(10) ORDER BY {AGE}) AS t FROM l GROUP BY rule_id)
+SELECT su.rule_id, format(chr(10) || 'Correção concluída.' || chr(10) || chr(10) || 'Base mantida:' || chr(10) ||
+  'Nome: {{}}' || chr(10) || 'Projeto: {{}}' || chr(10) || 'ObjectID: {{}}' || chr(10) || 'GlobalID: {{}}' || chr(10) || chr(10) ||
+  'Bases convertidas em ocupações:' || chr(10) || chr(10) || '{{}}' || chr(10) || chr(10) ||
+  'Total de bases convertidas: {{}}' || chr(10) || 'Total de ocupações vinculadas: {{}}.' || chr(10),
+  coalesce(r.ponto_correto, ''), coalesce(r.projeto_correto, ''), coalesce(CAST(su.survivor_objectid AS VARCHAR), ''),
+  coalesce(su.survivor_globalid, ''), coalesce(cl.t, 'Nenhuma.'), su.bases_deleted, su.visits_moved) AS notice
+FROM summary su JOIN merge_rules r ON r.rule_id = su.rule_id LEFT JOIN cl ON cl.rule_id = su.rule_id WHERE su.status = 'ok'"""
+
+DUPLICATE_REPORT_JOB_SQL = RANK_DUPLICATES_SQL
+STREAM_DUPLICATE_CENSUS_SQL = DUPLICATE_GROUPS_SQL
+STREAM_LINEAGE_COUNTS_SQL = BASE_ROLLUP_SQL
+
+STREAM_SURVIVOR_MAP_SQL = f"""WITH {CUR}, {_RANK_GROUPS}
+SELECT gp AS projeto, gn AS nome_ponto, row_id, globalid_base_mantida, quantidade FROM g WHERE quantidade > 1 AND ordem = 1"""
+
+PUBLISH_SNAPSHOT_SQL = f"""WITH {CUR}, {OCUR}, {M_EXACT}, {RANKED}, {_GUARDED}, {_EXACT_JOB}
+SELECT 'bases' AS table_name, 'snapshot-000001' AS snapshot,
+       CAST((SELECT count(*) FROM bases) - (SELECT count(*) FROM deleted) AS BIGINT) AS row_count, true AS dry_run
+UNION ALL SELECT 'ocupacoes', 'snapshot-000001', CAST((SELECT count(*) FROM ocupacoes) AS BIGINT), true"""
+
+VALIDATE_RULES_SQL = """WITH r AS (
+  SELECT *, list_concat(coalesce(projetos, []), coalesce(pontos, [])) AS items,
+         min(rule_id) OVER (PARTITION BY projetos, pontos, projeto_correto, ponto_correto) AS first_id FROM merge_rules)
+SELECT rule_id,
+  CASE WHEN projeto_correto IS NULL OR trim(projeto_correto, ' ') = '' OR ponto_correto IS NULL OR trim(ponto_correto, ' ') = '' THEN 'null_target'
+       WHEN projetos IS NULL OR len(list_filter(projetos, lambda x: x IS NOT NULL AND trim(x, ' ') <> '')) = 0
+         OR pontos IS NULL OR len(list_filter(pontos, lambda x: x IS NOT NULL AND trim(x, ' ') <> '')) = 0 THEN 'empty_list'
+       WHEN len(list_filter(items, lambda x: x IS NOT NULL AND NOT regexp_full_match(x, '([^\\\\]|\\\\[%_\\\\])*'))) > 0 THEN 'bad_pattern'
+       WHEN rule_id > first_id THEN 'repeat' ELSE 'valid' END AS problem,
+  CAST(len(list_filter(items, lambda x: x IS NULL OR trim(x, ' ') = '')) AS BIGINT) AS problem_items
+FROM r"""
+
+_GID_OK = "regexp_full_match(globalid, '\\{[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\\}')"
+
+
+def _load_check(table: str, parent_col: str | None, parent_ids: str | None, order: str) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, 'null_globalid' AS check, CAST(count(*) FILTER (WHERE globalid IS NULL) AS BIGINT) AS failing_rows FROM {table}",
+        f"SELECT '{table}', 'bad_globalid', CAST(count(*) FILTER (WHERE globalid IS NOT NULL AND NOT {_GID_OK}) AS BIGINT) FROM {table}",
+    ]
+    if parent_col:
+        parts.append(f"SELECT '{table}', 'null_parent', CAST(count(*) FILTER (WHERE {parent_col} IS NULL) AS BIGINT) FROM {table}")
+        parts.append(
+            f"SELECT '{table}', 'unknown_parent', CAST(count(*) AS BIGINT) FROM {table} t "
+            f"WHERE t.{parent_col} IS NOT NULL AND t.{parent_col} NOT IN (SELECT g FROM ({parent_ids}) WHERE g IS NOT NULL)"
+        )
+    parts.append(
+        f"SELECT '{table}', 'physical_copy', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM "
+        f"(SELECT count(*) AS n FROM {table} GROUP BY {order} HAVING count(*) > 1)"
+    )
+    return "\nUNION ALL ".join(parts)
+
+
+_PHOTO_IDS = " UNION ALL ".join(f"SELECT globalid AS g FROM foto_{k}" for k in ("pano", "bolha", "altura", "croqui"))
+_BASE_COLS = ("objectid, globalid, projeto, nome_ponto, local_ponto, tipo_ponto, cadastrador, created_date, created_user, "
+              "last_edited_date, last_edited_user, gdb_from_date, gdb_to_date")
+_OCUP_COLS = ("objectid, globalid, parentglobalid, data_ocupacao, metodo, equipamento, altura_antena, observacao, "
+              "created_date, created_user, gdb_from_date, gdb_to_date")
+_PHOTO_COLS = "objectid, globalid, parentglobalid, legenda, created_date, created_user, gdb_from_date, gdb_to_date"
+
+LOAD_SURVEY_TABLES_SQL = "\nUNION ALL ".join(
+    [
+        _load_check("bases", None, None, _BASE_COLS),
+        _load_check("ocupacoes", "parentglobalid", "SELECT globalid AS g FROM bases", _OCUP_COLS),
+        *[
+            _load_check(f"foto_{k}", "parentglobalid", "SELECT globalid AS g FROM ocupacoes", _PHOTO_COLS)
+            for k in ("pano", "bolha", "altura", "croqui")
+        ],
+        _load_check("attachments", "rel_globalid", _PHOTO_IDS,
+                    "attachmentid, globalid, rel_globalid, content_type, att_name, data_size, data"),
+    ]
+)
