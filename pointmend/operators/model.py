@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pointmend.functions.keys import norm, sp_trim
 from pointmend.operators.match import match_aliases, survivors
 from pointmend.operators.ranking import rank_in_groups
+from pointmend.session import materialize
 
 FEATURES = (
     "older_same_loose", "older_same_exact", "loose_group_rows", "days_after_first",
@@ -99,12 +100,14 @@ class RegistrationModel:
 
 def train(cur: DataFrame, rules: DataFrame) -> RegistrationModel:
     """Fit on the training split, score every row, and measure AUC on the held-out split."""
-    feats = registration_features(cur)
-    labeled = feats.join(merge_labels(cur, rules, feats), "row_id").withColumn("split", _split(feats))
+    feats = materialize(registration_features(cur), "model-features")
+    labeled = materialize(
+        feats.join(merge_labels(cur, rules, feats), "row_id").withColumn("split", _split(feats)), "model-labels"
+    )
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
         ]
     )
     model = pipeline.fit(labeled.filter(F.col("split") == "train"))

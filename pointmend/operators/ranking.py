@@ -72,9 +72,11 @@ def rank_in_groups(
     )
     hot_b = F.broadcast(hot)
     pairs = list(zip(keys, hk))
+    # Measure first: when no group is hot, the plan is a single window.
+    any_hot = hot.limit(1).count() > 0
 
     # Ordinary groups: one window specification, so one exchange.
-    cold = df.join(hot_b, _null_safe(df, hot, pairs), "left_anti")
+    cold = df.join(hot_b, _null_safe(df, hot, pairs), "left_anti") if any_hot else df
     w_all = Window.partitionBy(*keys)
     w_ord = w_all.orderBy(*age_order(columns=order_columns))
     cold = cold.withColumn(rank_col, F.row_number().over(w_ord).cast("long"))
@@ -82,6 +84,8 @@ def rank_in_groups(
         cold = cold.withColumn(size_col, F.count(F.lit(1)).over(w_all).cast("long"))
     for out, src in first.items():
         cold = cold.withColumn(out, F.first(F.col(src)).over(w_ord))
+    if not any_hot:
+        return cold
 
     # Hot groups: sizes and first values by partial aggregation, ranks by a
     # global sort. Every side table has one row per hot group.

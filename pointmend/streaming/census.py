@@ -7,60 +7,42 @@ state store, so each batch costs work proportional to its own rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pointmend.functions.keys import age_struct, census_project, is_current, norm
 
-DELTA_SCHEMA = "projeto string, nome_ponto string, delta long"
-ROW_STATE_SCHEMA = "counted boolean, closed boolean"
-
+def row_state_stream(bases: DataFrame) -> DataFrame:
+    """Streaming state of every point row: its census key, and whether it was ever seen current or closed.
 
-def census_stream(bases: DataFrame) -> DataFrame:
-    """Streaming count of current rows per census key (NULL keys dropped).
-
-    A row counts once while current; a later arrival of the same row_id that
-    is closed takes it out again.
+    A row counts in the census while it has been seen current and never
+    closed, so a later arrival of the same row_id that is closed takes it out,
+    and a late current copy of a closed row does not bring it back. The state
+    is a JVM aggregate keyed by row_id, spread over the state store's
+    partitions; NULL keys are dropped.
     """
-    def row_transitions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Per row_id: +1 when it first arrives current, -1 when a counted row
-        # arrives closed; once closed, a late current copy is ignored. Defined
-        # here so that it travels to the Python workers by value.
-        counted, closed = state.get if state.exists else (False, False)
-        frames = list(batches)
-        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        first = rows.iloc[0]
-        delta = 0
-        if (~rows["current"]).any():
-            if counted:
-                delta = -1
-            counted, closed = False, True
-        elif not closed and not counted:
-            delta, counted = 1, True
-        state.update((counted, closed))
-        n = 1 if delta else 0
-        yield pd.DataFrame(
-            {
-                "projeto": pd.Series([first["gp"]] * n, dtype=object),
-                "nome_ponto": pd.Series([first["gn"]] * n, dtype=object),
-                "delta": pd.Series([delta] * n, dtype="int64"),
-            }
-        )
-
     keyed = bases.filter(F.col("projeto").isNotNull() & F.col("nome_ponto").isNotNull()).select(
         "row_id",
-        census_project("projeto").alias("gp"),
-        norm("nome_ponto").alias("gn"),
+        census_project("projeto").alias("projeto"),
+        norm("nome_ponto").alias("nome_ponto"),
         is_current("gdb_to_date").alias("current"),
     )
-    deltas = keyed.groupBy("row_id").applyInPandasWithState(
-        row_transitions, DELTA_SCHEMA, ROW_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    return keyed.groupBy("row_id").agg(
+        F.max("projeto").alias("projeto"),
+        F.max("nome_ponto").alias("nome_ponto"),
+        F.max(F.col("current").cast("int")).alias("seen_current"),
+        F.max((~F.col("current")).cast("int")).alias("seen_closed"),
+    )
+
+
+def census_from_row_state(rows: DataFrame) -> DataFrame:
+    """Keys with more than one counted row, from the latest state of every row."""
+    counted = rows.filter((F.col("seen_current") == 1) & (F.col("seen_closed") == 0))
+    return (
+        counted.groupBy("projeto", "nome_ponto")
+        .agg(F.count(F.lit(1)).cast("long").alias("quantidade"))
+        .filter(F.col("quantidade") > 1)
     )
-    return deltas.groupBy("projeto", "nome_ponto").agg(F.sum("delta").cast("long").alias("quantidade"))
 
 
 def survivor_stream(bases: DataFrame) -> DataFrame:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pointmend import config
 from pointmend.sources.tables import SCHEMAS
-from pointmend.streaming.census import census_stream, lineage_counts, lineage_streams, survivor_stream
+from pointmend.streaming.census import census_from_row_state, lineage_counts, lineage_streams, row_state_stream, survivor_stream
 from pointmend.streaming.sinks import read_latest, start_update_log
 
 
@@ -27,15 +26,15 @@ def _run(agg: DataFrame, work: str, name: str) -> None:
         raise RuntimeError(f"stream {name} failed: {q.exception()}")
 
 
-CENSUS_SCHEMA = T.StructType(
-    [T.StructField("projeto", T.StringType()), T.StructField("nome_ponto", T.StringType()), T.StructField("quantidade", T.LongType())]
-)
-
-
 def duplicate_census(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
-    """Process every point row that has arrived in ``source``; return keys with more than one current row."""
-    _run(census_stream(read_stream(spark, source, "bases", files_per_batch)), work, "census")
-    return read_latest(spark, f"{work}/census", ["projeto", "nome_ponto"], CENSUS_SCHEMA).filter(F.col("quantidade") > 1)
+    """Process every point row that has arrived in ``source``; return keys with more than one current row.
+
+    The stream keeps one small state row per point row; each batch writes only
+    the rows it changed, and the census is counted over their latest state.
+    """
+    agg = row_state_stream(read_stream(spark, source, "bases", files_per_batch))
+    _run(agg, work, "row_state")
+    return census_from_row_state(read_latest(spark, f"{work}/row_state", ["row_id"], agg.schema))
 
 
 def survivor_map(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
