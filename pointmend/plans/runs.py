@@ -554,3 +554,11 @@ def duplicate_registration_model(spark: SparkSession, folder: str) -> DataFrame:
     from pointmend.operators.model import train
 
     return train(current_view(read_table(spark, folder, "bases")), load_rules(spark, folder)).scores
+
+
+def batched_merge_job(spark: SparkSession, folder: str, policy: str = "exact") -> DataFrame:
+    """Merge every rule, running overlapping rules in successive batches instead of skipping them."""
+    from pointmend.plans.batched import batched_merge
+
+    summary, _ = batched_merge(load_tables(spark, folder), load_rules(spark, folder), policy)
+    return summary

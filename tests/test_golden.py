@@ -181,3 +181,13 @@ def test_converted_lists(spark, t):
     ma = match_aliases(current_view(t.bases), fx.rules(spark, ALIAS_24))
     text = report.converted_list_alias(ma, survivors(ma)).collect()[0].converted_list
     assert text == "ObjectID: 5\nGlobalID: E"
+
+
+def test_batched_merge_runs_overlapping_rules_in_turn(spark, t):
+    from pointmend.plans.batched import batched_merge
+
+    rules = fx.rules(spark, EXACT_43, (2,) + EXACT_43[1:], (3, ["1333"], ["MR 15"], "1333", "MR 15"))
+    summary_df, after = batched_merge(t, rules)
+    got = {r.rule_id: (r.batch, r.status) for r in summary_df.collect()}
+    assert got == {1: (1, "ok"), 2: (2, "no_duplicates"), 3: (1, "childless_loser")}
+    assert sorted(r.row_id for r in current_view(after.bases).collect()) == [1, 5, 6, 8, 9, 10, 11, 12, 13]
