@@ -184,12 +184,20 @@ def flag_rows(tables) -> dict[str, DataFrame]:
 def copy_groups(df: DataFrame) -> DataFrame:
     """Sets of rows equal in every column but row_id, with more than one row.
 
-    A partial aggregate over all columns, so even a copy set holding a large
-    share of the table is combined map-side. ``extra`` = rows beyond the first.
+    Only 64-bit row hashes are shuffled to find candidate sets (a partial
+    aggregate); the full rows of colliding hashes are then grouped exactly,
+    with binary columns compared by their SHA-256 digest, so image bytes and
+    long texts of unique rows never cross the network. ``extra`` = rows beyond
+    the first.
     """
     others = [c for c in df.columns if c != "row_id"]
+    binary = {f.name for f in df.schema.fields if f.dataType.typeName() == "binary"}
+    h = F.xxhash64(*[F.col(c) for c in others])
+    repeated = df.groupBy(h.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    cand = df.withColumn("_h", h).join(repeated, "_h", "left_semi")
+    keys = [F.sha2(F.col(c), 256).alias(c) if c in binary else F.col(c) for c in others]
     return (
-        df.groupBy(*others)
+        cand.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .filter(F.col("_rows") > 1)
         .withColumn("extra", (F.col("_rows") - 1).cast("long"))

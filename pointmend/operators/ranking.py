@@ -134,3 +134,18 @@ def oldest_per_group(
     if count_col:
         cols.append(F.col(count_col).cast("long").alias(count_col))
     return out.select(*cols)
+
+
+def fan_out(parents: DataFrame, children: DataFrame, parent_key: str, child_key: str) -> DataFrame:
+    """Left outer join of a few parent rows to their possibly very many children.
+
+    Written as an inner join (whose skewed partitions adaptive execution may
+    split on either side, so one parent with a large share of the children is
+    spread over many tasks) plus the parents without any child, with NULL
+    child columns.
+    """
+    matched = parents.join(children, parents[parent_key] == children[child_key], "inner")
+    alone = parents.join(children, parents[parent_key] == children[child_key], "left_anti")
+    for f in children.schema.fields:
+        alone = alone.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return matched.unionByName(alone.select(*matched.columns))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pointmend import config
 from pointmend.functions.keys import changed, norm
-from pointmend.operators.ranking import oldest_per_group
+from pointmend.operators.ranking import fan_out, oldest_per_group
 
 AGE_SQL = "created_date ASC NULLS LAST, objectid ASC NULLS LAST, row_id ASC NULLS LAST"
 
@@ -190,7 +190,7 @@ def photo_audit(cur: DataFrame, ocur: DataFrame, photos: dict[str, DataFrame], r
     counts = photo_counts_by_parent(photos)
     cols = [f"fotos_{k}" for k in config.PHOTO_KINDS]
     return (
-        bases.join(visits, F.col("base_globalid") == F.col("_parent"), "left")
+        fan_out(bases, visits, "base_globalid", "_parent")
         .join(counts, F.col("ocupacao_globalid") == F.col("_visit"), "left")
         .fillna(0, cols)
         .select("rule_id", "base_row_id", "base_globalid", "ocupacao_row_id", "ocupacao_globalid", *cols)

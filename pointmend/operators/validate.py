@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pointmend import config
 from pointmend.functions.keys import changed
-from pointmend.operators.ranking import rank_in_groups
+from pointmend.operators.ranking import fan_out, rank_in_groups
 
 PREVIEW_COLUMNS = (
     "rule_id", "base_row_id", "base_objectid", "base_globalid", "ordem", "globalid_base_mantida",
@@ -42,7 +42,7 @@ def _ranked_with_visits(m: DataFrame, ocup_cur: DataFrame) -> DataFrame:
         F.col("globalid").alias("ocupacao_globalid"),
         F.col("parentglobalid").alias("_parent"),
     )
-    return ranked.join(visits, ranked["globalid"] == visits["_parent"], "left").select(
+    return fan_out(ranked, visits, "globalid", "_parent").select(
         "rule_id",
         F.col("row_id").alias("base_row_id"),
         F.col("objectid").alias("base_objectid"),
