@@ -75,14 +75,27 @@ def registration_features(cur: DataFrame) -> DataFrame:
 
 
 def merge_labels(cur: DataFrame, rules: DataFrame, features: DataFrame) -> DataFrame:
-    """1 for rows past merges converted, 0 for survivors and rows alone under their loose key."""
+    """1 for rows past merges converted, 0 for every row no merge converted.
+
+    A converted row counts as a duplicate registration only when it shares the
+    loose key (project and name without case, spaces or hyphens) of the row it
+    was merged into; rules that join genuinely different names are not
+    spelling duplicates and are left out of the labels. Rows no rule has
+    reached yet count as negatives, so duplicates still waiting for a rule
+    are label noise the model has to tolerate.
+    """
     m = match_aliases(cur, rules)
-    s = survivors(m).select("rule_id", F.col("globalid").alias("_sg"))
-    merged = m.join(s, "rule_id")
-    losers = merged.filter(F.col("globalid").isNotNull() & ~F.col("globalid").eqNullSafe(F.col("_sg"))).select("row_id").distinct()
-    kept = merged.filter(F.col("globalid").eqNullSafe(F.col("_sg"))).select("row_id").distinct()
-    alone = features.filter(F.col("loose_group_rows") == 1).select("row_id")
-    negatives = kept.unionByName(alone).distinct().join(losers, "row_id", "left_anti")
+    s = survivors(m).select("rule_id", F.col("globalid").alias("_sg"), F.col("row_id").alias("_srow"))
+    keys = features.select("row_id", "_lp", "_ln")
+    merged = m.join(s, "rule_id").join(keys, "row_id")
+    heads = keys.select(F.col("row_id").alias("_srow"), F.col("_lp").alias("_slp"), F.col("_ln").alias("_sln"))
+    merged = merged.join(heads, "_srow")
+    same_key = (F.col("_lp") == F.col("_slp")) & (F.col("_ln") == F.col("_sln"))
+    losers = merged.filter(
+        F.col("globalid").isNotNull() & ~F.col("globalid").eqNullSafe(F.col("_sg")) & same_key
+    ).select("row_id").distinct()
+    other_losers = merged.filter(~F.col("globalid").eqNullSafe(F.col("_sg"))).select("row_id")
+    negatives = features.select("row_id").join(other_losers, "row_id", "left_anti").join(losers, "row_id", "left_anti")
     return losers.withColumn("label", F.lit(1.0)).unionByName(negatives.withColumn("label", F.lit(0.0)))
 
 

@@ -391,20 +391,34 @@ def photo_audit_alias(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- whole merges ------------------------------------------------------------
 
-def exact_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    return mg.exact_merge(load_tables(spark, folder), load_rules(spark, folder)).summary
+def exact_merge_job(spark: SparkSession, folder: str, dry_run: bool = True) -> DataFrame:
+    """Exact-policy repair of every rule with preview, guards, reconcile, notices, audit; publishes unless dry run."""
+    from pointmend.plans.jobs import run_merge
 
+    return run_merge(spark, folder, "exact", dry_run=dry_run)
 
-def alias_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    return mg.alias_merge(load_tables(spark, folder), load_rules(spark, folder)).summary
 
+def alias_merge_job(spark: SparkSession, folder: str, dry_run: bool = True) -> DataFrame:
+    """Alias-policy repair of every rule with preview, guards, reconcile, notices, audit; publishes unless dry run."""
+    from pointmend.plans.jobs import run_merge
 
-def pattern_merge_job(spark: SparkSession, folder: str, at: str = config.DEFAULT_CHANGE_TIME) -> DataFrame:
-    return mg.pattern_merge(load_tables(spark, folder), load_rules(spark, folder), at).summary
+    return run_merge(spark, folder, "alias", dry_run=dry_run)
 
 
-def merge_all_job(spark: SparkSession, folder: str) -> DataFrame:
-    return mg.merge_all_summary(mg.merge_all(load_tables(spark, folder)))
+def pattern_merge_job(
+    spark: SparkSession, folder: str, at: str = config.DEFAULT_CHANGE_TIME, dry_run: bool = True
+) -> DataFrame:
+    """History-keeping pattern-policy repair; records the loser lists before changing anything."""
+    from pointmend.plans.jobs import run_merge
+
+    return run_merge(spark, folder, "pattern", dry_run=dry_run, at=at)
+
+
+def merge_all_job(spark: SparkSession, folder: str, dry_run: bool = True) -> DataFrame:
+    """Repair every duplicate group of the census in one pass, with exact-policy semantics."""
+    from pointmend.plans.jobs import run_merge_all
+
+    return run_merge_all(spark, folder, dry_run=dry_run)
 
 
 def merge_change_log(spark: SparkSession, folder: str) -> DataFrame:
