@@ -10,6 +10,7 @@ from pointmend.operators.history import current_view
 from pointmend.operators.match import match_exact
 from pointmend.operators.report import photo_rows
 from pointmend.plans import merge as mg
+from pointmend.session import materialize, run_concurrently
 from pointmend.sources.tables import SurveyTables
 
 
@@ -63,22 +64,23 @@ def post_merge_audit(result: mg.MergeResult) -> DataFrame:
 
 def second_run_check(tables: SurveyTables, rules: DataFrame, at: str = config.DEFAULT_CHANGE_TIME) -> DataFrame:
     """Apply each policy twice; report, per rule that was 'ok' the first time, whether the second run is a no-op."""
-    parts = []
-    for policy in mg.POLICIES:
+    def one(policy: str) -> DataFrame:
         opts = {"at": at} if policy == "pattern" else {}
         first = mg.merge(tables, rules, policy, **opts)
         second = mg.merge(first.after(), rules, policy, **opts)
         ok = first.summary.filter(F.col("status") == "ok").select("rule_id")
-        s2 = second.summary
         if policy == "exact":
             idem = F.col("status") == "no_duplicates"
         else:
             idem = (F.col("visits_moved") == 0) & (F.col("bases_deleted") == 0) & (F.col("bases_renamed") == 0)
-        parts.append(
-            s2.join(ok, "rule_id", "left_semi").select(
+        return materialize(
+            second.summary.join(ok, "rule_id", "left_semi").select(
                 F.lit(policy).alias("policy"), "rule_id", F.col("status").alias("second_status"), idem.alias("idempotent")
-            )
+            ),
+            "second-run",
         )
+
+    parts = run_concurrently(*[lambda p=p: one(p) for p in mg.POLICIES])
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -105,10 +107,12 @@ def merged_tables_all_policies(tables: SurveyTables, rules: DataFrame, at: str =
     end of validity for visits; NULL when the policy removed the row) and
     ``agree`` when all three policies leave the row the same.
     """
-    out = None
-    for policy in mg.POLICIES:
+    def one(policy: str) -> DataFrame:
         opts = {"at": at} if policy == "pattern" else {}
-        st = _state(mg.merge(tables, rules, policy, **opts)).withColumnRenamed("value", f"{policy}_value")
+        return _state(mg.merge(tables, rules, policy, **opts)).withColumnRenamed("value", f"{policy}_value")
+
+    out = None
+    for st in run_concurrently(*[lambda p=p: one(p) for p in mg.POLICIES]):
         out = st if out is None else out.join(st, ["table_name", "row_id"], "full")
     agree = F.col("exact_value").eqNullSafe(F.col("alias_value")) & F.col("alias_value").eqNullSafe(F.col("pattern_value"))
     return out.select("table_name", "row_id", "exact_value", "alias_value", "pattern_value", agree.alias("agree"))

@@ -19,7 +19,7 @@ from pointmend.operators import validate as va
 from pointmend.operators.history import current_view
 from pointmend.plans import merge as mg
 from pointmend.plans.publish import publish_snapshot
-from pointmend.session import work_folder
+from pointmend.session import run_concurrently, work_folder
 from pointmend.sources.tables import load_rules, load_tables
 
 
@@ -73,24 +73,23 @@ def run_merge(
     result = mg.merge(tables, rules, policy, **({"at": at} if policy == "pattern" else {}))
     m, s = result.matches, result.survivors
 
+    first: list = [lambda: _write(result.summary, reports, "summary")]
     if policy == "exact":
-        _write(va.preview_exact(m, ocur), reports, "preview")
-        _write(report.converted_list_exact(m, s), reports, "converted_list")
+        first.append(lambda: _write(va.preview_exact(m, ocur), reports, "preview"))
+        first.append(lambda: _write(report.converted_list_exact(m, s), reports, "converted_list"))
         expected = va.expected_changes_exact(m, s, ocur)
     elif policy == "alias":
-        _write(va.preview_aliases(m, ocur), reports, "preview")
-        _write(report.converted_list_alias(m, s), reports, "converted_list")
+        first.append(lambda: _write(va.preview_aliases(m, ocur), reports, "preview"))
+        first.append(lambda: _write(report.converted_list_alias(m, s), reports, "converted_list"))
         expected = va.expected_changes_alias(m, s, tables.bases, ocur)
     else:
-        _write(report.converted_list_pattern(m, s), reports, "converted_list")
+        first.append(lambda: _write(report.converted_list_pattern(m, s), reports, "converted_list"))
         expected = None
+    if policy in ("exact", "alias"):
+        first.append(lambda: _write(_photo_audit(result), reports, "photo_audit"))
+    run_concurrently(*first)
 
-    _write(result.summary, reports, "summary")
     summary = spark.read.parquet(f"{reports}/summary")
-    if expected is not None:
-        _write(_reconcile(expected, summary), reports, "reconcile")
-        _check_reconciled(spark.read.parquet(f"{reports}/reconcile"), strict)
-
     converted = spark.read.parquet(f"{reports}/converted_list")
     if policy == "exact":
         notices = report.merge_notice_exact(summary, m, converted)
@@ -98,9 +97,12 @@ def run_merge(
         notices = report.merge_notice_alias(summary, rules, converted)
     else:
         notices = report.merge_notice_pattern(summary, rules, converted)
-    _write(notices, reports, "notices")
-    if policy in ("exact", "alias"):
-        _write(_photo_audit(result), reports, "photo_audit")
+    second: list = [lambda: _write(notices, reports, "notices")]
+    if expected is not None:
+        second.append(lambda: _write(_reconcile(expected, summary), reports, "reconcile"))
+    run_concurrently(*second)
+    if expected is not None:
+        _check_reconciled(spark.read.parquet(f"{reports}/reconcile"), strict)
 
     if not dry_run:
         publish_snapshot(result, target or work_folder(spark, f"{policy}-snapshots"), dry_run=False)

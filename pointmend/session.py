@@ -48,3 +48,19 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = work_folder(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def run_concurrently(*steps):
+    """Run independent Spark actions from separate threads and return their results in order.
+
+    Spark schedules jobs from several threads at once, so independent writes
+    share the executors instead of waiting for each other. The first failure
+    is raised after all steps finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
