@@ -33,10 +33,14 @@ def start_update_log(agg: DataFrame, folder: str, checkpoint: str, name: str) ->
 
 def read_latest(spark: SparkSession, folder: str, keys: Sequence[str], schema) -> DataFrame:
     """The newest value of every key in an update log (empty when nothing was written)."""
+    from pyspark.errors import AnalysisException
+
     fields = [f for f in schema.fields]
     try:
         log = spark.read.parquet(folder)
-    except Exception:
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
         return spark.createDataFrame([], schema)
     values = [f.name for f in fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
