@@ -121,13 +121,16 @@ def _delete_log(deleted: DataFrame) -> DataFrame:
     )
 
 
-def exact_merge(tables: SurveyTables, rules: DataFrame, mismatch_guards: bool = True) -> MergeResult:
+def exact_merge(
+    tables: SurveyTables, rules: DataFrame, mismatch_guards: bool = True, physical: bool = False
+) -> MergeResult:
     """Exact policy: keep the oldest row of each rule's key, re-link the others' visits, delete them.
 
     Losers are matched rows whose objectid differs from the survivor's. Visits
     of every version whose parent is a loser's globalid move to the survivor.
+    With ``physical`` the rules match every stored version, not only current rows.
     """
-    cur = current_view(tables.bases)
+    cur = tables.bases if physical else current_view(tables.bases)
     ocur = current_view(tables.ocupacoes)
     m = materialize(match_policy(cur, rules, "exact"))
     s = survivors(m)
@@ -149,16 +152,20 @@ def exact_merge(tables: SurveyTables, rules: DataFrame, mismatch_guards: bool =
     return MergeResult("exact", rules, m, s, checks, bases, ocupacoes, changes, summary, tables)
 
 
-def alias_merge(tables: SurveyTables, rules: DataFrame, drop_copies: bool = False) -> MergeResult:
+def alias_merge(
+    tables: SurveyTables, rules: DataFrame, drop_copies: bool = False, physical: bool = False
+) -> MergeResult:
     """Alias policy: any listed project with any listed name; delete every row of a loser id; rename the survivor.
 
     Loser ids are the distinct non-NULL matched globalids other than the
     survivor's. Their rows are removed in every version. The surviving row
     gets the rule's projeto_correto and ponto_correto verbatim. With
     ``drop_copies`` the survivor's other physical rows are removed as well,
-    which also removes its history.
+    which also removes its history. With ``physical`` the rules match every
+    stored version; since the age order ignores validity, the survivor can
+    then be a historical row.
     """
-    cur = current_view(tables.bases)
+    cur = tables.bases if physical else current_view(tables.bases)
     ocur = current_view(tables.ocupacoes)
     m = materialize(match_policy(cur, rules, "alias"))
     s = survivors(m)

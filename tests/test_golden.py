@@ -191,3 +191,13 @@ def test_batched_merge_runs_overlapping_rules_in_turn(spark, t):
     got = {r.rule_id: (r.batch, r.status) for r in summary_df.collect()}
     assert got == {1: (1, "ok"), 2: (2, "no_duplicates"), 3: (1, "childless_loser")}
     assert sorted(r.row_id for r in current_view(after.bases).collect()) == [1, 5, 6, 8, 9, 10, 11, 12, 13]
+
+
+def test_alias_merge_in_physical_mode_keeps_a_historical_row(spark, t):
+    r = mg.alias_merge(t, fx.rules(spark, ALIAS_24), drop_copies=True, physical=True)
+    s = summary(r)[1]
+    assert (s["status"], s["survivor_row_id"], s["visits_moved"]) == ("ok", 4, 1)
+    rows = {row.row_id: row for row in r.bases.collect()}
+    assert 5 not in rows and 6 not in rows and 7 not in rows
+    assert (rows[4].projeto, rows[4].nome_ponto, rows[4].gdb_to_date) == ("1333", "MR 24", fx.d("2024-03-01"))
+    assert not [row for row in current_view(r.bases).collect() if row.globalid == "D"]
