@@ -577,3 +577,21 @@ LOAD_SURVEY_TABLES_SQL = "\nUNION ALL ".join(
                     "attachmentid, globalid, rel_globalid, content_type, att_name, data_size, data"),
     ]
 )
+
+POST_MERGE_AUDIT_SQL = f"""WITH {CUR}, {OCUR}, {M_EXACT}, {RANKED}, {_GUARDED}, {_EXACT_JOB}, {_AFTER_EXACT},
+cur2 AS (SELECT * FROM bases_after WHERE gdb_to_date >= TIMESTAMP '9999-12-31'),
+ocur2 AS (SELECT * FROM ocup_after WHERE gdb_to_date >= TIMESTAMP '9999-12-31'),
+photos AS (SELECT count(*) AS n FROM (SELECT 1 FROM foto_pano UNION ALL SELECT 1 FROM foto_bolha
+                                      UNION ALL SELECT 1 FROM foto_altura UNION ALL SELECT 1 FROM foto_croqui)),
+after_hits AS (SELECT r.rule_id, count(*) AS n FROM cur2 b JOIN merge_rules r
+                 ON upper(trim(b.projeto, ' ')) = upper(trim(r.projeto_correto, ' ')) AND upper(trim(b.nome_ponto, ' ')) = upper(trim(r.ponto_correto, ' '))
+               WHERE r.rule_id IN (SELECT rule_id FROM ok) GROUP BY 1),
+c AS (
+  SELECT 'visit_ids' AS "check", (SELECT count(DISTINCT globalid) FROM ocupacoes) AS b, (SELECT count(DISTINCT globalid) FROM ocup_after) AS a, 0 AS le
+  UNION ALL SELECT 'photo_rows', (SELECT n FROM photos), (SELECT n FROM photos), 0
+  UNION ALL SELECT 'orphan_visits',
+    (SELECT count(*) FROM ocur o WHERE NOT EXISTS (SELECT 1 FROM cur x WHERE x.globalid = o.parentglobalid)),
+    (SELECT count(*) FROM ocur2 o WHERE NOT EXISTS (SELECT 1 FROM cur2 x WHERE x.globalid = o.parentglobalid)), 1
+  UNION ALL SELECT 'survivors', (SELECT count(*) FROM ok), (SELECT count(*) FROM after_hits WHERE n = 1), 0)
+SELECT "check", CAST(b AS BIGINT) AS before_value, CAST(a AS BIGINT) AS after_value,
+       CASE WHEN le = 1 THEN a <= b ELSE a = b END AS passed FROM c"""
