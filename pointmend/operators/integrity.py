@@ -1,7 +1,7 @@
 """Link integrity across the survey tree, per-point rollups, and load-time checks.
 
 Every count is aggregated per id before it is joined, so a parent with a very
-large number of children (a reference station, say) is combined map-side
+large number of children (a busy base station, say) is combined map-side
 instead of being fanned out row by row.
 """
 

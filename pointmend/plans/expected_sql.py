@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the folder jobs return.
+"""Expected results as SQL (DuckDB dialect): what the folder jobs return.
 
 Each constant is a self-contained query over views named after the tables
 (``bases``, ``ocupacoes``, ``foto_*``, ``attachments``, ``merge_rules``) and

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force versions, round trips or held-out accuracy."""
+"""Queries without expected SQL, checked against brute-force versions, round trips or held-out accuracy."""
 
 from __future__ import annotations
 
