@@ -50,9 +50,9 @@ def test_job_count_does_not_grow_with_rules(spark, folders):
     jobs = {}
     for n in (1, 200):
         rules = _rules(spark, tables.bases, n)
-        before = len(tracker.getJobIdsForGroup(None))
+        before = max(tracker.getJobIdsForGroup(None), default=-1)
         r = mg.exact_merge(tables, rules)
         for df in (r.summary, r.bases, r.ocupacoes):
             df.write.format("noop").mode("overwrite").save()
-        jobs[n] = len(tracker.getJobIdsForGroup(None)) - before
+        jobs[n] = max(tracker.getJobIdsForGroup(None), default=-1) - before
     assert jobs[200] <= 2 * jobs[1], jobs
