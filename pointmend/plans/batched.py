@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pointmend.operators.history import current_view
 from pointmend.operators.match import match_policy, rule_overlaps
-from pointmend.operators.rules import overlap_batches
+from pointmend.operators.graph import color_batches
 from pointmend.plans import merge as mg
 from pointmend.session import materialize
 from pointmend.sources.tables import SurveyTables
@@ -24,7 +24,8 @@ from pointmend.sources.tables import SurveyTables
 def batched_merge(tables: SurveyTables, rules: DataFrame, policy: str = "exact", **options) -> tuple[DataFrame, SurveyTables]:
     """Run ``policy`` over ``rules`` batch by batch; return the per-rule summary (with its batch) and the final tables."""
     m = materialize(match_policy(current_view(tables.bases), rules, policy), "batched-matches")
-    batches = materialize(overlap_batches(rules, rule_overlaps(m)), "batched-plan")
+    pairs = rule_overlaps(m).select(F.col("rule_a").alias("a"), F.col("rule_b").alias("b"))
+    batches = color_batches(rules.select(F.col("rule_id").alias("id")), pairs).withColumnRenamed("id", "rule_id")
     numbers = sorted(r.batch for r in batches.select("batch").distinct().collect())
     summaries = []
     current = tables
