@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 
 from pointmend.functions.keys import age_struct, census_project, is_current, norm
 
+# Schemas of the maintained aggregates, as written to their update logs.
+ROW_STATE_SCHEMA = "row_id bigint, projeto string, nome_ponto string, seen_current int, seen_closed int"
+LINEAGE_SCHEMAS = {
+    "points": "globalid string, current_rows bigint",
+    "visits": "base string, visit string, rows bigint",
+    "photos": "visit string, photo string, rows bigint",
+    "attachments": "photo string, rows bigint, bytes bigint",
+}
+
+
 def row_state_stream(bases: DataFrame) -> DataFrame:
     """Streaming state of every point row: its census key, and whether it was ever seen current or closed.
 

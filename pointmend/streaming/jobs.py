@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pointmend import config
 from pointmend.sources.tables import SCHEMAS
-from pointmend.streaming.census import census_from_row_state, lineage_counts, lineage_streams, row_state_stream, survivor_stream
+from pointmend.streaming.census import (
+    LINEAGE_SCHEMAS, ROW_STATE_SCHEMA, census_from_row_state, lineage_counts, lineage_streams, row_state_stream,
+    survivor_stream,
+)
 from pointmend.streaming.sinks import read_latest, start_update_log
 
 
@@ -19,11 +25,28 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.parquet(folder)
 
 
-def _run(agg: DataFrame, work: str, name: str) -> None:
-    q = start_update_log(agg, f"{work}/{name}", f"{work}/_checkpoints/{name}", f"pointmend-{name}")
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(f"stream {name} failed: {q.exception()}")
+def _start(agg: DataFrame, work: str, name: str, interval: str | None) -> StreamingQuery:
+    return start_update_log(agg, f"{work}/{name}", f"{work}/_checkpoints/{name}", f"pointmend-{name}-{uuid.uuid4().hex[:8]}", interval)
+
+
+def _finish(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(f"stream {q.name} failed: {q.exception()}")
+
+
+# -- census ------------------------------------------------------------------
+
+def start_census(spark: SparkSession, source: str, work: str, interval: str | None = None,
+                 files_per_batch: int | None = None) -> list[StreamingQuery]:
+    """Start maintaining per-row census state from the point files arriving in ``source``."""
+    return [_start(row_state_stream(read_stream(spark, source, "bases", files_per_batch)), work, "row_state", interval)]
+
+
+def current_census(spark: SparkSession, work: str) -> DataFrame:
+    """Keys with more than one current row, as of the last completed batch."""
+    return census_from_row_state(read_latest(spark, f"{work}/row_state", ["row_id"], ROW_STATE_SCHEMA))
 
 
 def duplicate_census(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,18 +55,24 @@ def duplicate_census(spark: SparkSession, source: str, work: str, files_per_batc
     The stream keeps one small state row per point row; each batch writes only
     the rows it changed, and the census is counted over their latest state.
     """
-    agg = row_state_stream(read_stream(spark, source, "bases", files_per_batch))
-    _run(agg, work, "row_state")
-    return census_from_row_state(read_latest(spark, f"{work}/row_state", ["row_id"], agg.schema))
+    _finish(start_census(spark, source, work, None, files_per_batch))
+    return current_census(spark, work)
 
 
-def survivor_map(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
-    """Process every point row that has arrived; return each duplicate group's surviving row."""
+# -- survivor map ------------------------------------------------------------
+
+def start_survivor_map(spark: SparkSession, source: str, work: str, interval: str | None = None,
+                       files_per_batch: int | None = None) -> list[StreamingQuery]:
+    """Start maintaining the oldest current row and size of every census group."""
     agg = survivor_stream(read_stream(spark, source, "bases", files_per_batch)).select(
         "projeto", "nome_ponto", F.col("head.row_id").alias("row_id"),
         F.col("head.globalid").alias("globalid_base_mantida"), "quantidade",
     )
-    _run(agg, work, "survivors")
+    return [_start(agg, work, "survivors", interval)]
+
+
+def current_survivor_map(spark: SparkSession, work: str) -> DataFrame:
+    """Each duplicate group's surviving row, as of the last completed batch."""
     log = spark.read.parquet(f"{work}/survivors")
     latest = log.groupBy("projeto", "nome_ponto").agg(
         F.max_by(F.struct("row_id", "globalid_base_mantida", "quantidade"), F.col("batch_id")).alias("_v")
@@ -53,25 +82,45 @@ def survivor_map(spark: SparkSession, source: str, work: str, files_per_batch: i
     )
 
 
+def survivor_map(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+    """Process every point row that has arrived; return each duplicate group's surviving row."""
+    _finish(start_survivor_map(spark, source, work, None, files_per_batch))
+    return current_survivor_map(spark, work)
+
+
+# -- lineage counts ----------------------------------------------------------
+
 _LINEAGE_KEYS = {"points": ["globalid"], "visits": ["base", "visit"], "photos": ["visit", "photo"], "attachments": ["photo"]}
 
 
-def lineage(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
-    """Process every row that has arrived in the seven tables; return per-point visit, photo and attachment counts."""
+def _lineage_streams(spark: SparkSession, source: str, files_per_batch: int | None) -> dict[str, DataFrame]:
     photos = None
     for kind in config.PHOTO_KINDS:
-        s = read_stream(spark, source, f"foto_{kind}", files_per_batch).select(
-            "globalid", "parentglobalid", "gdb_to_date"
-        )
+        s = read_stream(spark, source, f"foto_{kind}", files_per_batch).select("globalid", "parentglobalid", "gdb_to_date")
         photos = s if photos is None else photos.unionByName(s)
-    streams = lineage_streams(
+    return lineage_streams(
         read_stream(spark, source, "bases", files_per_batch),
         read_stream(spark, source, "ocupacoes", files_per_batch),
         photos,
         read_stream(spark, source, "attachments", files_per_batch),
     )
-    frames = {}
-    for name, agg in streams.items():
-        _run(agg, work, name)
-        frames[name] = read_latest(spark, f"{work}/{name}", _LINEAGE_KEYS[name], agg.schema)
+
+
+def start_lineage(spark: SparkSession, source: str, work: str, interval: str | None = None,
+                  files_per_batch: int | None = None) -> list[StreamingQuery]:
+    """Start the four aggregates behind per-point lineage counts, one query per table family."""
+    return [_start(agg, work, name, interval) for name, agg in _lineage_streams(spark, source, files_per_batch).items()]
+
+
+def current_lineage(spark: SparkSession, work: str) -> DataFrame:
+    """Per-point visit, photo and attachment counts, as of the last completed batches."""
+    frames = {
+        name: read_latest(spark, f"{work}/{name}", _LINEAGE_KEYS[name], LINEAGE_SCHEMAS[name]) for name in LINEAGE_SCHEMAS
+    }
     return lineage_counts(frames["points"], frames["visits"], frames["photos"], frames["attachments"])
+
+
+def lineage(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+    """Process every row that has arrived in the seven tables; return per-point visit, photo and attachment counts."""
+    _finish(start_lineage(spark, source, work, None, files_per_batch))
+    return current_lineage(spark, work)

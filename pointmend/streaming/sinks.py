@@ -16,34 +16,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def start_update_log(agg: DataFrame, folder: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Run ``agg`` (a streaming aggregate) in update mode into a batch-numbered Parquet log."""
+def start_update_log(
+    agg: DataFrame, folder: str, checkpoint: str, name: str, interval: str | None = None
+) -> StreamingQuery:
+    """Run ``agg`` (a streaming aggregate) in update mode into a batch-numbered Parquet log.
+
+    With ``interval`` (for example "1 minute") the query keeps running and
+    picks up new files at that pace; without it, it processes what has
+    arrived and stops.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
-    return (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = agg.writeStream.outputMode("update").queryName(name).option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(write_batch)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
 
 
-def read_latest(spark: SparkSession, folder: str, keys: Sequence[str], schema) -> DataFrame:
-    """The newest value of every key in an update log (empty when nothing was written)."""
+def read_latest(spark: SparkSession, folder: str, keys: Sequence[str], empty_schema: str) -> DataFrame:
+    """The newest value of every key in an update log; empty (with ``empty_schema``) when nothing was written."""
     from pyspark.errors import AnalysisException
 
-    fields = [f for f in schema.fields]
     try:
         log = spark.read.parquet(folder)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-        return spark.createDataFrame([], schema)
-    values = [f.name for f in fields if f.name not in keys]
+        return spark.createDataFrame([], empty_schema)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(
-        *[F.col(f.name).cast(f.dataType) for f in fields]
-    )
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

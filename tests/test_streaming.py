@@ -96,3 +96,27 @@ def test_lineage_stream_equals_batch(spark, arrived):
     want = Counter(map(tuple, integrity.base_rollup(
         current_view(t.bases), current_view(t.ocupacoes), t.photos, t.attachments).collect()))
     assert got == want
+
+
+def test_census_stream_keeps_running_and_picks_up_new_files(spark, folders):
+    import time
+
+    src = folders["sf0.01"]
+    arrivals = tempfile.mkdtemp(prefix="live-")
+    work = tempfile.mkdtemp(prefix="live-work-")
+    split_into_batches(src, arrivals, "bases", parts=2, seed=7)
+    first = os.path.join(arrivals, "bases-001.parquet")
+    held = first + ".later"
+    os.rename(first, held)  # the second half arrives while the query runs
+    queries = jobs.start_census(spark, arrivals, work, interval="1 second")
+    try:
+        queries[0].processAllAvailable()
+        os.rename(held, first)
+        time.sleep(1.5)
+        queries[0].processAllAvailable()
+        got = Counter(map(tuple, jobs.current_census(spark, work).collect()))
+    finally:
+        for q in queries:
+            q.stop()
+    want = Counter(map(tuple, detect.duplicate_groups(current_view(read_table(spark, src, "bases"))).collect()))
+    assert got == want
