@@ -7,9 +7,9 @@ Layout under a target folder::
     <target>/_markers/<name>.json         written last; names both tables and their row counts
 
 Readers use only snapshots that have a marker. A run that stops before its
-marker leaves the previous marked snapshot in force; the next run reuses the
-same snapshot name and overwrites the half-written folder instead of merging
-into it. A single writer per target is assumed.
+marker leaves the previous marked snapshot in force; the next run takes a new
+snapshot name, so the half-written folder is ignored (never merged into, and
+never deleted by a later run). A single writer per target is assumed.
 """
 
 from __future__ import annotations
@@ -95,8 +95,10 @@ def partial_snapshots(spark: SparkSession, target: str) -> list[str]:
 
 
 def next_snapshot_name(spark: SparkSession, target: str) -> str:
-    marked = marked_snapshots(spark, target)
-    last = int(marked[-1][len(SNAPSHOT_PREFIX):]) if marked else 0
+    """The first snapshot name not used by any marked or half-written snapshot."""
+    fs = _Fs(spark, target)
+    used = set(marked_snapshots(spark, target)) | {n for n in fs.names("snapshots") if n.startswith(SNAPSHOT_PREFIX)}
+    last = max((int(n[len(SNAPSHOT_PREFIX):]) for n in used), default=0)
     return f"{SNAPSHOT_PREFIX}{last + 1:06d}"
 
 
@@ -128,7 +130,7 @@ def publish_snapshot(result: mg.MergeResult, target: str, dry_run: bool = True)
         counts = {t: df.count() for t, df in frames.items()}
     else:
         for t, df in frames.items():
-            df.write.mode("overwrite").parquet(f"{target}/snapshots/{name}/{t}")
+            df.write.mode("errorifexists").parquet(f"{target}/snapshots/{name}/{t}")
         counts = {t: spark.read.parquet(f"{target}/snapshots/{name}/{t}").count() for t in PUBLISHED_TABLES}
         expected = {t: df.count() for t, df in frames.items()}
         if counts != expected:
@@ -143,7 +145,7 @@ def merge_and_publish(spark: SparkSession, source: str, target: str, dry_run: bo
     """Run the exact merge on the newest marked snapshot (or on ``source`` if none) and publish it.
 
     Partial snapshots left by a stopped run are never read: the input is the
-    last marked snapshot, and the half-written folder is overwritten.
+    last marked snapshot, and the new snapshot gets a name of its own.
     """
     tables = load_tables(spark, source)
     marked = marked_snapshots(spark, target)

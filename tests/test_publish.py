@@ -35,7 +35,7 @@ def test_publish_reads_back_and_marks(spark, folders):
         assert rows[t].row_count == df.count()
 
 
-def test_partial_snapshot_is_replaced_not_merged(spark, folders):
+def test_partial_snapshot_is_ignored_not_merged(spark, folders):
     target = tempfile.mkdtemp(prefix="snap-")
     source = folders["sf0.001"]
     merge_and_publish(spark, source, target, dry_run=False)
@@ -45,8 +45,10 @@ def test_partial_snapshot_is_replaced_not_merged(spark, folders):
     assert partial_snapshots(spark, target) == [name]
     assert read_snapshot(spark, target)["bases"].count() > 5  # the marked snapshot stays in force
     merge_and_publish(spark, source, target, dry_run=False)
-    assert marked_snapshots(spark, target) == ["snapshot-000001", name]
+    assert name == "snapshot-000002"
+    assert marked_snapshots(spark, target) == ["snapshot-000001", "snapshot-000003"]
+    assert partial_snapshots(spark, target) == [name]  # left as it was, never read
     first = read_snapshot(spark, target, "snapshot-000001")
-    again = read_snapshot(spark, target, name)
+    again = read_snapshot(spark, target)
     for t in ("bases", "ocupacoes"):
         assert sorted(r.row_id for r in first[t].collect()) == sorted(r.row_id for r in again[t].collect())
