@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import os
-import tempfile
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import Window
+
 from pyspark.sql import functions as F
 
 from pointmend.operators import detect, integrity
