@@ -18,6 +18,9 @@ from pointmend import config
 from pointmend.functions.keys import AGE_COLUMNS, age_order, age_struct
 
 
+HOT_GROUP_CONF = "spark.pointmend.hotGroupRows"
+
+
 def _null_safe(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
     cond = None
     for lc, rc in pairs:
@@ -54,15 +57,18 @@ def rank_in_groups(
     rank_col: str = "ordem",
     size_col: str | None = "quantidade",
     first: dict[str, str] | None = None,
-    hot_group_rows: int = config.HOT_GROUP_ROWS,
+    hot_group_rows: int | None = None,
 ) -> DataFrame:
     """Add rank (1.. oldest first), group size and first-row values per group.
 
     ``keys`` may hold NULLs; NULL keys form groups of their own. ``first``
     maps output names to columns whose value on the rank-1 row is wanted
     (kept even when NULL). ``order_columns`` are sorted ascending with NULL
-    last and must end in a unique column.
+    last and must end in a unique column. ``hot_group_rows`` defaults to the
+    session setting ``spark.pointmend.hotGroupRows``, else ``HOT_GROUP_ROWS``.
     """
+    if hot_group_rows is None:
+        hot_group_rows = int(df.sparkSession.conf.get(HOT_GROUP_CONF, str(config.HOT_GROUP_ROWS)))
     first = dict(first or {})
     keys = list(keys)
     hk = [f"_hk{i}" for i in range(len(keys))]
