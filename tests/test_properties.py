@@ -204,3 +204,17 @@ def test_model_beats_chance_on_held_out_rows(spark, folders):
     assert r.test_auc > 0.6
     scores = r.scores.select("score").collect()
     assert all(0.0 <= s.score <= 1.0 for s in scores)
+
+
+@pytest.mark.parametrize("name", ["rank_duplicates", "preview_exact", "preview_aliases", "feature_versions", "rank_point"])
+def test_queries_with_every_group_hot_match_expected_sql(spark, folders, name):
+    from pointmend.plans import expected_sql
+    from tests.compare import assert_same, duck
+
+    folder = folders["sf0.01"]
+    spark.conf.set("spark.pointmend.hotGroupRows", "1")
+    try:
+        df = getattr(runs, name)(spark, folder)
+        assert_same(df, duck(folder), getattr(expected_sql, name.upper() + "_SQL"))
+    finally:
+        spark.conf.unset("spark.pointmend.hotGroupRows")
