@@ -45,3 +45,40 @@ def test_merge_all_job_numbers_census_groups(spark, folders):
     summary = run_merge_all(spark, folders["sf0.01"], reports=os.path.join(tempfile.mkdtemp(), "run"))
     ids = sorted(r.rule_id for r in summary.collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_duplicate_report_tables_agree(spark, folders):
+    from pyspark.sql import functions as F
+
+    from pointmend.plans import runs
+
+    reports = os.path.join(tempfile.mkdtemp(prefix="reports-"), "dup")
+    ranked = runs.duplicate_report_job(spark, folders["odd"], reports=reports)
+    census = spark.read.parquet(f"{reports}/duplicate_groups").collect()
+    members = {
+        (r.p, r.n): r.c
+        for r in ranked.filter(F.col("projeto").isNotNull() & F.col("nome_ponto").isNotNull())
+        .groupBy(F.trim("projeto").alias("p"), F.upper(F.trim("nome_ponto")).alias("n"))
+        .agg(F.count("*").alias("c"))
+        .collect()
+    }
+    assert census and all(members[(g.projeto, g.nome_ponto)] == g.quantidade for g in census)
+
+
+def test_load_job_quarantines_every_failing_row(spark, folders):
+    from pyspark.sql import functions as F
+
+    from pointmend.plans import runs
+
+    quarantine = os.path.join(tempfile.mkdtemp(prefix="quarantine-"), "q")
+    counts = {(r.table_name, r.check): r.failing_rows for r in runs.load_survey_tables(spark, folders["odd"], quarantine).collect()}
+    q = spark.read.parquet(quarantine)
+    row_level = q.filter(F.col("extra_copies") == 0).select("table_name", F.explode("failed_checks").alias("check"))
+    got = {(r.table_name, r.check): r["count"] for r in row_level.groupBy("table_name", "check").count().collect()}
+    copies = {r.table_name: r.n for r in q.filter(F.col("extra_copies") > 0).groupBy("table_name")
+              .agg(F.sum("extra_copies").alias("n")).collect()}
+    for (table, check), n in counts.items():
+        if check == "physical_copy":
+            assert copies.get(table, 0) == n
+        else:
+            assert got.get((table, check), 0) == n
