@@ -7,11 +7,12 @@ instead of being fanned out row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointmend import config
 from pointmend.operators.history import current_view
+from pointmend.operators.ranking import oldest_per_group
 from pointmend.operators.report import photo_rows
 
 GLOBALID_RE = r"^\{[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\}$"
@@ -118,8 +119,6 @@ def base_rollup(
 
 def top_visited_points(cur: DataFrame, ocur: DataFrame, k: int = 20) -> DataFrame:
     """The k point ids with the most current visits (ties by id), with the names of their lowest row."""
-    from pointmend.operators.ranking import oldest_per_group
-
     heads = oldest_per_group(
         cur.filter(F.col("globalid").isNotNull()), ["globalid"], carry=("projeto", "nome_ponto"), order_columns=("row_id",)
     )
@@ -134,8 +133,6 @@ def top_visited_points(cur: DataFrame, ocur: DataFrame, k: int = 20) -> DataFram
         .orderBy(F.col("visits").desc(), F.col("globalid").asc())
         .limit(k)
     )
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("visits").desc(), F.col("globalid").asc())
     return ranked.select(
         F.row_number().over(w).cast("long").alias("rank"), "globalid", "visits", "projeto", "nome_ponto"
