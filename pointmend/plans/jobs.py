@@ -27,6 +27,10 @@ class MergeMismatch(RuntimeError):
     """Raised in strict mode when an 'ok' rule changed other counts than predicted."""
 
 
+class MergeRefused(RuntimeError):
+    """Raised in strict mode when a rule did not pass its guards; nothing is published."""
+
+
 def _write(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("errorifexists").parquet(f"{folder}/{name}")
 
@@ -65,7 +69,12 @@ def run_merge(
     at: str = config.DEFAULT_CHANGE_TIME,
     rules: DataFrame | None = None,
 ) -> DataFrame:
-    """Run one policy over every rule of ``folder`` (or over ``rules``) with all its steps; return the summary."""
+    """Run one policy over every rule of ``folder`` (or over ``rules``) with all its steps; return the summary.
+
+    A rule that fails its guards is skipped and the others proceed; with
+    ``strict`` any failing rule or any difference between predicted and actual
+    counts stops the job after its reports are written and before publishing.
+    """
     tables = load_tables(spark, folder)
     rules = rules if rules is not None else load_rules(spark, folder)
     reports = reports or work_folder(spark, f"{policy}-merge")
@@ -103,6 +112,11 @@ def run_merge(
     run_concurrently(*second)
     if expected is not None:
         _check_reconciled(spark.read.parquet(f"{reports}/reconcile"), strict)
+    if strict:
+        failed = summary.filter(F.col("status") != "ok").groupBy("status").count().collect()
+        if failed:
+            detail = ", ".join(f"{r['count']} {r['status']}" for r in failed)
+            raise MergeRefused(f"rules did not pass their guards ({detail}); reports are in {reports}, nothing was published")
 
     if not dry_run:
         publish_snapshot(result, target or work_folder(spark, f"{policy}-snapshots"), dry_run=False)

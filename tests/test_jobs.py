@@ -82,3 +82,13 @@ def test_load_job_quarantines_every_failing_row(spark, folders):
             assert copies.get(table, 0) == n
         else:
             assert got.get((table, check), 0) == n
+
+
+def test_strict_mode_refuses_to_publish_when_a_rule_fails(spark, folders):
+    from pointmend.plans.jobs import MergeRefused
+
+    target = tempfile.mkdtemp(prefix="target-")
+    with pytest.raises(MergeRefused):
+        run_merge(spark, folders["sf0.01"], "exact", dry_run=False, target=target, strict=True,
+                  reports=os.path.join(tempfile.mkdtemp(), "run"))
+    assert os.listdir(target) == []
