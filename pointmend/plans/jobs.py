@@ -23,14 +23,14 @@ from pointmend.session import run_concurrently, work_folder
 from pointmend.sources.tables import load_rules, load_tables
 
 
-class MergeMismatch(RuntimeError):
-    """Raised in strict mode when an 'ok' rule changed other counts than predicted."""
-
-
 class MergeRefused(RuntimeError):
     """Raised in strict mode when a rule did not pass its guards; nothing is published."""
 
 
+class MergeMismatch(MergeRefused):
+    """Raised in strict mode when an 'ok' rule changed other counts than predicted."""
+
+
 def _write(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("errorifexists").parquet(f"{folder}/{name}")
 
