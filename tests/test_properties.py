@@ -218,3 +218,19 @@ def test_queries_with_every_group_hot_match_expected_sql(spark, folders, name):
         assert_same(df, duck(folder), getattr(expected_sql, name.upper() + "_SQL"))
     finally:
         spark.conf.unset("spark.pointmend.hotGroupRows")
+
+
+def test_side_by_side_rows_untouched_by_every_policy_agree(spark, folders):
+    from pointmend.plans.audit import merged_tables_all_policies
+
+    folder = folders["sf0.01"]
+    tables, rules = load_tables(spark, folder), load_rules(spark, folder)
+    at = "2030-01-01 00:00:00"
+    touched = set()
+    for policy in mg.POLICIES:
+        changes = mg.merge(tables, rules, policy, **({"at": at} if policy == "pattern" else {})).changes
+        touched |= {(r.table_name, r.row_id) for r in changes.select("table_name", "row_id").collect()}
+    rows = merged_tables_all_policies(tables, rules, at).collect()
+    assert len({(r.table_name, r.row_id) for r in rows}) == len(rows)
+    untouched = [r for r in rows if (r.table_name, r.row_id) not in touched and r.row_id <= 10**12]
+    assert untouched and all(r.agree for r in untouched if r.exact_value is not None)
