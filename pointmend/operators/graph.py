@@ -56,11 +56,14 @@ def color_batches(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10000) -
     adj = materialize(_both_directions(edges), "batch-edges")
     all_ids = nodes.select("id").distinct()
     with_edges = adj.select(F.col("a").alias("id")).distinct()
-    colored = materialize(
-        all_ids.join(with_edges, "id", "left_anti").withColumn("batch", F.lit(1).cast("long")), "batch-colored"
-    )
+    parts = [
+        materialize(all_ids.join(with_edges, "id", "left_anti").withColumn("batch", F.lit(1).cast("long")), "batch-colored")
+    ]
     uncolored = materialize(with_edges, "batch-open")
     for _ in range(max_rounds):
+        colored = parts[0]
+        for p in parts[1:]:
+            colored = colored.unionByName(p)
         if uncolored.limit(1).count() == 0:
             return colored
         open_edges = adj.join(uncolored.withColumnRenamed("id", "a"), "a").join(
@@ -85,6 +88,6 @@ def color_batches(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10000) -
             )
         )
         pick = materialize(pick, "batch-round")
-        colored = materialize(colored.unionByName(pick), "batch-colored")
+        parts.append(pick)
         uncolored = materialize(uncolored.join(pick.select("id"), "id", "left_anti"), "batch-open")
     raise RuntimeError(f"batch colouring did not finish in {max_rounds} rounds")
