@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointmend.llm import packing, sharding, token_store
+from pointmend.llm import decontamination, language_id, packing, sharding, token_store, toxicity
 from pointmend.session import work_folder
 
 
@@ -58,3 +58,37 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return token_store.read_documents(
         spark, path, "ids_crc32 long", lambda ids: (zlib.crc32(ids.astype(np.dtype("<u4")).tobytes()),)
     )
+
+
+def _hash_class(id_column: str, classes: int):
+    """Which of some fixed parts a row belongs to, by the CRC-32 of its id as text."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % classes
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, from a network that learned on two thirds of the labels."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(_hash_class("doc_id", 3) == 1, F.lit(False))
+    model = language_id.learn(docs.filter(~held_out))
+    found = language_id.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, from a network that learned on four fifths of the labels."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_hash_class("doc_id", 5) == 0, F.lit(False))
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out)
+    model = toxicity.learn(docs.join(labels, "doc_id"))
+    found = toxicity.score(docs, model)
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark passage found in a document, with its place and the edits made to it."""
+    return decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
