@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointmend.llm import decontamination, language_id, packing, sharding, token_store, toxicity
+from pointmend.llm import decontamination, jaccard_join, language_id, packing, sharding, token_store, toxicity
 from pointmend.session import work_folder
 
 
@@ -92,3 +92,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark passage found in a document, with its place and the edits made to it."""
     return decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shingle count and near-duplicate component at a Jaccard similarity of 0.75."""
+    return jaccard_join.near_duplicates(_table(spark, folder, "documents"))
