@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointmend.llm import decontamination, jaccard_join, language_id, packing, sharding, token_store, toxicity
+from pointmend.llm import decontamination, jaccard_join, language_id, metric_join, packing, sharding, token_store, toxicity
 from pointmend.session import work_folder
 
 
@@ -97,3 +97,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shingle count and near-duplicate component at a Jaccard similarity of 0.75."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links and component at a cosine of 0.95, labels aside."""
+    return metric_join.similar_vectors(_table(spark, folder, "embeddings"))
