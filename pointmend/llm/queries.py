@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointmend.llm import decontamination, jaccard_join, language_id, metric_join, packing, sharding, token_store, toxicity
+from pointmend.llm import decontamination, jaccard_join, language_id, line_dedup, metric_join, packing, sharding, token_store, toxicity
 from pointmend.session import work_folder
 
 
@@ -102,3 +102,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links and component at a cosine of 0.95, labels aside."""
     return metric_join.similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a document that repeats an earlier one, exactly or within two edits."""
+    return line_dedup.repeated_lines(_table(spark, folder, "documents"))
