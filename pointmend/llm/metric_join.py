@@ -81,14 +81,17 @@ def _join_tile(bound: float):
         within = not column.any()
         rows = np.flatnonzero(~column)
         columns = rows if within else np.flatnonzero(column)
-        linked = units[rows] @ units[columns].T >= bound
-        if within:
-            np.fill_diagonal(linked, False)
+        linked = np.empty((len(rows), len(columns)), bool)
         links = np.zeros(len(ids), np.int64)
-        if linked.any():
-            links[rows] = linked @ copies[columns].astype(np.float64)
-            if not within:
-                links[columns] = copies[rows].astype(np.float64) @ linked
+        for start in range(0, len(rows), 256):
+            part = linked[start : start + 256]
+            np.greater_equal(units[rows[start : start + 256]] @ units[columns].T, bound, out=part)
+            if within:
+                part[np.arange(len(part)), start + np.arange(len(part))] = False
+            if part.any():
+                links[rows[start : start + 256]] += part @ copies[columns]
+                if not within:
+                    links[columns] += copies[rows[start : start + 256]] @ part
         keep = links > 0
         root = _labels(linked, rows, columns, ids)
         return pa.table({"id": ids[keep], "links": links[keep], "root": root[keep]})

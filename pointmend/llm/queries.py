@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointmend.llm import decontamination, jaccard_join, language_id, line_dedup, metric_join, packing, sharding, token_store, toxicity
+from pointmend.llm import decontamination, jaccard_join, language_id, license_scan, line_dedup, metric_join, packing, sharding, token_store, toxicity
 from pointmend.session import work_folder
 
 
@@ -107,3 +107,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of a document that repeats an earlier one, exactly or within two edits."""
     return line_dedup.repeated_lines(_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every known licence that is the whole of a document, a paragraph or a line."""
+    return license_scan.find_licenses(_table(spark, folder, "documents"))
