@@ -33,6 +33,7 @@ STANDS_OUT = 8
 CLASS_SHIFT = 58
 UNSPLIT_CLASS = 13  # tokens seen more than 2**13 times are dealt to several groups
 ORDERS = (11, 12)
+FILTER_BITS = 1 << 22
 
 
 def shingle_sets(column: pa.Array, size: int = WORDS) -> list[np.ndarray]:
@@ -108,7 +109,14 @@ def _profile(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(read, "doc_id long, n_shingles long, digest long, check long, bucket long, seen long")
 
 
-def _prefix_tokens(rows: DataFrame, loud: np.ndarray, percent: int) -> DataFrame:
+def _prefix_keys(tokens: np.ndarray, level: np.ndarray, percent: int) -> np.ndarray:
+    """The first tokens of a set under the order that puts frequent shingles last; a key's top bits are its frequency level."""
+    keys = (level[tokens >> np.uint64(64 - BUCKET_BITS)].astype(np.uint64) << np.uint64(CLASS_SHIFT)) | (mix(tokens, 3) >> np.uint64(64 - CLASS_SHIFT))
+    size = prefix_length(len(tokens), percent)
+    return np.partition(keys, size - 1)[:size] if size < len(keys) else keys
+
+
+def _prefix_tokens(rows: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
     """(token, part, doc_id, n) for every document's prefix under the order that puts frequent shingles last.
 
     A token's top bits tell how frequent it is; documents of very frequent
@@ -116,14 +124,9 @@ def _prefix_tokens(rows: DataFrame, loud: np.ndarray, percent: int) -> DataFrame
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = np.ceil(np.log2(loud + 1)).astype(np.uint64) << np.uint64(CLASS_SHIFT)
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
-                found = []
-                for s in shingle_sets(part.column("text")):
-                    keys = frequency[s >> np.uint64(64 - BUCKET_BITS)] | (mix(s, 3) >> np.uint64(64 - CLASS_SHIFT))
-                    size = prefix_length(len(s), percent)
-                    found.append(np.partition(keys, size - 1)[:size] if size < len(keys) else keys)
+                found = [_prefix_keys(s, levels, percent) for s in shingle_sets(part.column("text"))]
                 sizes = np.array([len(x) for x in found])
                 of_row = np.repeat(np.arange(len(found)), sizes)
                 tokens = np.concatenate(found)
@@ -138,8 +141,9 @@ def _prefix_tokens(rows: DataFrame, loud: np.ndarray, percent: int) -> DataFrame
     return rows.mapInArrow(read, "token long, part int, doc_id long")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose whole sets are similar enough."""
+    sets = _sets_in(pairs, rows)
     left = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("right"))
 
@@ -177,13 +181,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     for r in profile.filter("bucket is not null").groupBy("bucket").agg(F.sum("seen").alias("seen")).toLocalIterator():
         loud[r.bucket] = r.seen  # at most one row per bucket
 
+    levels = np.minimum(np.ceil(np.log2(loud + 1)), 31).astype(np.uint8)
+
     same = documents.filter("n_shingles > 0 and doc_id is not null")
     first = same.groupBy("n_shingles", "digest", "check").agg(F.min("doc_id").alias("first"))
     known = materialize(same.join(first, ["n_shingles", "digest", "check"]).select("doc_id", "first", F.col("n_shingles").alias("n")), "shingle-sets")
 
     group = Window.partitionBy("token", "part").orderBy("order", "doc_id")
     tokens = (
-        _prefix_tokens(rows.filter("doc_id is not null"), loud, percent)
+        _prefix_tokens(rows.filter("doc_id is not null"), levels, percent)
         .withColumn("order", F.hash("doc_id"))
         .select(
             "token",
@@ -208,25 +214,26 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     near = near.filter("x != y").select(*_ordered("x", "y")).distinct()
     one, other = (known.select(F.col("doc_id").alias(c), F.col("first").alias(f"{c}1"), F.col("n").alias(f"{c}n")) for c in "ab")
     fits = f"100 * least(an, bn) >= {percent} * greatest(an, bn)"
-    drawn = near.join(one, "a").join(other, "b").filter(f"a1 != b1 and {fits}").select(*_ordered("a1", "b1")).distinct()
-    drawn = materialize(drawn, "near-pairs")
+    near = near.join(one, "a").join(other, "b").filter(f"a1 != b1 and {fits}")
+    near = near.select(*_ordered("a1", "b1"), F.least("an", "bn").alias("low_n"), F.greatest("an", "bn").alias("high_n")).distinct()
 
     shared = tokens.join(known, "doc_id").select("token", F.col("first").alias("id"), "n").distinct()
-    wanted = shared.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low != high").select("token")
-    shared = materialize(shared.join(wanted, "token"), "shared-tokens")
-    text = rows.join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = materialize(text.mapInArrow(_packed_sets, "doc_id long, tokens binary"), "shingle-sets")
+    several = shared.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low != high").select("token")
+    shared = materialize(shared.join(several, "token"), "shared-tokens")
+    of_a, of_b = shared.select(F.col("id").alias("a"), "token"), shared.select(F.col("id").alias("b"), "token")
+    drawn = materialize(_promising(near.join(of_a, "a").join(of_b, ["b", "token"]), percent), "near-pairs")
 
-    links = materialize(_verified(drawn, sets, percent), "links")
+    links = materialize(_verified(drawn, rows, percent), "links")
     labels = connected_components(_ends(links), links)
     apart = shared.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     split = apart.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("token")
     apart = materialize(apart.join(split, "token"), "open-tokens")
     x, y = (apart.select("token", F.col("id").alias(c), F.col("n").alias(f"{c}n"), F.col("label").alias(f"{c}l")) for c in "ab")
-    open_pairs = x.join(y, "token").filter(f"a < b and al != bl and {fits}").select("a", "b").distinct().join(drawn, ["a", "b"], "left_anti")
-    more = materialize(_verified(open_pairs, sets, percent), "links")
+    met = x.join(y, (x["token"] == y["token"]) & F.expr(f"a < b and al != bl and {fits}"))
+    met = met.select("a", "b", F.least("an", "bn").alias("low_n"), F.greatest("an", "bn").alias("high_n"))
+    more = materialize(_promising(met, percent).join(drawn, ["a", "b"], "left_anti"), "open-pairs")
     if more.limit(1).count():
-        links = links.unionByName(more)
+        links = materialize(links.unionByName(_verified(more, rows, percent)), "links")
         labels = connected_components(_ends(links), links)
     component = known.join(labels, known["first"] == labels["id"], "left").select("doc_id", F.coalesce("label", "first").alias("component_id"))
     component = component.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
@@ -235,8 +242,36 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            sets = [s.tobytes() for s in shingle_sets(part.column("text"))]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "tokens"])
+def _promising(met: DataFrame, percent: int) -> DataFrame:
+    """The pairs that share enough prefix tokens, from one row (a, b, low_n, high_n) for each that they share.
+
+    Up to where the first of the two prefixes ends, all shared tokens are
+    counted; beyond it, the sets can share no more than the rest of that set.
+    """
+    rest = F.ceil(F.col("high_n") * percent / 100) - 1
+    needed = (F.col("low_n") + F.col("high_n")) * percent / (100 + percent) - 1e-6
+    return met.groupBy("a", "b", "low_n", "high_n").agg(F.count("*").alias("common")).filter(F.col("common") + rest >= needed).select("a", "b")
+
+
+def _sets_in(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """(doc_id, tokens) for the documents in ``pairs``, and for a few others.
+
+    A filter of fixed size, one bit for each hash value of an id, tells where
+    the texts lie which documents are meant, so that no text is shuffled.
+    """
+    bits = _ends(pairs).select(F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).cast("int").alias("bit"))
+    words = bits.groupBy(F.expr("bit div 32 AS word")).agg(F.expr("bit_or(shiftleft(1L, bit % 32)) AS bits"))
+    wanted = np.zeros(FILTER_BITS // 32, np.uint32)
+    for r in words.toLocalIterator():
+        wanted[r.word] = r.bits
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column("bit").to_numpy()
+            meant = (wanted[bits >> 5] >> (bits & 31).astype(np.uint32)) & 1 == 1
+            for part in slices(batch.filter(pa.array(meant)), "text"):
+                sets = [s.tobytes() for s in shingle_sets(part.column("text"))]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "tokens"])
+
+    marked = rows.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit"))
+    return materialize(marked.mapInArrow(pack, "doc_id long, tokens binary"), "shingle-sets")
