@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointmend.llm import gru
@@ -250,14 +250,10 @@ def learn(
     without text or label are left out.
     """
     chosen = F.xxhash64(id_column, F.octet_length(text_column))
-    sample = (
-        labelled.filter(F.col(label_column).isin(0, 1) & (F.length(text_column) <= SAMPLE_CHARS))
-        .select(F.col(label_column).cast("int").alias("label"), F.col(text_column).alias("text"), chosen.alias("chosen"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("chosen", "text")))
-        .filter(F.col("place") <= per_class)
-        .orderBy("label", "place")
-        .collect()
+    short = labelled.filter(F.length(text_column) <= SAMPLE_CHARS).select(
+        F.col(label_column).cast("int").alias("label"), F.col(text_column).alias("text"), chosen.alias("chosen")
     )
+    sample = [r for label in (0, 1) for r in short.filter(F.col("label") == label).orderBy("chosen", "text").limit(per_class).collect()]
     return fit([r.text for r in sample], [r.label for r in sample])
 
 
