@@ -14,11 +14,6 @@ PHOTO_TABLES = tuple(f"foto_{k}" for k in PHOTO_KINDS)
 SURVEY_TABLES = ("bases", "ocupacoes", *PHOTO_TABLES, "attachments")
 RULES_TABLE = "merge_rules"
 
-# Groups with more rows than this are ranked by a range-partitioned global
-# sort instead of a per-group window, so that no single task receives a hot
-# group. Below it, a window partitioned by the group key is cheaper.
-HOT_GROUP_ROWS = 1_000_000
-
 # Change time used by the versioned (history-keeping) merge when none is given.
 DEFAULT_CHANGE_TIME = "2030-01-01 00:00:00"
 

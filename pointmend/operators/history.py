@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointmend.functions.keys import changed, current_sentinel, is_current, ntz
-from pointmend.operators.ranking import rank_in_groups
+from pointmend.operators.ranking import global_row_number, rank_in_groups
 
 
 def current_view(df: DataFrame) -> DataFrame:
@@ -76,8 +76,9 @@ def versioned_apply(
     column ``new_<c>`` per name in ``columns``. A changed current row is
     closed at ``at``; an update also appends a new current version with the
     new values from ``at``. An update that changes no value does nothing.
-    Appended rows get ``row_id = max(row_id) + old row_id``: unique, larger
-    than every existing id, and the same on every recomputation.
+    Appended rows are numbered on from ``max(row_id)`` in the order of the rows
+    they replace. The numbers are written once, so they stay the same however
+    often the result is computed.
     """
     t = ntz(at)
     ch = changes.select("row_id", "action", *[f"new_{c}" for c in columns])
@@ -102,11 +103,13 @@ def versioned_apply(
         ]
     )
     max_id = history.select(F.max("row_id")).scalar()
+    replaced = marked.filter(F.col("_effective") & (F.col("action") == "update"))
+    numbers = global_row_number(replaced.select("row_id"), [F.col("row_id").asc()], "_number")
     appended = (
-        marked.filter(F.col("_effective") & (F.col("action") == "update"))
+        replaced.join(numbers, "row_id")
         .select(
             *[
-                (max_id + F.col("row_id")).alias(c) if c == "row_id"
+                (max_id + F.col("_number")).alias(c) if c == "row_id"
                 else F.col(f"new_{c}").alias(c) if c in columns
                 else t.alias(c) if c == "gdb_from_date"
                 else current_sentinel().alias(c) if c == "gdb_to_date"

@@ -1,10 +1,9 @@
-"""Skew-safe ranking of rows within groups.
+"""Ranking of rows within groups of any size.
 
-A window partitioned by the group key sends each group to one task. That is
-right for ordinary groups and wrong for a group holding a large share of the
-table. ``rank_in_groups`` measures group sizes with a partial aggregate,
-ranks ordinary groups with a window, and ranks the few hot groups with a
-range-partitioned global sort that splits them across tasks.
+A window partitioned by the group key would send each group to one task.
+Here rows are range-partitioned by key and age instead, so a large group is
+spread over several ranges. That split is written once: rows and the counts
+that shift them always come from the same ranges.
 """
 
 from __future__ import annotations
@@ -14,11 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointmend import config
 from pointmend.functions.keys import AGE_COLUMNS, age_order, age_struct
-
-
-HOT_GROUP_CONF = "spark.pointmend.hotGroupRows"
+from pointmend.session import materialize
 
 
 def _null_safe(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
@@ -29,15 +25,24 @@ def _null_safe(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str
     return cond
 
 
+def _in_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` written in ranges of ``order``, with each row's range number ``_pid``.
+
+    Range bounds are sampled anew whenever a plan runs, so two reads of the
+    split would not agree unless it is written.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), "ranges")
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "_gr") -> DataFrame:
     """Number rows 1..n in ``order`` (which must be total) without a single-task sort.
 
-    Range partitioning spreads the rows evenly; each range is numbered locally
-    and shifted by the row count of the ranges before it. The offset table has
-    one row per partition, so broadcasting it is bounded.
+    Each range is numbered locally and shifted by the row count of the ranges
+    before it. The offset table has one row per range, so broadcasting it is
+    bounded.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _in_ranges(df, order)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -57,66 +62,54 @@ def rank_in_groups(
     rank_col: str = "ordem",
     size_col: str | None = "quantidade",
     first: dict[str, str] | None = None,
-    hot_group_rows: int | None = None,
 ) -> DataFrame:
     """Add rank (1.. oldest first), group size and first-row values per group.
 
     ``keys`` may hold NULLs; NULL keys form groups of their own. ``first``
     maps output names to columns whose value on the rank-1 row is wanted
     (kept even when NULL). ``order_columns`` are sorted ascending with NULL
-    last and must end in a unique column. ``hot_group_rows`` defaults to the
-    session setting ``spark.pointmend.hotGroupRows``, else ``HOT_GROUP_ROWS``.
+    last and must end in a unique column.
+
+    Each range ranks its own part of a group; the few groups that cross a
+    range's bound are then corrected from the counts of their earlier parts.
     """
-    if hot_group_rows is None:
-        hot_group_rows = int(df.sparkSession.conf.get(HOT_GROUP_CONF, str(config.HOT_GROUP_ROWS)))
     first = dict(first or {})
     keys = list(keys)
     hk = [f"_hk{i}" for i in range(len(keys))]
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    hot = sizes.filter(F.col("_size") > hot_group_rows).select(
-        *[F.col(k).alias(h) for k, h in zip(keys, hk)], "_size"
-    )
-    hot_b = F.broadcast(hot)
-    pairs = list(zip(keys, hk))
-    # Measure first: when no group is hot, the plan is a single window.
-    any_hot = hot.limit(1).count() > 0
-
-    # Ordinary groups: one window specification, so one exchange.
-    cold = df.join(hot_b, _null_safe(df, hot, pairs), "left_anti") if any_hot else df
-    w_all = Window.partitionBy(*keys)
+    ranged = _in_ranges(df, [F.col(k).asc_nulls_first() for k in keys] + age_order(columns=order_columns))
+    w_all = Window.partitionBy("_pid", *keys)
     w_ord = w_all.orderBy(*age_order(columns=order_columns))
-    cold = cold.withColumn(rank_col, F.row_number().over(w_ord).cast("long"))
-    if size_col:
-        cold = cold.withColumn(size_col, F.count(F.lit(1)).over(w_all).cast("long"))
-    for out, src in first.items():
-        cold = cold.withColumn(out, F.first(F.col(src)).over(w_ord))
-    if not any_hot:
-        return cold
-
-    # Hot groups: sizes and first values by partial aggregation, ranks by a
-    # global sort. Every side table has one row per hot group.
-    hot_rows = df.join(hot_b, _null_safe(df, hot, pairs), "left_semi")
-    heads = hot_rows.groupBy(*keys).agg(
-        F.min(
-            age_struct(columns=order_columns, carry=tuple(c for c in dict.fromkeys(first.values()) if c not in order_columns))
-        ).alias("_head"),
-        F.count(F.lit(1)).alias("_size"),
-    )
-    numbered = global_row_number(
-        hot_rows, [F.col(k).asc_nulls_first() for k in keys] + age_order(columns=order_columns)
-    )
-    starts = numbered.groupBy(*keys).agg(F.min("_gr").alias("_start"))
-    side = heads.join(starts, _null_safe(heads, starts, [(k, k) for k in keys])).select(
-        *[heads[k].alias(h) for k, h in zip(keys, hk)], "_head", "_size", "_start"
+    ranked = ranged.withColumn("_rank", F.row_number().over(w_ord)).withColumn("_size", F.count(F.lit(1)).over(w_all))
+    for i, src in enumerate(first.values()):
+        ranked = ranked.withColumn(f"_first{i}", F.first(F.col(src)).over(w_ord))
+
+    # One row per range and group part, kept for groups in several ranges: at most two per range bound.
+    carry = tuple(c for c in dict.fromkeys(first.values()) if c not in order_columns)
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        ranged.groupBy("_pid", *keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(age_struct(columns=order_columns, carry=carry)).alias("_head"))
+        .withColumn("_parts", F.count(F.lit(1)).over(group))
+        .filter(F.col("_parts") > 1)
+        .select(
+            F.col("_pid").alias("_at"),
+            *[F.col(k).alias(h) for k, h in zip(keys, hk)],
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+            F.sum("_n").over(group).alias("_whole"),
+            F.min("_head").over(group).alias("_head"),
+        )
     )
-    hot_ranked = numbered.join(F.broadcast(side), _null_safe(numbered, side, pairs))
-    hot_ranked = hot_ranked.withColumn(rank_col, (F.col("_gr") - F.col("_start") + 1).cast("long"))
+    same = (ranked["_pid"] == parts["_at"]) & _null_safe(ranked, parts, list(zip(keys, hk)))
+    out = ranked.join(F.broadcast(parts), same, "left")
+    columns = [F.col(c) for c in df.columns]
+    columns.append((F.col("_rank") + F.coalesce("_before", F.lit(0))).cast("long").alias(rank_col))
     if size_col:
-        hot_ranked = hot_ranked.withColumn(size_col, F.col("_size").cast("long"))
-    for out, src in first.items():
-        hot_ranked = hot_ranked.withColumn(out, F.col("_head").getField(src))
-    hot_ranked = hot_ranked.select(*cold.columns)
-    return cold.unionByName(hot_ranked)
+        columns.append(F.coalesce("_whole", "_size").cast("long").alias(size_col))
+    for i, (name, src) in enumerate(first.items()):
+        whole = F.col("_head").getField(src)
+        columns.append(F.when(F.col("_at").isNotNull(), whole).otherwise(F.col(f"_first{i}")).alias(name))
+    return out.select(*columns)
 
 
 def oldest_per_group(

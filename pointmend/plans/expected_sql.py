@@ -434,7 +434,7 @@ SELECT b.row_id, b.globalid, b.projeto, b.nome_ponto, b.gdb_from_date,
        CASE WHEN b.row_id IN (SELECT row_id FROM closed) THEN {_AT} ELSE b.gdb_to_date END AS gdb_to_date
 FROM bases b
 UNION ALL
-SELECT (SELECT m FROM mx) + b.row_id, b.globalid, ren.projeto_correto, ren.ponto_correto, {_AT}, TIMESTAMP '9999-12-31 23:59:59'
+SELECT (SELECT m FROM mx) + row_number() OVER (ORDER BY b.row_id), b.globalid, ren.projeto_correto, ren.ponto_correto, {_AT}, TIMESTAMP '9999-12-31 23:59:59'
 FROM ren JOIN bases b ON b.row_id = ren.row_id"""
 
 _CENSUS_RULES = f"""{CUR},

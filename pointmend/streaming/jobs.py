@@ -18,11 +18,11 @@ from pointmend.streaming.sinks import read_latest, start_update_log
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` that land in ``folder`` (``<table>.parquet`` or ``<table>*.parquet``)."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the Parquet files of ``table`` in ``folder``: those in ``<table>.parquet/`` and all named ``<table>*.parquet``."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def _start(agg: DataFrame, work: str, name: str, interval: str | None) -> StreamingQuery:
@@ -61,6 +61,8 @@ def duplicate_census(spark: SparkSession, source: str, work: str, files_per_batc
 
 # -- survivor map ------------------------------------------------------------
 
+SURVIVOR_SCHEMA = "projeto string, nome_ponto string, row_id long, globalid_base_mantida string, quantidade long"
+
 def start_survivor_map(spark: SparkSession, source: str, work: str, interval: str | None = None,
                        files_per_batch: int | None = None) -> list[StreamingQuery]:
     """Start maintaining the oldest current row and size of every census group."""
@@ -73,13 +75,8 @@ def start_survivor_map(spark: SparkSession, source: str, work: str, interval: st
 
 def current_survivor_map(spark: SparkSession, work: str) -> DataFrame:
     """Each duplicate group's surviving row, as of the last completed batch."""
-    log = spark.read.parquet(f"{work}/survivors")
-    latest = log.groupBy("projeto", "nome_ponto").agg(
-        F.max_by(F.struct("row_id", "globalid_base_mantida", "quantidade"), F.col("batch_id")).alias("_v")
-    )
-    return latest.select("projeto", "nome_ponto", "_v.row_id", "_v.globalid_base_mantida", "_v.quantidade").filter(
-        F.col("quantidade") > 1
-    )
+    latest = read_latest(spark, f"{work}/survivors", ["projeto", "nome_ponto"], SURVIVOR_SCHEMA)
+    return latest.select("projeto", "nome_ponto", "row_id", "globalid_base_mantida", "quantidade").filter(F.col("quantidade") > 1)
 
 
 def survivor_map(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:

@@ -7,11 +7,13 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pointmend.operators import detect, integrity
 from pointmend.operators.approx import approx_distinct_points_per_project, approx_visit_quantiles
 from pointmend.operators.history import as_of, current_view, versioned_apply
+from pointmend.session import materialize
 from pointmend.operators.ranking import global_row_number, rank_in_groups
 from pointmend.operators.rules import alias_equivalence_classes, overlap_batches, validate_rules
 from pointmend.plans import merge as mg
@@ -33,14 +35,38 @@ def _union(parent, a, b):
         parent[max(ra, rb)] = min(ra, rb)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_hot_group_ranking_equals_window(spark, folders, scale):
-    cur = current_view(read_table(spark, folders[scale], "bases"))
-    keyed = cur.withColumn("_gp", F.trim("projeto")).withColumn("_gn", F.upper(F.trim("nome_ponto")))
-    cols = ["row_id", "ordem", "quantidade", "globalid_base_mantida"]
-    window = rank_in_groups(keyed, ["_gp", "_gn"], first={"globalid_base_mantida": "globalid"}).select(cols)
-    hot = rank_in_groups(keyed, ["_gp", "_gn"], first={"globalid_base_mantida": "globalid"}, hot_group_rows=1).select(cols)
-    assert sorted(map(tuple, window.collect())) == sorted(map(tuple, hot.collect()))
+def test_ranks_of_a_group_larger_than_a_range(spark):
+    """One group of 400,000 rows between small ones, with a column that the sort doesn't use, written out whole."""
+    from pointmend.session import work_folder
+
+    n = 400_000
+    rows = spark.range(0, n + 300, 1, 12).select(
+        F.when(F.col("id") < n, "large").when(F.col("id") % 3 == 0, None).otherwise(F.concat(F.lit("g"), F.col("id") % 3)).alias("k"),
+        F.pmod(F.xxhash64("id"), F.lit(1000)).alias("age"),
+        "id",
+        F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("note"),
+    )
+    ranked = rank_in_groups(rows, ["k"], ["age", "id"], first={"oldest": "id"})
+    path = work_folder(spark, "rank-test")
+    ranked.write.parquet(path)
+    ordered = Window.partitionBy("k").orderBy("age", "id")
+    expected = rows.select(
+        "id", F.row_number().over(ordered).alias("r"), F.count("*").over(Window.partitionBy("k")).alias("n"), F.first("id").over(ordered).alias("o")
+    )
+    got = spark.read.parquet(path)
+    assert got.count() == n + 300
+    assert got.join(expected, "id").filter("ordem = r and quantidade = n and oldest = o").count() == n + 300
+
+
+def test_repeated_edits_number_their_versions_on(spark):
+    from pointmend.operators.history import versioned_apply
+
+    now = "timestamp_ntz'9999-12-31 23:59:59'"
+    table = spark.sql(f"SELECT 7L row_id, 'a' name, timestamp_ntz'2020-01-01 00:00:00' gdb_from_date, {now} gdb_to_date")
+    for k in range(5):
+        newest = table.agg(F.max("row_id").alias("row_id")).withColumns({"action": F.lit("update"), "new_name": F.lit(f"edit {k}")})
+        table = materialize(versioned_apply(table, newest, f"2021-01-0{k + 1} 00:00:00", ["name"]))
+    assert sorted(r.row_id for r in table.collect()) == [7, 8, 9, 10, 11, 12]
 
 
 def test_global_row_number_is_sorted_position(spark, folders):
@@ -206,20 +232,6 @@ def test_model_beats_chance_on_held_out_rows(spark, folders):
     assert all(0.0 <= s.score <= 1.0 for s in scores)
 
 
-@pytest.mark.parametrize("name", ["rank_duplicates", "preview_exact", "preview_aliases", "feature_versions", "rank_point"])
-def test_queries_with_every_group_hot_match_expected_sql(spark, folders, name):
-    from pointmend.plans import expected_sql
-    from tests.compare import assert_same, duck
-
-    folder = folders["sf0.01"]
-    spark.conf.set("spark.pointmend.hotGroupRows", "1")
-    try:
-        df = getattr(runs, name)(spark, folder)
-        assert_same(df, duck(folder), getattr(expected_sql, name.upper() + "_SQL"))
-    finally:
-        spark.conf.unset("spark.pointmend.hotGroupRows")
-
-
 def test_side_by_side_rows_untouched_by_every_policy_agree(spark, folders):
     from pointmend.plans.audit import merged_tables_all_policies
 

@@ -120,3 +120,19 @@ def test_census_stream_keeps_running_and_picks_up_new_files(spark, folders):
             q.stop()
     want = Counter(map(tuple, detect.duplicate_groups(current_view(read_table(spark, src, "bases"))).collect()))
     assert got == want
+
+
+def test_streams_read_tables_written_as_folders(spark, folders, tmp_path):
+    """All three streams equal their batch jobs on tables of several part files each."""
+    from pointmend.plans import expected_sql, runs
+    from tests.compare import assert_same, duck
+
+    source = folders["sf0.001"]
+    for table in config.SURVEY_TABLES:
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for name in ("stream_duplicate_census", "stream_survivor_map", "stream_lineage_counts"):
+        assert_same(getattr(runs, name)(spark, str(tmp_path)), duck(source), getattr(expected_sql, name.upper() + "_SQL"))
+
+
+def test_survivor_map_is_empty_before_anything_arrives(spark, tmp_path):
+    assert jobs.current_survivor_map(spark, str(tmp_path)).count() == 0
