@@ -28,7 +28,7 @@ def lines_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     """(doc_id, line_no, line) of every line that isn't blank, without the white space at its ends."""
     return (
         docs.select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("line_no", "line"))
-        .withColumn("line", F.regexp_replace("line", r"^\s+|\s+$", ""))
+        .withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\x0c")))
         .filter("line != ''")
     )
 
@@ -47,7 +47,16 @@ def _segment(n: Column, i: int) -> tuple[Column, Column]:
     return (short * i + before + 1).cast("int"), (short + F.when(F.lit(i) >= F.lit(parts) - longer, 1).otherwise(0)).cast("int")
 
 
-def _keys(line: Column, n: Column) -> Column:
+def _with_parts(lines: DataFrame) -> DataFrame:
+    """``lines`` with the stretch around each segment, cut once so that its substrings needn't be sought from the line's start."""
+    for i in range(EDITS + 1):
+        start, size = _segment(F.col("n"), i)
+        begin = F.greatest(F.lit(1), start - 2 * EDITS)
+        lines = lines.withColumns({f"begin{i}": begin, f"part{i}": F.substr("line", begin, size + 4 * EDITS)})
+    return lines
+
+
+def _keys(n: Column) -> Column:
     """All (key, own) of a line: its own segments, and the substrings that could be a segment of an equal or shorter line."""
     keys = []
     for shorter in range(EDITS + 1):
@@ -57,7 +66,7 @@ def _keys(line: Column, n: Column) -> Column:
             low = max(-i, shorter - (EDITS - i))
             high = min(i, shorter + (EDITS - i))
             for shift in range(low, high + 1):
-                key = F.xxhash64(m, F.lit(i), F.substr(line, start + shift, size))
+                key = F.xxhash64(m, F.lit(i), F.substr(F.col(f"part{i}"), start + shift - F.col(f"begin{i}") + 1, size))
                 keys.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("own")))
     return F.array(*keys)
 
@@ -149,7 +158,8 @@ def _met_lines(lines: DataFrame) -> DataFrame:
     The window's rows are a few bytes each and spill, so a key that very many lines share costs disk, not memory.
     """
     by_key = Window.partitionBy("key")
-    keys = lines.filter(F.col("n") >= CHARS_PER_EDIT).select("line_id", F.explode(_keys(F.col("line"), F.col("n"))).alias("k"))
+    cut = _with_parts(lines.filter(F.col("n") >= CHARS_PER_EDIT))
+    keys = cut.select("line_id", F.explode(_keys(F.col("n"))).alias("k"))
     return (
         keys.select("k.key", "k.own", "line_id")
         .withColumn("low", F.min("line_id").over(by_key))
