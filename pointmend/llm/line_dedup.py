@@ -38,37 +38,32 @@ def _allowed(n: Column) -> Column:
     return F.least(F.lit(EDITS), F.floor(n / CHARS_PER_EDIT)).cast("int")
 
 
-def _segment(n: Column, i: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of segment i of a line of n characters; the last ones take the rest."""
+def _probes() -> Column:
+    """All (shorter, i, shift) to look up: segment i of a line that is so much shorter, moved by ``shift``."""
+    return F.array(
+        *(
+            F.struct(F.lit(shorter).alias("shorter"), F.lit(i).alias("i"), F.lit(shift).alias("shift"))
+            for shorter in range(EDITS + 1)
+            for i in range(EDITS + 1)
+            for shift in range(max(-i, shorter - (EDITS - i)), min(i, shorter + (EDITS - i)) + 1)
+        )
+    )
+
+
+def _keys(lines: DataFrame) -> DataFrame:
+    """(line_id, key, own) of each line: its own segments, and the substrings that could be a segment of an equal or shorter line.
+
+    A line has EDITS + 1 segments, the last ones a character longer where they
+    don't come out even. Each probe is a row before its key is made: one small
+    expression for all is compiled, which is much faster than one for each.
+    """
     parts = EDITS + 1
-    short = F.floor(n / parts).cast("int")
-    longer = n - short * parts
-    before = F.greatest(F.lit(0), F.lit(i) - (F.lit(parts) - longer))
-    return (short * i + before + 1).cast("int"), (short + F.when(F.lit(i) >= F.lit(parts) - longer, 1).otherwise(0)).cast("int")
-
-
-def _with_parts(lines: DataFrame) -> DataFrame:
-    """``lines`` with the stretch around each segment, cut once so that its substrings needn't be sought from the line's start."""
-    for i in range(EDITS + 1):
-        start, size = _segment(F.col("n"), i)
-        begin = F.greatest(F.lit(1), start - 2 * EDITS)
-        lines = lines.withColumns({f"begin{i}": begin, f"part{i}": F.substr("line", begin, size + 4 * EDITS)})
-    return lines
-
-
-def _keys(n: Column) -> Column:
-    """All (key, own) of a line: its own segments, and the substrings that could be a segment of an equal or shorter line."""
-    keys = []
-    for shorter in range(EDITS + 1):
-        m = n - shorter
-        for i in range(EDITS + 1):
-            start, size = _segment(m, i)
-            low = max(-i, shorter - (EDITS - i))
-            high = min(i, shorter + (EDITS - i))
-            for shift in range(low, high + 1):
-                key = F.xxhash64(m, F.lit(i), F.substr(F.col(f"part{i}"), start + shift - F.col(f"begin{i}") + 1, size))
-                keys.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("own")))
-    return F.array(*keys)
+    probes = lines.select("line_id", "line", "n", F.explode(_probes()).alias("p")).select("line_id", "line", "p.*", (F.col("n") - F.col("p.shorter")).alias("m"))
+    size = F.floor(F.col("m") / parts).cast("int")
+    sized = probes.withColumn("size", size).withColumn("uneven", F.col("i") - parts + F.col("m") % parts)
+    start = F.col("size") * F.col("i") + F.greatest(F.lit(0), F.col("uneven")) + 1 + F.col("shift")
+    segment = F.substr("line", start, F.col("size") + (F.col("uneven") >= 0).cast("int"))
+    return sized.select("line_id", F.xxhash64("m", "i", segment).alias("key"), ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("own"))
 
 
 def bit_parallel_distance(a: Column, b: Column, edits: int = EDITS) -> Column:
@@ -158,10 +153,8 @@ def _met_lines(lines: DataFrame) -> DataFrame:
     The window's rows are a few bytes each and spill, so a key that very many lines share costs disk, not memory.
     """
     by_key = Window.partitionBy("key")
-    cut = _with_parts(lines.filter(F.col("n") >= CHARS_PER_EDIT))
-    keys = cut.select("line_id", F.explode(_keys(F.col("n"))).alias("k"))
     return (
-        keys.select("k.key", "k.own", "line_id")
+        _keys(lines.filter(F.col("n") >= CHARS_PER_EDIT))
         .withColumn("low", F.min("line_id").over(by_key))
         .withColumn("high", F.max("line_id").over(by_key))
         .withColumn("any_own", F.max("own").over(by_key))
