@@ -1,6 +1,6 @@
 """Connected components and a conflict-free batch schedule, as iterative DataFrame jobs.
 
-Both algorithms run a bounded number of rounds of joins and aggregates. Each
+Both algorithms run rounds of joins and aggregates, few even for long chains. Each
 round's state is written to the shared folder (``materialize``), which keeps
 the plan of the next round short and lets a lost executor resume from the
 last written round instead of replaying every earlier one.
@@ -19,7 +19,7 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has column ``id``; ``edges`` has ``a`` and ``b`` (undirected).
@@ -29,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     adj = materialize(_both_directions(edges), "cc-edges")
     labels = materialize(nodes.select("id").distinct().withColumn("label", F.col("id")), "cc-labels")
-    for _ in range(max_rounds):
+    while True:
         from_nb = adj.join(labels.withColumnRenamed("id", "a"), "a").select(F.col("b").alias("id"), "label")
         jump = labels.alias("x").join(labels.alias("y"), F.col("x.label") == F.col("y.id")).select(
             F.col("x.id").alias("id"), F.col("y.label").alias("label")
@@ -42,16 +42,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = new
         if moved == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def color_batches(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def color_batches(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give every node a batch number >= 1 so that no two adjacent nodes share one.
 
-    Parallel greedy colouring: each round, every uncoloured node whose id is
-    smaller than all its uncoloured neighbours' takes the smallest batch not
-    used by its coloured neighbours. Such nodes are never adjacent, so a
-    round colours many nodes at once. Isolated nodes get batch 1.
+    Parallel greedy colouring: each round, every uncoloured node whose id has a
+    smaller hash than all its uncoloured neighbours' takes the smallest batch
+    not used by its coloured neighbours. Such nodes are never adjacent, so a
+    round colours many nodes at once; by hash, neighbours with successive ids
+    don't wait for each other in a row. Isolated nodes get batch 1.
     """
     adj = materialize(_both_directions(edges), "batch-edges")
     all_ids = nodes.select("id").distinct()
@@ -60,7 +60,7 @@ def color_batches(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10000) -
         materialize(all_ids.join(with_edges, "id", "left_anti").withColumn("batch", F.lit(1).cast("long")), "batch-colored")
     ]
     uncolored = materialize(with_edges, "batch-open")
-    for _ in range(max_rounds):
+    while True:
         colored = parts[0]
         for p in parts[1:]:
             colored = colored.unionByName(p)
@@ -69,7 +69,9 @@ def color_batches(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10000) -
         open_edges = adj.join(uncolored.withColumnRenamed("id", "a"), "a").join(
             uncolored.withColumnRenamed("id", "b"), "b"
         )
-        blocked = open_edges.filter(F.col("b") < F.col("a")).select(F.col("a").alias("id")).distinct()
+        hash_a, hash_b = F.xxhash64("a"), F.xxhash64("b")
+        earlier = (hash_b < hash_a) | ((hash_b == hash_a) & (F.col("b") < F.col("a")))
+        blocked = open_edges.filter(earlier).select(F.col("a").alias("id")).distinct()
         winners = uncolored.join(blocked, "id", "left_anti")
         used = (
             adj.join(winners.withColumnRenamed("id", "a"), "a")
@@ -90,4 +92,3 @@ def color_batches(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10000) -
         pick = materialize(pick, "batch-round")
         parts.append(pick)
         uncolored = materialize(uncolored.join(pick.select("id"), "id", "left_anti"), "batch-open")
-    raise RuntimeError(f"batch colouring did not finish in {max_rounds} rounds")

@@ -50,15 +50,13 @@ def _items(rules: DataFrame, list_col: str) -> DataFrame:
 def match_aliases(cur: DataFrame, rules: DataFrame) -> DataFrame:
     """Rows whose project is in the rule's project list and name in its name list.
 
-    The name list is joined first (names are selective, projects are not), then
-    the project list is applied as a semi join on (rule_id, project); no
-    per-rule product of the two lists is formed.
+    Each rule's two short lists are expanded into pairs, so points meet rules on
+    project and name at once; a name that many projects use costs nothing extra.
     """
     names = _items(rules, "pontos").select("rule_id", norm("item").alias("_kn")).distinct()
     projs = _items(rules, "projetos").select("rule_id", norm("item").alias("_kp")).distinct()
     pts = _points(cur).withColumn("_kp", norm("projeto")).withColumn("_kn", norm("nome_ponto"))
-    cand = pts.join(names, "_kn")
-    return cand.join(projs, ["rule_id", "_kp"], "left_semi").select("rule_id", *MATCH_COLUMNS)
+    return pts.join(names.join(projs, "rule_id"), ["_kp", "_kn"]).select("rule_id", *MATCH_COLUMNS)
 
 
 def match_patterns(cur: DataFrame, rules: DataFrame) -> DataFrame:

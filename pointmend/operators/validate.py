@@ -141,6 +141,27 @@ def expected_changes_exact(m: DataFrame, s: DataFrame, ocup_cur: DataFrame) -> D
     )
 
 
+def predicted_changes_exact(m: DataFrame, s: DataFrame, ocupacoes: DataFrame) -> DataFrame:
+    """Per rule with a match: the visits, of every version given, that its merge re-links, and the rows it deletes.
+
+    Unlike ``expected_changes_exact``, an id shared by several losers counts once, and the survivor's own id not at all.
+    """
+    losers = exact_losers(m, s)
+    ids = losers.filter(changed("globalid", "s_globalid")).select("rule_id", "globalid").distinct()
+    moves = (
+        ids.join(_visit_counts(ocupacoes), ids["globalid"] == F.col("_parent"))
+        .groupBy("rule_id")
+        .agg(F.sum("_visits").cast("long").alias("expected_moves"))
+    )
+    deletes = losers.groupBy("rule_id").agg(F.count(F.lit(1)).cast("long").alias("expected_deletes"))
+    return (
+        s.select("rule_id")
+        .join(moves, "rule_id", "left")
+        .join(deletes, "rule_id", "left")
+        .fillna(0, ["expected_moves", "expected_deletes"])
+    )
+
+
 def expected_changes_alias(
     m: DataFrame, s: DataFrame, bases: DataFrame, ocup_cur: DataFrame
 ) -> DataFrame:

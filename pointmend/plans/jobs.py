@@ -17,6 +17,7 @@ from pointmend import config
 from pointmend.operators import report
 from pointmend.operators import validate as va
 from pointmend.operators.history import current_view
+from pointmend.operators.rules import validate_rules
 from pointmend.plans import merge as mg
 from pointmend.plans.publish import publish_snapshot
 from pointmend.session import run_concurrently, work_folder
@@ -28,7 +29,7 @@ class MergeRefused(RuntimeError):
 
 
 class MergeMismatch(MergeRefused):
-    """Raised in strict mode when an 'ok' rule changed other counts than predicted."""
+    """Raised before publishing when an 'ok' rule changed other counts than predicted."""
 
 
 def _write(df: DataFrame, folder: str, name: str) -> None:
@@ -46,8 +47,8 @@ def _reconcile(expected: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def _check_reconciled(reconciled: DataFrame, strict: bool) -> None:
-    if strict and reconciled.filter(~(F.col("moves_ok") & F.col("deletes_ok"))).limit(1).count() > 0:
+def _check_reconciled(reconciled: DataFrame) -> None:
+    if reconciled.filter(~(F.col("moves_ok") & F.col("deletes_ok"))).limit(1).count() > 0:
         raise MergeMismatch("an 'ok' rule changed other counts than predicted; nothing was published")
 
 
@@ -72,13 +73,22 @@ def run_merge(
     """Run one policy over every rule of ``folder`` (or over ``rules``) with all its steps; return the summary.
 
     A rule that fails its guards is skipped and the others proceed; with
-    ``strict`` any failing rule or any difference between predicted and actual
-    counts stops the job after its reports are written and before publishing.
+    ``strict`` any failing rule stops the job after its reports are written and
+    before publishing. So does, when it is to publish or ``strict``, any
+    difference between predicted and actual counts.
+
+    Where a policy renames points, rules without a corrected project or name
+    would erase names. They show in the summary of a dry run, but when the job
+    is to publish they are left out and listed in the report ``left_out_rules``.
     """
     tables = load_tables(spark, folder)
     rules = rules if rules is not None else load_rules(spark, folder)
     reports = reports or work_folder(spark, f"{policy}-merge")
     ocur = current_view(tables.ocupacoes)
+    if not dry_run and policy != "exact":
+        erasing = validate_rules(rules).filter(F.col("problem") == "null_target").select("rule_id")
+        _write(rules.join(erasing, "rule_id", "left_semi"), reports, "left_out_rules")
+        rules = rules.join(erasing, "rule_id", "left_anti")
     result = mg.merge(tables, rules, policy, **({"at": at} if policy == "pattern" else {}))
     m, s = result.matches, result.survivors
 
@@ -86,11 +96,11 @@ def run_merge(
     if policy == "exact":
         first.append(lambda: _write(va.preview_exact(m, ocur), reports, "preview"))
         first.append(lambda: _write(report.converted_list_exact(m, s), reports, "converted_list"))
-        expected = va.expected_changes_exact(m, s, ocur)
+        expected = va.predicted_changes_exact(m, s, tables.ocupacoes)
     elif policy == "alias":
         first.append(lambda: _write(va.preview_aliases(m, ocur), reports, "preview"))
         first.append(lambda: _write(report.converted_list_alias(m, s), reports, "converted_list"))
-        expected = va.expected_changes_alias(m, s, tables.bases, ocur)
+        expected = va.expected_changes_alias(m, s, tables.bases, tables.ocupacoes)
     else:
         first.append(lambda: _write(report.converted_list_pattern(m, s), reports, "converted_list"))
         expected = None
@@ -110,8 +120,8 @@ def run_merge(
     if expected is not None:
         second.append(lambda: _write(_reconcile(expected, summary), reports, "reconcile"))
     run_concurrently(*second)
-    if expected is not None:
-        _check_reconciled(spark.read.parquet(f"{reports}/reconcile"), strict)
+    if expected is not None and (strict or not dry_run):
+        _check_reconciled(spark.read.parquet(f"{reports}/reconcile"))
     if strict:
         failed = summary.filter(F.col("status") != "ok").groupBy("status").count().collect()
         if failed:

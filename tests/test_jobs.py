@@ -92,3 +92,44 @@ def test_strict_mode_refuses_to_publish_when_a_rule_fails(spark, folders):
         run_merge(spark, folders["sf0.01"], "exact", dry_run=False, target=target, strict=True,
                   reports=os.path.join(tempfile.mkdtemp(), "run"))
     assert os.listdir(target) == []
+
+
+@pytest.mark.parametrize("policy", ["alias", "pattern"])
+def test_published_merge_keeps_names_when_rules_lack_a_target(spark, folders, policy):
+    from pyspark.sql import functions as F
+
+    target, reports = tempfile.mkdtemp(prefix="target-"), os.path.join(tempfile.mkdtemp(), "run")
+    folder = folders["odd"]
+    run_merge(spark, folder, policy, dry_run=False, target=target, reports=reports)
+    left_out = {r.rule_id for r in spark.read.parquet(f"{reports}/left_out_rules").collect()}
+    blank = "projeto_correto is null or trim(projeto_correto) = '' or ponto_correto is null or trim(ponto_correto) = ''"
+    assert left_out and left_out == {r.rule_id for r in load_rules(spark, folder).filter(blank).collect()}
+    before = load_tables(spark, folder).bases.select("globalid", "projeto", "nome_ponto")
+    nameless = F.col("nome_ponto").isNull() | F.col("projeto").isNull()
+    had = {r.globalid for r in before.filter(nameless).collect()}
+    assert {r.globalid for r in read_snapshot(spark, target)["bases"].filter(nameless).collect()} <= had
+
+
+def test_other_counts_than_predicted_stop_publishing(spark, folders, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from pointmend.operators import validate
+    from pointmend.plans.jobs import MergeMismatch
+
+    predict = validate.predicted_changes_exact
+    one_more = lambda *args: predict(*args).withColumn("expected_moves", F.col("expected_moves") + 1)
+    monkeypatch.setattr(validate, "predicted_changes_exact", one_more)
+    target = tempfile.mkdtemp(prefix="target-")
+    with pytest.raises(MergeMismatch):
+        run_merge(spark, folders["sf0.01"], "exact", dry_run=False, target=target, reports=os.path.join(tempfile.mkdtemp(), "run"))
+    assert os.listdir(target) == []
+
+
+def test_long_chain_of_overlapping_rules_gets_few_batches(spark):
+    from pointmend.operators.graph import color_batches
+
+    nodes = spark.range(1, 301)
+    edges = spark.range(1, 300).selectExpr("id as a", "id + 1 as b")
+    batch = {r.id: r.batch for r in color_batches(nodes, edges).collect()}
+    assert len(batch) == 300 and max(batch.values()) <= 3
+    assert all(batch[i] != batch[i + 1] for i in range(1, 300))
