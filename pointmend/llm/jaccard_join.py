@@ -9,13 +9,15 @@ compared in full.
 A group of near copies would give all its pairs as candidates, so it is first
 drawn together: within each prefix token, a document is held against the
 token's leading document and its neighbour only. Pairs that still lie in
-different components are then compared one by one, so no link is lost.
+different components are then compared one by one, so no link is lost. Among
+them, documents with too many shingles of their own to be similar to any that
+they meet are left out first; copies edited beyond the bound are mostly such.
 Exact copies of a set stand for each other throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ CLASS_SHIFT = 58
 UNSPLIT_CLASS = 13  # tokens seen more than 2**13 times are dealt to several groups
 ORDERS = (11, 12)
 FILTER_BITS = 1 << 22
+LEAST_PARTS = 24
+PART_TOKENS = 1 << 22
 
 
 def shingle_sets(column: pa.Array, size: int = WORDS) -> list[np.ndarray]:
@@ -143,7 +147,7 @@ def _prefix_tokens(rows: DataFrame, levels: np.ndarray, percent: int) -> DataFra
 
 def _verified(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose whole sets are similar enough."""
-    sets = _sets_in(pairs, rows)
+    sets = _sets_in(_ends(pairs), rows)
     left = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("right"))
 
@@ -228,9 +232,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     apart = shared.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     split = apart.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("token")
     apart = materialize(apart.join(split, "token"), "open-tokens")
-    x, y = (apart.select("token", F.col("id").alias(c), F.col("n").alias(f"{c}n"), F.col("label").alias(f"{c}l")) for c in "ab")
-    met = x.join(y, (x["token"] == y["token"]) & F.expr(f"a < b and al != bl and {fits}"))
-    met = met.select("a", "b", F.least("an", "bn").alias("low_n"), F.greatest("an", "bn").alias("high_n"))
+    apart = _with_partners(apart, _shingles_alone(apart, rows, documents, levels), percent)
+    x, y = (apart.select("token", F.col("id").alias(c), *(F.col(k).alias(f"{c}_{k}") for k in ("n", "most", "label"))) for c in "ab")
+    enough = f"least(a_most, b_most) * {100 + percent} >= {percent} * (a_n + b_n)"
+    met = x.join(y, (x["token"] == y["token"]) & F.expr(f"a < b and a_label != b_label and {enough}"))
+    met = met.select("a", "b", F.least("a_n", "b_n").alias("low_n"), F.greatest("a_n", "b_n").alias("high_n"))
     more = materialize(_promising(met, percent).join(drawn, ["a", "b"], "left_anti"), "open-pairs")
     if more.limit(1).count():
         links = materialize(links.unionByName(_verified(more, rows, percent)), "links")
@@ -253,25 +259,89 @@ def _promising(met: DataFrame, percent: int) -> DataFrame:
     return met.groupBy("a", "b", "low_n", "high_n").agg(F.count("*").alias("common")).filter(F.col("common") + rest >= needed).select("a", "b")
 
 
-def _sets_in(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """(doc_id, tokens) for the documents in ``pairs``, and for a few others.
+def _shingles_alone(apart: DataFrame, rows: DataFrame, documents: DataFrame, levels: np.ndarray) -> DataFrame:
+    """(id, alone): at least how many shingles of each document in ``apart`` no other one there holds.
+
+    Shingles are dealt by hash, packed in arrays, and counted part by part.
+    Frequent ones stay at home: they are not alone. An id with several rows is
+    left out, since its shingles are those of more than one set.
+    """
+    ids = materialize(apart.select("id", "n").distinct(), "open-documents")
+    total = ids.agg(F.sum("n").alias("n")).first().n or 0
+    parts = max(LEAST_PARTS, -(-total // PART_TOKENS))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, "text", 1 << 20):
+                sets = shingle_sets(piece.column("text"))
+                if not sets:
+                    continue
+                tokens = np.concatenate(sets)
+                holder = np.repeat(piece.column("doc_id").to_numpy(), [len(s) for s in sets])
+                rare = levels[tokens >> np.uint64(64 - BUCKET_BITS)] == 0
+                tokens, holder = tokens[rare], holder[rare]
+                part = mix(tokens, 5) % np.uint64(parts)
+                order = np.argsort(part, kind="stable")
+                ends = np.searchsorted(part[order], np.arange(1, parts, dtype=np.uint64))
+                packed = [[x.tobytes() for x in np.split(values[order], ends)] for values in (tokens, holder)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *(pa.array(x, pa.binary()) for x in packed)], names=["part", "tokens", "holders"])
+
+    def count(part: pa.Table) -> pa.Table:
+        tokens, holder = (np.frombuffer(b"".join(part[c].to_pylist()), t) for c, t in (("tokens", np.uint64), ("holders", np.int64)))
+        _, at, seen = np.unique(tokens, return_index=True, return_counts=True)
+        found, alone = np.unique(holder[at[seen == 1]], return_counts=True)
+        return pa.table({"id": found, "alone": alone.astype(np.int64)})
+
+    dealt = _map_meant(ids, rows, deal, "part int, tokens binary, holders binary")
+    alone = dealt.groupBy("part").applyInArrow(count, "id long, alone long").groupBy("id").agg(F.sum("alone").alias("alone"))
+    once = documents.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("rows")).filter("rows = 1")
+    return alone.join(once, "id", "left_semi")
+
+
+def _with_partners(apart: DataFrame, alone: DataFrame, percent: int) -> DataFrame:
+    """``apart`` with the most shingles that a document can share (``most``), without those too unlike all that they meet.
+
+    A document with many shingles of its own can only reach the similarity
+    with a smaller one; where a token's smallest set is too large, it goes.
+    """
+    known = apart.join(alone, "id", "left").withColumn("most", F.col("n") - F.coalesce("alone", F.lit(0))).drop("alone")
+    known = materialize(known, "open-tokens")
+    smallest = known.groupBy("token").agg(F.min("n").alias("smallest"))
+    left = known.join(smallest, "token").filter(f"most * {100 + percent} >= {percent} * (n + smallest)").drop("smallest")
+    left = materialize(left, "open-tokens")
+    split = left.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("token")
+    return left.join(split, "token")
+
+
+def _map_meant(ids: DataFrame, rows: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """``work`` on the rows (doc_id, text) of the documents in ``ids``, and of a few others, in one Python process a task.
 
     A filter of fixed size, one bit for each hash value of an id, tells where
     the texts lie which documents are meant, so that no text is shuffled.
     """
-    bits = _ends(pairs).select(F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).cast("int").alias("bit"))
+    bits = ids.select(F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).cast("int").alias("bit"))
     words = bits.groupBy(F.expr("bit div 32 AS word")).agg(F.expr("bit_or(shiftleft(1L, bit % 32)) AS bits"))
     wanted = np.zeros(FILTER_BITS // 32, np.uint32)
     for r in words.toLocalIterator():
         wanted[r.word] = r.bits
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = batch.column("bit").to_numpy()
             meant = (wanted[bits >> 5] >> (bits & 31).astype(np.uint32)) & 1 == 1
-            for part in slices(batch.filter(pa.array(meant)), "text"):
+            yield batch.select(["doc_id", "text"]).filter(pa.array(meant))
+
+    marked = rows.filter("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit"))
+    return marked.mapInArrow(lambda batches: work(pick(batches)), schema)
+
+
+def _sets_in(ids: DataFrame, rows: DataFrame) -> DataFrame:
+    """(doc_id, tokens) for the documents in ``ids``, and for a few others."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
                 sets = [s.tobytes() for s in shingle_sets(part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "tokens"])
 
-    marked = rows.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit"))
-    return materialize(marked.mapInArrow(pack, "doc_id long, tokens binary"), "shingle-sets")
+    return materialize(_map_meant(ids, rows, pack, "doc_id long, tokens binary"), "shingle-sets")
