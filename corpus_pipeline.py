@@ -17,9 +17,6 @@ from pointmend.session import materialize
 # A text whose languages are mixed beyond this mean probability is rejected, as is one without letters.
 LEAST_LANGUAGE_SCORE = 0.4
 
-# A document that repeats more of its characters is a copy of others; it is left whole for the next stage to decide on.
-MOST_REPEATED = 1 / 3
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labels of ``docs`` teach; missing labels are filled in."""
@@ -29,11 +26,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that repeat earlier ones, as menus, notices and quotes do."""
-    left = line_dedup.without_lines(docs.withColumn("_whole", F.col("text")), line_dedup.repeated_lines(docs))
-    small_change = F.char_length("text") >= (1 - MOST_REPEATED) * F.char_length("_whole")
-    text = F.when(small_change, F.col("text")).otherwise(F.col("_whole"))
-    return left.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Documents without the lines that repeat earlier ones, as menus, notices, quotes and copies do.
+
+    Every such line goes, whatever share of its text it is. A document of which
+    nothing but white space is left is dropped, as is one that had no more to begin with.
+    """
+    left = line_dedup.without_lines(docs, line_dedup.repeated_lines(docs)).filter(F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

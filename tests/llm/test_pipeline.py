@@ -17,10 +17,11 @@ def folder(spark, tmp_path):
     texts = [
         *clean,
         clean[3],
-        clean[4].replace(clean[4].split()[7], "changed", 1),
+        clean[4].replace(clean[4].split()[7], "changed", 1) + " altogether",
         prose(50, 60) + "\n" + notice,
         prose(51, 60) + "\n" + notice,
         prose(52, 20) + " " + passage + " " + prose(53, 20),
+        prose(54, 10) + "\n" + clean[5],
         "12 34 !!",
         None,
         "",
@@ -38,14 +39,15 @@ def test_each_stage_takes_effect(spark, folder):
         docs = stage(spark, docs, folder).cache()
         assert docs.columns == columns
         kept.append({r.doc_id: r.text for r in docs.collect()})
-    assert set(kept[0]) == set(range(35))
+    assert set(kept[0]) == set(range(36))
     assert kept[1][32].endswith("today.") and kept[1][33] == prose(51, 60)
-    assert kept[1][30] == kept[0][30] and set(kept[1]) == set(kept[0])
+    assert set(kept[0]) - set(kept[1]) == {30}
+    assert kept[1][35] == prose(54, 10)
     assert set(kept[0]) - set(kept[2]) == {30, 31}
     assert set(kept[2]) - set(kept[3]) == {34}
 
 
 def test_run_packs_what_is_left(spark, folder):
     pieces = corpus_pipeline.run(spark, folder)
-    assert {r.doc_id for r in pieces.select("doc_id").collect()} == set(range(30)) | {32, 33}
+    assert {r.doc_id for r in pieces.select("doc_id").collect()} == set(range(30)) | {32, 33, 35}
     assert pieces.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 2048
