@@ -16,7 +16,12 @@ from pointmend.llm.licenses import NAMES, TEXTS
 
 # Equivalent spellings, after lower-casing.
 SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"), ("organisation", "organization"), ("favour", "favor")]
-COPYRIGHT_LINE = r"(?m)^ ?(?:copyright|c (?:19|20)\d\d|all rights reserved)\b[^\n]*$"
+# What follows "copyright" where a licence speaks of it. A wrapped line may start there; it names no year or holder and stays.
+WORDING = (
+    r"notices?|holders?|owners?|ownership|laws?|licenses?|interests?|lines?|disclaimers?|statements?|permissions?|treaty|doctrines|patent|resulting"
+    r"|and|or|on|in|of|to|if|are|also|like|those|related|the (?:software|library)"
+)
+COPYRIGHT_LINE = rf"(?m)^ ?(?:copyright(?= [^\n])(?! (?:{WORDING})\b)|c (?:19|20)\d\d|all rights reserved)\b[^\n]*$"
 LEAD = r"^(?:(?:this|the) \w+(?: \w+)? is )?(?:dual )?(?:licensed|released|distributed|published|made available|available) under (?:the )?(?:terms of )?(?:the )?"
 
 

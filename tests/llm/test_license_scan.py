@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from pointmend.llm import license_scan, licenses
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -23,6 +25,17 @@ def test_variants_of_one_license(spark):
     assert found(spark, texts) == [(i, "MIT", "text", 0) for i in range(4)]
 
 
+def test_wrapped_texts_keep_lines_that_speak_of_copyright(spark):
+    known = [(license, text) for license, text in licenses.TEXTS if len(text) < 3000]
+    head = "Copyright (c) 2021 Somebody Made Up\nCopyright Made Up Holders\n\n"
+    texts, expected = [], set()
+    for width in range(30, 100, 3):
+        for license, text in known:
+            expected.add((len(texts), license))
+            texts.append(head + "\n\n".join(textwrap.fill(p, width, break_long_words=False) for p in text.split("\n\n")))
+    assert {(i, license) for i, license, scope, _ in found(spark, texts) if scope == "text"} == expected
+
+
 def test_paragraphs_and_notices(spark):
     notice = licenses.APACHE_NOTICE.replace("\n\n", "\n")
     texts = [
