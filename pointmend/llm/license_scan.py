@@ -4,7 +4,7 @@ A licence's wording is fixed, but its case, punctuation, line breaks, spelling
 and copyright lines vary from copy to copy. A canonical form takes these away,
 and equal digests of it mean the same licence. Whole documents, their
 paragraphs and their lines are each looked up entire, in one join with the
-known digests, which are a few dozen rows. Only Spark's own functions are used.
+known digests, which are a few hundred rows. Only Spark's own functions are used.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointmend.llm.licenses import NAMES, TEXTS
+from pointmend.llm.licenses import NAMES, TEXTS, full_texts
 
 # Equivalent spellings, after lower-casing.
-SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"), ("organisation", "organization"), ("favour", "favor")]
+SPELLINGS = [("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"), ("organisation", "organization"), ("favour", "favor"), ("https ", "http ")]
 # What follows "copyright" where a licence speaks of it. A wrapped line may start there; it names no year or holder and stays.
 WORDING = (
     r"notices?|holders?|owners?|ownership|laws?|licenses?|interests?|lines?|disclaimers?|statements?|permissions?|treaty|doctrines|patent|resulting"
@@ -41,7 +41,7 @@ def digest(lines: Column) -> Column:
 
 def known_digests(spark: SparkSession) -> DataFrame:
     """(digest, license), each digest once."""
-    texts = TEXTS + [(license, name) for license, names in NAMES for name in names]
+    texts = TEXTS + full_texts() + [(license, name) for license, names in NAMES for name in names]
     rows = spark.createDataFrame(texts, "license string, text string")
     return rows.groupBy(digest(canonical_lines(F.col("text"))).alias("digest")).agg(F.min("license").alias("license"))
 

@@ -1,7 +1,16 @@
-"""Texts and names of widely used public licences, as their stewards publish them."""
+"""Texts and names of widely used public licences, as their stewards publish them.
+
+Long texts are files in ``license_texts``, named by licence. They are also known
+without the appendix on how to apply them, and with the earlier addresses of
+the Free Software Foundation. AGPL-3.0 and the CC BY family are known by name
+only: their full texts are not among the files.
+"""
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -30,6 +39,28 @@ http://www.apache.org/licenses/LICENSE-2.0
 
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+FSF_ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301\s+USA"
+FSF_ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+]
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """(license, text) of every file in ``license_texts``, in each form that it is known in."""
+    texts = []
+    for file in sorted(resources.files("pointmend.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        whole = file.read_text("utf-8")
+        terms, end, _ = whole.partition(END_OF_TERMS)
+        for text in [whole, terms, terms + end] if end else [whole]:
+            forms = {text} | {re.sub(FSF_ADDRESS, address, text) for address in FSF_ADDRESSES}
+            texts += [(file.name.removesuffix(".txt"), form) for form in sorted(forms)]
+    return texts
+
+
 TEXTS = [
     ("MIT", MIT),
     ("MIT", "MIT License\n\n" + MIT),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import textwrap
+from pathlib import Path
 
 from pointmend.llm import license_scan, licenses
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -56,6 +57,14 @@ def test_paragraphs_and_notices(spark):
     ]
 
 
+def test_full_texts(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    files = {f.name.removesuffix(".txt"): f.read_text() for f in sorted(folder.iterdir())}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(files)
+    texts = [*files.values(), files["Apache-2.0"].split("   END OF TERMS")[0], files["GPL-3.0"].replace("https:", "http:"), files["GPL-3.0"][:9000]]
+    assert [(i, license) for i, license, scope, _ in found(spark, texts) if scope == "text"] == list(enumerate([*files, "Apache-2.0", "GPL-3.0"]))
+
+
 def test_every_known_text_is_found_and_names_one_license(spark):
     known = licenses.TEXTS + [(license, f"Licensed under the {name}.") for license, names in licenses.NAMES for name in names]
     rows = found(spark, [text for _, text in known])
