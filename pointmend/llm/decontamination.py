@@ -6,8 +6,8 @@ q-grams it shares with a benchmark item are counted in overlapping diagonal
 bands, and only regions that reach that bound are aligned with the item.
 
 Letters are compared without case, and everything but letters and digits is
-ignored, so line breaks and punctuation can't hide a passage. Edits are
-counted in UTF-8 bytes. Benchmark sets are stated queries: they are read in
+ignored, both by Unicode rules, so capitals, line breaks and punctuation of any
+kind can't hide a passage. Edits are counted in UTF-8 bytes of what is compared. Benchmark sets are stated queries: they are read in
 blocks of bounded size, and every block is held against all documents.
 """
 
@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointmend.llm.arrow_text import lower_ascii, slices, utf8
+from pointmend.llm.arrow_text import slices, utf8
+from pointmend.llm.letters import letters
 
 GRAM = 8
 EDIT_SHARE = 0.08
@@ -31,15 +32,6 @@ TABLE_BITS = 22
 MATCHES = "doc_id long, item_id long, first_byte long, end_byte long, edits int, item_bytes int"
 
 
-def _letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' lower-cased letters and digits in a row, each text's bounds in them, and each byte's place in its text."""
-    raw, bounds = utf8(column)
-    data = lower_ascii(raw)
-    keep = np.flatnonzero(((data >= 97) & (data <= 122)) | ((data >= 48) & (data <= 57)) | (data >= 128))
-    new = np.searchsorted(keep, bounds)
-    return data[keep], new, keep - np.repeat(bounds[:-1], np.diff(new))
-
-
 def _grams(data: np.ndarray) -> np.ndarray:
     """The 8 bytes from each position on, as one number."""
     if len(data) < GRAM:
@@ -104,7 +96,8 @@ class Passages:
 
     def matches(self, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, first byte, end byte, edits) of every item found in each text, at its best place."""
-        data, bounds, place = _letters(column)
+        text = letters(*utf8(column))
+        data, bounds = text.data, text.bounds
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for t, i, first in zip(*(x.tolist() for x in self.regions(data, bounds))):
             item = self.data[self.bounds[i] : self.bounds[i + 1]]
@@ -115,7 +108,7 @@ class Passages:
             if edits <= budget and (edits, low + begin) < best.get((t, i), (budget + 1, 0, 0))[:2]:
                 best[t, i] = edits, low + begin, low + end
         for (t, i), (edits, begin, end) in sorted(best.items()):
-            yield t, i, int(place[begin]), int(place[end - 1]) + 1, edits
+            yield t, i, int(text.begin[begin]), int(text.end[end - 1]), edits
 
 
 def align(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int]:
@@ -157,7 +150,8 @@ def find_passages(
     found = None
     for k in range(blocks):
         part = queries.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
-        data, bounds, _ = _letters(pa.array([r.text for r in part], pa.string()))
+        text = letters(*utf8(pa.array([r.text for r in part], pa.string())))
+        data, bounds = text.data, text.bounds
         long = np.flatnonzero(np.diff(bounds) >= MIN_BYTES)
         kept = [data[bounds[i] : bounds[i + 1]] for i in long]
         ends = np.cumsum([0, *map(len, kept)])

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 
 from pointmend.llm import decontamination as d
+from pointmend.llm.arrow_text import utf8
+from pointmend.llm.letters import folded, letters
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -19,7 +22,7 @@ def edited(text: str, edits: int, seed: int) -> str:
     return text
 
 
-def letters(text):
+def plain(text):
     return "".join(c for c in text.lower() if c.isalnum()).encode()
 
 
@@ -44,9 +47,9 @@ def test_finds_what_full_alignment_finds(spark):
     expected = set()
     for t, text in enumerate(texts):
         for i, item in enumerate(items):
-            size = len(letters(item or ""))
+            size = len(plain(item or ""))
             if text and size >= d.MIN_BYTES:
-                edits = fewest_edits(letters(item), letters(text))
+                edits = fewest_edits(plain(item), plain(text))
                 if edits <= int(size * d.EDIT_SHARE):
                     expected.add((t, i, edits))
     assert len(expected) > 10
@@ -66,4 +69,23 @@ def test_empty_tables(spark):
     docs, items = documents(spark, ["some text"]), spark.createDataFrame([], "item_id long, text string")
     assert d.find_passages(docs, items).count() == 0
     assert d.find_passages(documents(spark, []), spark.createDataFrame([(1, prose(1, 20))], items.schema)).count() == 0
-    assert len(d._letters(pa.array([None, "A b"]))[0]) == 2
+    assert len(letters(*utf8(pa.array([None, "A b"]))).data) == 2
+
+
+def test_capitals_accents_and_typographic_marks_cost_no_edits(spark):
+    item = "Où l'été naît, l'élève répète à voix haute: ça brûle, dès la forêt gelée. Straße, ΟΔΟΣ, Ёлка."
+    styled = item.upper().replace("'", "’").replace(" ", "\u00a0— ")
+    texts = ["«" + styled + "»", unicodedata.normalize("NFD", item), "é " + item.lower() + " é"]
+    table = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = sorted(d.find_passages(documents(spark, texts), table).collect())
+    assert [(r.doc_id, r.edits) for r in rows] == [(0, 0), (1, 0), (2, 0)]
+    for r, text in zip(rows, texts):
+        passage = text.encode()[r.first_byte : r.end_byte].decode()
+        assert passage.strip("«»é. ") == passage and folded(passage) == folded(item)
+
+
+def test_letters_equal_those_of_each_text_alone():
+    texts = ["", "\u0301a", "e\u0301\u0323x", "한글 \u1112\u1161\u11ab", "İi ŒŒ ﬁ", "✌\ufe0f 1½", "中文字。", "", "\u0301"]
+    found = letters(*utf8(pa.array(texts)))
+    parts = [found.data[a:b].tobytes() for a, b in zip(found.bounds, found.bounds[1:])]
+    assert parts == [folded(t) for t in texts]
