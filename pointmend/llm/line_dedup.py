@@ -168,7 +168,7 @@ def _close_lines(lines: DataFrame) -> DataFrame:
     """(line_id, first) for every line with a close line that comes earlier: where the earliest such line first stands."""
     met = materialize(_met_lines(lines), "met-lines")
     place = F.min(F.struct("doc_id", "line_no"))
-    counts = F.array(*(F.char_length("line") - F.char_length(F.translate(F.lower("line"), c, "")) for c in LETTER_CLASSES))
+    counts = F.array(*(F.char_length(F.lower("line")) - F.char_length(F.translate(F.lower("line"), c, "")) for c in LETTER_CLASSES))
     texts = lines.join(met.select("line_id").distinct(), "line_id", "left_semi")
     texts = texts.groupBy("line_id").agg(F.min("line").alias("line"), place.alias("first"))
     texts = materialize(texts.withColumn("letters", counts).withColumn("n", F.char_length("line")), "met-texts")

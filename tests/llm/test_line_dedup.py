@@ -63,3 +63,8 @@ def test_removal_keeps_other_columns_and_untouched_texts(spark):
     assert left.columns == docs.columns
     assert [r.text for r in left.orderBy("doc_id").collect()] == [None, "", "one\n\ntwo", "three\n"]
     assert d.repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_a_letter_that_grows_in_lower_case_is_one_edit(spark):
+    docs = documents(spark, ["Istanbul is the largest city", "İstanbul is the largest city"])
+    assert [tuple(r) for r in d.repeated_lines(docs).collect()] == [(1, 0, 0, 0, False)]
