@@ -18,8 +18,27 @@ from pointmend.session import materialize
 LEAST_LANGUAGE_SCORE = 0.4
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id for every row and one row for every id.
+
+    Rows that share an id are one document, of which the longest text stays. A
+    row without an id gets a large one made from its text, so equal texts
+    without ids are one document too.
+    """
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    named = docs.withColumn("doc_id", F.coalesce("doc_id", made))
+    repeated = materialize(named.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return named
+    longest = F.max(F.struct(F.char_length("text").alias("_size"), *(c for c in docs.columns if c != "doc_id")))
+    one = named.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest.alias("row")).select("doc_id", "row.*")
+    alone = named.join(repeated, "doc_id", "left_anti")
+    return materialize(alone.select(*docs.columns).unionByName(one.select(*docs.columns)), "own-ids")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labels of ``docs`` teach; missing labels are filled in."""
+    """Documents in a language that the labels of ``docs`` teach; missing labels and ids are filled in."""
+    docs = with_own_ids(docs)
     found = language_id.identify(docs, language_id.learn(docs))
     sure = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
     return found.filter(sure).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
@@ -36,7 +55,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents, the one with the smallest id."""
+    """Of near-duplicate documents, the one with the smallest id.
+
+    Of rows that share an id, one stays. Rows without an id take part under the
+    id that ``with_own_ids`` makes for them, and keep it.
+    """
+    docs = with_own_ids(docs)
     copies = jaccard_join.near_duplicates(docs).filter("component_id != doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 

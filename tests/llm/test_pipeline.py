@@ -6,7 +6,7 @@ import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.rows import documents, prose
+from tests.llm.rows import DOCUMENT_SCHEMA, documents, prose
 
 
 @pytest.fixture
@@ -51,3 +51,12 @@ def test_run_packs_what_is_left(spark, folder):
     pieces = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in pieces.select("doc_id").collect()} == set(range(30)) | {32, 33, 35}
     assert pieces.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 2048
+
+
+def test_repeated_and_missing_ids_leave_one_row_each(spark):
+    a, b, c = (prose(i, 40) for i in range(3))
+    rows = [(0, a), (0, a), (1, b), (None, c), (None, c), (None, a)]
+    docs = spark.createDataFrame([(i, t, "en", "made-up", len(t)) for i, t in rows], DOCUMENT_SCHEMA)
+    left = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(r.text for r in left) == sorted([a, b, c])
+    assert {r.doc_id for r in left if r.text != c} == {0, 1} and all(r.doc_id is not None for r in left)
