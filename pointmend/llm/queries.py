@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointmend.llm import decontamination, jaccard_join, language_id, license_scan, line_dedup, metric_join, packing, sharding, token_store, toxicity
+from pointmend.llm import centroids, decontamination, jaccard_join, language_id, license_scan, line_dedup, metric_join, packing, sharding, token_counts, token_store, toxicity
 from pointmend.session import work_folder
 
 
@@ -112,3 +112,18 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every known licence that is the whole of a document, a paragraph or a line."""
     return license_scan.find_licenses(_table(spark, folder, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's nearest of 16 centroids after three rounds, with its distance and the sums over clusters."""
+    members, centres = centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    # One row per centroid.
+    sums = F.broadcast(centres.select("cluster", "cluster_inertia", "inertia", digest.alias("centroid_sha256")))
+    return members.join(sums, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes and tokens under the piece vocabulary, and whether it exceeds a context of 4096 tokens."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(_table(spark, folder, "documents"), model, limit=4096)
