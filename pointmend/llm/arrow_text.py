@@ -68,6 +68,11 @@ class _Powers:
 _powers = _Powers()
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base, and of its inverse, modulo 2**64."""
+    return _powers.get(n)
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + ((data >= 65) & (data <= 90)).view(np.uint8) * np.uint8(32)
 
