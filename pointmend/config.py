@@ -13,6 +13,7 @@ PHOTO_TABLES = tuple(f"foto_{k}" for k in PHOTO_KINDS)
 
 SURVEY_TABLES = ("bases", "ocupacoes", *PHOTO_TABLES, "attachments")
 RULES_TABLE = "merge_rules"
+LOG_TABLE = "merge_log"
 
 # Change time used by the versioned (history-keeping) merge when none is given.
 DEFAULT_CHANGE_TIME = "2030-01-01 00:00:00"

@@ -8,7 +8,9 @@ also ignores the project's case.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointmend.functions.keys import age_order, census_project, norm, sp_trim
@@ -180,3 +182,60 @@ def alias_candidates(cur: DataFrame) -> DataFrame:
         .filter(F.col("_exact_keys") >= 2)
         .select("projeto", "loose_name", "spellings", "rows")
     )
+
+
+def duplicate_backlog_trend(bases: DataFrame) -> DataFrame:
+    """Rows, duplicate groups and surplus rows in force at the end of every month in which a version starts.
+
+    A row counts from the month of its start up to the month before its end.
+    Each row gives one change where it starts to count and one where it ends;
+    running totals of these, per point and then over all, replace a copy of every
+    row for every month. Rows are summed by month before either window, so a
+    window never holds more rows than there are months.
+    """
+    rows = bases.select(
+        census_project("projeto").alias("projeto"),
+        norm("nome_ponto").alias("nome_ponto"),
+        F.trunc("gdb_from_date", "month").alias("start"),
+        F.trunc("gdb_to_date", "month").alias("stop"),
+    )
+    ends = F.array(*[F.struct(F.col(c).alias("month"), F.lit(n).alias("rows")) for c, n in (("start", 1), ("stop", -1))])
+    steps = (
+        rows.filter(F.col("start") < F.col("stop"))
+        .select("projeto", "nome_ponto", F.inline(ends))
+        .groupBy("projeto", "nome_ponto", "month")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    of_point = Window.partitionBy("projeto", "nome_ponto").orderBy("month")
+    named = F.col("projeto").isNotNull() & F.col("nome_ponto").isNotNull()
+    now = F.when(named, F.sum("rows").over(of_point)).otherwise(0)
+    counted = steps.withColumn("now", now).withColumn("before", F.lag("now", 1, 0).over(of_point))
+
+    def change(of: Callable[[Column], Column]) -> Column:
+        return F.sum(of(F.col("now")) - of(F.col("before")))
+
+    by_month = counted.groupBy("month").agg(
+        F.sum("rows").alias("point_rows"),
+        change(lambda n: (n > 1).cast("long")).alias("duplicate_groups"),
+        change(lambda n: F.greatest(n - 1, F.lit(0))).alias("surplus_rows"),
+    )
+    so_far = Window.orderBy("month")
+    totals = ("point_rows", "duplicate_groups", "surplus_rows")
+    shown = rows.filter(F.col("start").isNotNull()).groupBy(F.col("start").alias("month")).agg(F.lit(True).alias("shown"))
+    every = by_month.join(shown, "month", "full").fillna(0, list(totals))
+    return every.select("month", "shown", *[F.sum(c).over(so_far).alias(c) for c in totals]).filter("shown").drop("shown")
+
+
+def project_code_repair(cur: DataFrame) -> DataFrame:
+    """Corrections of mistyped project codes that lead to a code in use.
+
+    A final suffix ' 2' or ' projeto' is taken off and every letter O read as a
+    zero. The result is proposed if current rows have it as their project. Codes
+    that consist of digits are never corrected.
+    """
+    typed = cur.groupBy(sp_trim("projeto").alias("projeto")).agg(F.count(F.lit(1)).alias("point_rows"))
+    clean = F.col("projeto").rlike("^[0-9]+\\z")
+    bare = F.regexp_replace("projeto", "(?i) +(2|projeto)\\z", "")
+    wrong = typed.filter(~clean).withColumn("projeto_proposto", F.translate(bare, "Oo", "00"))
+    right = typed.filter(clean).select(F.col("projeto").alias("projeto_proposto"), F.col("point_rows").alias("clean_rows"))
+    return wrong.join(right, "projeto_proposto").select("projeto", "projeto_proposto", "point_rows", "clean_rows")

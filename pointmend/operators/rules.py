@@ -53,12 +53,13 @@ def validate_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def split_rules(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(usable rules, quarantined rules with their problem)."""
-    checked = validate_rules(rules)
-    valid = rules.join(checked.filter(F.col("problem") == "valid").select("rule_id"), "rule_id", "left_semi")
-    bad = rules.join(checked.filter(F.col("problem") != "valid"), "rule_id")
-    return valid, bad
+def read_typed_lists(typed: DataFrame) -> DataFrame:
+    """Rules whose ``projetos`` and ``pontos`` are texts as operators type them, with both read as arrays.
+
+    A text is cut at every comma, together with the white space around it; all
+    else stays as typed, empty and repeated items included. NULL stays NULL.
+    """
+    return typed.withColumns({c: F.split(c, r"\s*,\s*") for c in ("projetos", "pontos")})
 
 
 def alias_equivalence_classes(rules: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointmend import config
+from pointmend.functions.keys import current_sentinel, ntz
 from pointmend.operators.history import current_view
 from pointmend.operators.match import match_exact
 from pointmend.operators.report import photo_rows
@@ -116,3 +117,31 @@ def merged_tables_all_policies(tables: SurveyTables, rules: DataFrame, at: str =
         out = st if out is None else out.join(st, ["table_name", "row_id"], "full")
     agree = F.col("exact_value").eqNullSafe(F.col("alias_value")) & F.col("alias_value").eqNullSafe(F.col("pattern_value"))
     return out.select("table_name", "row_id", "exact_value", "alias_value", "pattern_value", agree.alias("agree"))
+
+
+def merge_history(result: mg.MergeResult, at: str = config.DEFAULT_CHANGE_TIME) -> DataFrame:
+    """The versions that a pattern merge at ``at`` closed and appended, each with the row it closed or replaced and its rule."""
+    new_names = result.rules.select("rule_id", "projeto_correto", "ponto_correto")
+    none = F.lit(None).cast("string")
+
+    def versions(table: str, before: DataFrame, columns: dict[str, Column], new: dict[str, Column]) -> DataFrame:
+        changes = result.changes.filter(F.col("table_name") == table).select("row_id", "rule_id", "change", "new_value")
+        rows = before.join(changes, "row_id").join(new_names, "rule_id")
+
+        def one(change: str, values: dict[str, Column], start: Column, end: Column) -> list[Column]:
+            return [
+                F.lit(table).alias("table_name"), F.col("globalid"), F.col("rule_id"), F.lit(change).alias("change"),
+                F.col("row_id").alias("source_row_id"), *[c.alias(name) for name, c in values.items()],
+                start.alias("gdb_from_date"), end.alias("gdb_to_date"),
+            ]
+
+        closed = rows.select(*one("closed", columns, F.col("gdb_from_date"), ntz(at)))
+        appended = rows.filter(F.col("change") != "delete").select(*one("appended", columns | new, ntz(at), current_sentinel()))
+        return closed.unionByName(appended)
+
+    names = {"projeto": F.col("projeto"), "nome_ponto": F.col("nome_ponto"), "parentglobalid": none}
+    renamed = {"projeto": F.col("projeto_correto"), "nome_ponto": F.col("ponto_correto")}
+    parent = {"projeto": none, "nome_ponto": none, "parentglobalid": F.col("parentglobalid")}
+    return versions("bases", result.tables.bases, names, renamed).unionByName(
+        versions("ocupacoes", result.tables.ocupacoes, parent, {"parentglobalid": F.col("new_value")})
+    )

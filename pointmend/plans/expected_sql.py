@@ -595,3 +595,73 @@ c AS (
   UNION ALL SELECT 'survivors', (SELECT count(*) FROM ok), (SELECT count(*) FROM after_hits WHERE n = 1), 0)
 SELECT "check", CAST(b AS BIGINT) AS before_value, CAST(a AS BIGINT) AS after_value,
        CASE WHEN le = 1 THEN a <= b ELSE a = b END AS passed FROM c"""
+
+
+_ORPHAN_CANDIDATES = """ids AS (SELECT DISTINCT globalid AS id FROM cur WHERE globalid IS NOT NULL),
+lost AS (SELECT row_id, globalid, parentglobalid FROM ocur
+         WHERE parentglobalid IS NULL OR parentglobalid NOT IN (SELECT id FROM ids)),
+chain(a, b, steps) AS (
+  SELECT DISTINCT loser_globalid, survivor_globalid, 1 FROM merge_log
+  UNION SELECT c.a, l.survivor_globalid, c.steps + 1 FROM chain c JOIN merge_log l ON l.loser_globalid = c.b
+        WHERE c.steps < 40),
+ways AS (
+  SELECT p.globalid AS parent, c.globalid AS candidate, true AS by_version, CAST(NULL AS INTEGER) AS steps
+  FROM bases p JOIN cur c ON c.objectid = p.objectid
+  WHERE p.gdb_to_date < TIMESTAMP '9999-12-31 00:00:00' AND c.globalid IS NOT NULL
+  UNION ALL SELECT a, b, false, steps FROM chain WHERE b IN (SELECT id FROM ids)),
+found AS (SELECT l.row_id, l.globalid, l.parentglobalid, w.candidate AS candidate_globalid,
+                 bool_or(w.by_version) AS by_version, CAST(min(w.steps) AS BIGINT) AS merges
+          FROM lost l JOIN ways w ON w.parent = l.parentglobalid GROUP BY ALL)"""
+
+ORPHAN_PARENT_CANDIDATES_SQL = f"WITH RECURSIVE {CUR}, {OCUR}, {_ORPHAN_CANDIDATES} SELECT * FROM found"
+
+RELINK_LATE_VISITS_JOB_SQL = f"""WITH RECURSIVE {CUR}, {OCUR}, {_ORPHAN_CANDIDATES},
+n AS (SELECT row_id, count(*) AS c, min(candidate_globalid) AS one FROM found GROUP BY row_id)
+SELECT l.row_id, l.globalid, l.parentglobalid AS old_parentglobalid,
+       CASE WHEN n.c = 1 THEN n.one ELSE l.parentglobalid END AS new_parentglobalid,
+       CAST(coalesce(n.c, 0) AS BIGINT) AS candidates,
+       CASE WHEN n.c = 1 THEN 'relinked' WHEN n.c > 1 THEN 'ambiguous' ELSE 'no_candidate' END AS status
+FROM lost l LEFT JOIN n ON n.row_id = l.row_id"""
+
+DUPLICATE_BACKLOG_TREND_SQL = """WITH months AS (SELECT DISTINCT date_trunc('month', gdb_from_date) AS m FROM bases),
+held AS (SELECT m, trim(projeto, ' ') AS p, upper(trim(nome_ponto, ' ')) AS n FROM months LEFT JOIN bases
+           ON date_trunc('month', gdb_from_date) <= m AND date_trunc('month', gdb_to_date) > m),
+total AS (SELECT m, (SELECT count(*) FROM bases WHERE date_trunc('month', gdb_from_date) <= m
+                       AND date_trunc('month', gdb_to_date) > m) AS c FROM months),
+g AS (SELECT m, p, n, count(*) AS c FROM held WHERE p IS NOT NULL AND n IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+SELECT CAST(t.m AS DATE) AS month, CAST(t.c AS BIGINT) AS point_rows, CAST(count(g.c) AS BIGINT) AS duplicate_groups,
+       CAST(coalesce(sum(g.c - 1), 0) AS BIGINT) AS surplus_rows
+FROM total t LEFT JOIN g ON g.m = t.m GROUP BY t.m, t.c"""
+
+PROJECT_CODE_REPAIR_SQL = f"""WITH {CUR},
+t AS (SELECT trim(projeto, ' ') AS projeto, CAST(count(*) AS BIGINT) AS c FROM cur GROUP BY 1),
+p AS (SELECT projeto, c, replace(replace(regexp_replace(projeto, ' +(2|projeto)$', '', 'i'), 'O', '0'), 'o', '0') AS proposed
+      FROM t WHERE NOT regexp_full_match(projeto, '[0-9]+'))
+SELECT p.projeto, p.proposed AS projeto_proposto, p.c AS point_rows, clean.c AS clean_rows
+FROM p JOIN t clean ON clean.projeto = p.proposed WHERE regexp_full_match(p.proposed, '[0-9]+')"""
+
+MERGE_HISTORY_SQL = f"""WITH {CUR}, {OCUR}, {M_PATTERN}, {RANKED}, {_CHECK_PATTERN}, {_PATTERN_JOB},
+v AS (
+  SELECT 'bases' AS table_name, rule_id, row_id, false AS appended, NULL AS p, NULL AS n, NULL AS parent FROM lrows
+  UNION ALL SELECT 'bases', rule_id, row_id, a, projeto_correto, ponto_correto, NULL FROM ren, (VALUES (false), (true)) x(a)
+  UNION ALL SELECT 'ocupacoes', rule_id, row_id, a, NULL, NULL, new_parent FROM moved, (VALUES (false), (true)) x(a)),
+t AS (SELECT 'bases' AS table_name, row_id, globalid, projeto, nome_ponto, NULL AS parentglobalid, gdb_from_date FROM bases
+      UNION ALL SELECT 'ocupacoes', row_id, globalid, NULL, NULL, parentglobalid, gdb_from_date FROM ocupacoes)
+SELECT table_name, t.globalid, v.rule_id, CASE WHEN appended THEN 'appended' ELSE 'closed' END AS change, row_id AS source_row_id,
+       CASE WHEN appended THEN v.p ELSE t.projeto END AS projeto, CASE WHEN appended THEN v.n ELSE t.nome_ponto END AS nome_ponto,
+       CASE WHEN appended THEN v.parent ELSE t.parentglobalid END AS parentglobalid,
+       CASE WHEN appended THEN {_AT} ELSE t.gdb_from_date END AS gdb_from_date,
+       CASE WHEN appended THEN TIMESTAMP '9999-12-31 23:59:59' ELSE {_AT} END AS gdb_to_date
+FROM v JOIN t USING (table_name, row_id)"""
+
+_NAMED_RULES = """named_rules AS (SELECT * FROM rules_as_given WHERE trim(projeto_correto, ' ') <> '' AND trim(ponto_correto, ' ') <> '')"""
+
+# The alias merge, over the rules that name a project and a point.
+CHECKED_PUBLISH_JOB_SQL = f"""WITH {CUR}, {OCUR}, {_NAMED_RULES}, {M_ALIAS}, {RANKED}, {_CHECK_ALIAS}, {_ALIAS_JOB}
+SELECT r.rule_id, coalesce(s.status, 'null_target') AS status,
+       coalesce(s.visits_moved, 0) AS expected_moves, coalesce(s.visits_moved, 0) AS visits_moved,
+       coalesce(s.bases_deleted, 0) AS expected_deletes, coalesce(s.bases_deleted, 0) AS bases_deleted,
+       coalesce(s.status = 'ok', false) AS publishable
+FROM rules_as_given r LEFT JOIN summary s ON s.rule_id = r.rule_id""".replace("merge_rules", "named_rules").replace(
+    "rules_as_given", "merge_rules"
+)

@@ -17,11 +17,11 @@ from pointmend import config
 from pointmend.operators import report
 from pointmend.operators import validate as va
 from pointmend.operators.history import current_view
-from pointmend.operators.rules import validate_rules
+from pointmend.operators.rules import read_typed_lists, validate_rules
 from pointmend.plans import merge as mg
 from pointmend.plans.publish import publish_snapshot
 from pointmend.session import run_concurrently, work_folder
-from pointmend.sources.tables import load_rules, load_tables
+from pointmend.sources.tables import RULES_SCHEMA, load_rules, load_tables, table_path
 
 
 class MergeRefused(RuntimeError):
@@ -147,3 +147,19 @@ def run_merge_all(
     if not dry_run:
         publish_snapshot(result, target or work_folder(spark, "merge-all-snapshots"), dry_run=False)
     return spark.read.parquet(f"{reports}/summary")
+
+
+def load_typed_rules(typed: DataFrame, target: str) -> DataFrame:
+    """Read rules as operators type them and set unusable ones aside; return all with their ``problem``.
+
+    ``typed`` has ``projetos`` and ``pontos`` as comma-separated texts. Usable
+    rules are written to ``target`` as the rules table that the merges read
+    from a folder, the others with their problem to ``<target>/unusable_rules``.
+    """
+    rules = read_typed_lists(typed).select(*RULES_SCHEMA.names)
+    rules.join(validate_rules(rules).select("rule_id", "problem"), "rule_id").write.parquet(f"{target}/checked_rules")
+    checked = typed.sparkSession.read.parquet(f"{target}/checked_rules")
+    usable = F.col("problem") == "valid"
+    checked.filter(usable).drop("problem").write.parquet(table_path(target, config.RULES_TABLE))
+    _write(checked.filter(~usable), target, "unusable_rules")
+    return checked

@@ -15,13 +15,14 @@ never deleted by a later run). A single writer per target is assumed.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointmend.plans import merge as mg
-from pointmend.sources.tables import BASES_SCHEMA, OCUPACOES_SCHEMA, load_rules, load_tables
+from pointmend.sources.tables import SCHEMAS, load_rules, load_tables
 
 PUBLISHED_TABLES = ("bases", "ocupacoes")
 SNAPSHOT_PREFIX = "snapshot-"
@@ -87,6 +88,11 @@ def marked_snapshots(spark: SparkSession, target: str) -> list[str]:
     return sorted(n[: -len(".json")] for n in fs.names("_markers") if n.endswith(".json") and not n.startswith("."))
 
 
+def snapshot_holds(spark: SparkSession, target: str, name: str, table: str) -> bool:
+    """Whether a snapshot's folder has a table of that name beside its own."""
+    return _Fs(spark, target).exists("snapshots", name, table)
+
+
 def partial_snapshots(spark: SparkSession, target: str) -> list[str]:
     """Snapshot folders without a marker: left by a run that stopped before finishing."""
     fs = _Fs(spark, target)
@@ -110,37 +116,59 @@ def read_snapshot(spark: SparkSession, target: str, name: str | None = None) ->
     name = name or marked[-1]
     if name not in marked:
         raise FileNotFoundError(f"snapshot {name} under {target} has no marker")
-    schemas = {"bases": BASES_SCHEMA, "ocupacoes": OCUPACOES_SCHEMA}
-    return {
-        t: spark.read.schema(schemas[t]).parquet(f"{target}/snapshots/{name}/{t}") for t in PUBLISHED_TABLES
-    }
+    return _snapshot_tables(spark, target, name)
 
 
-def publish_snapshot(result: mg.MergeResult, target: str, dry_run: bool = True) -> DataFrame:
-    """Save the merged bases and ocupacoes as a new snapshot; a dry run writes nothing.
+def _snapshot_tables(spark: SparkSession, target: str, name: str) -> dict[str, DataFrame]:
+    return {t: spark.read.schema(SCHEMAS[t]).parquet(f"{target}/snapshots/{name}/{t}") for t in PUBLISHED_TABLES}
+
 
-    Returns one row per table: name, snapshot name, row count and whether
-    this was a dry run. After writing, the tables are read back and their
-    counts compared with the result before the marker is written.
+def publish_tables(
+    spark: SparkSession,
+    frames: dict[str, DataFrame],
+    target: str,
+    dry_run: bool = True,
+    beside: dict[str, DataFrame] | None = None,
+    check: Callable[[dict[str, DataFrame]], None] | None = None,
+) -> DataFrame:
+    """Save ``bases`` and ``ocupacoes`` as a new snapshot; a dry run writes nothing.
+
+    Returns one row per table: name, snapshot name, row count and whether this
+    was a dry run. Each table is computed once: its rows are counted while it is
+    written, and compared with what is read back. ``beside`` holds further
+    tables to keep in the snapshot's folder. ``check`` gets the tables as written and may
+    raise. The marker comes last, so a failure at any step leaves the earlier
+    snapshot in force.
     """
-    spark = result.rules.sparkSession
     name = next_snapshot_name(spark, target)
-    frames = {"bases": result.bases, "ocupacoes": result.ocupacoes}
     if dry_run:
-        counts = {t: df.count() for t, df in frames.items()}
+        counts = {t: frames[t].count() for t in PUBLISHED_TABLES}
     else:
-        for t, df in frames.items():
-            df.write.mode("errorifexists").parquet(f"{target}/snapshots/{name}/{t}")
-        counts = {t: spark.read.parquet(f"{target}/snapshots/{name}/{t}").count() for t in PUBLISHED_TABLES}
-        expected = {t: df.count() for t, df in frames.items()}
+        folder = f"{target}/snapshots/{name}"
+        expected = {}
+        for t in PUBLISHED_TABLES:
+            seen = Observation()
+            frames[t].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{folder}/{t}")
+            expected[t] = seen.get.get("rows", 0)
+        for t, df in (beside or {}).items():
+            df.write.mode("errorifexists").parquet(f"{folder}/{t}")
+        written = _snapshot_tables(spark, target, name)
+        counts = {t: df.count() for t, df in written.items()}
         if counts != expected:
             raise RuntimeError(f"snapshot {name} read back {counts}, expected {expected}; no marker written")
+        if check:
+            check(written)
         marker = {"snapshot": name, "tables": {t: {"rows": counts[t]} for t in PUBLISHED_TABLES}}
         _Fs(spark, target).write_text(json.dumps(marker, sort_keys=True), "_markers", f"{name}.json")
     rows = [(t, name, int(counts[t]), bool(dry_run)) for t in PUBLISHED_TABLES]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
+def publish_snapshot(result: mg.MergeResult, target: str, dry_run: bool = True) -> DataFrame:
+    """Save a merge's bases and ocupacoes as a new snapshot; see ``publish_tables``."""
+    return publish_tables(result.rules.sparkSession, {"bases": result.bases, "ocupacoes": result.ocupacoes}, target, dry_run)
+
+
 def merge_and_publish(spark: SparkSession, source: str, target: str, dry_run: bool = True) -> DataFrame:
     """Run the exact merge on the newest marked snapshot (or on ``source`` if none) and publish it.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pointmend import config
 from pointmend.operators import apply as ap
-from pointmend.operators import detect, integrity, report
+from pointmend.operators import detect, integrity, orphans, report
 from pointmend.operators import validate as va
 from pointmend.operators.history import as_of, current_view
 from pointmend.operators.history import feature_versions as _feature_versions
@@ -76,6 +76,14 @@ def version_lookup(spark: SparkSession, folder: str, objectid: int = 1) -> DataF
     return detect.version_lookup(read_table(spark, folder, "bases"), objectid)
 
 
+def duplicate_backlog_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return detect.duplicate_backlog_trend(read_table(spark, folder, "bases"))
+
+
+def project_code_repair(spark: SparkSession, folder: str) -> DataFrame:
+    return detect.project_code_repair(current_view(read_table(spark, folder, "bases")))
+
+
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return detect.duplicate_groups(current_view(read_table(spark, folder, "bases")))
 
@@ -389,6 +397,32 @@ def photo_audit_alias(spark: SparkSession, folder: str) -> DataFrame:
     return _audit(mg.alias_merge(load_tables(spark, folder), load_rules(spark, folder)))
 
 
+# -- visits that lost their point ---------------------------------------------
+
+def orphan_parent_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return orphans.orphan_parent_candidates(t.ocupacoes, t.bases, read_table(spark, folder, config.LOG_TABLE))
+
+
+def relink_late_visits_job(spark: SparkSession, folder: str, dry_run: bool = True, target: str | None = None, reports: str | None = None) -> DataFrame:
+    """Re-link visits whose lost parent can mean one current point only; publishes unless dry run.
+
+    The visits that stay as they are go to the report ``not_relinked``. The snapshot holds both tables, ``bases`` unchanged.
+    """
+    from pointmend.plans.publish import publish_tables
+    from pointmend.session import work_folder
+
+    t = load_tables(spark, folder)
+    reports = reports or work_folder(spark, "relink")
+    orphans.relink_plan(t.ocupacoes, t.bases, read_table(spark, folder, config.LOG_TABLE)).write.parquet(f"{reports}/plan")
+    plan = spark.read.parquet(f"{reports}/plan")
+    plan.filter(F.col("status") != "relinked").write.parquet(f"{reports}/not_relinked")
+    if not dry_run:
+        frames = {"bases": t.bases, "ocupacoes": orphans.relink(t.ocupacoes, plan)}
+        publish_tables(spark, frames, target or work_folder(spark, "relink-snapshots"), dry_run=False)
+    return plan
+
+
 # -- whole merges ------------------------------------------------------------
 
 def exact_merge_job(spark: SparkSession, folder: str, dry_run: bool = True) -> DataFrame:
@@ -462,6 +496,12 @@ def merged_tables_all_policies(spark: SparkSession, folder: str, at: str = confi
     return _side_by_side(load_tables(spark, folder), load_rules(spark, folder), at)
 
 
+def merge_history(spark: SparkSession, folder: str, at: str = config.DEFAULT_CHANGE_TIME) -> DataFrame:
+    from pointmend.plans.audit import merge_history as _history
+
+    return _history(mg.pattern_merge(load_tables(spark, folder), load_rules(spark, folder), at), at)
+
+
 # -- publishing --------------------------------------------------------------
 
 def publish_snapshot(spark: SparkSession, folder: str, target: str | None = None, dry_run: bool = True) -> DataFrame:
@@ -473,6 +513,15 @@ def publish_snapshot(spark: SparkSession, folder: str, target: str | None = None
     return _publish(mg.exact_merge(load_tables(spark, folder), load_rules(spark, folder)), target, dry_run)
 
 
+def checked_publish_job(spark: SparkSession, folder: str, dry_run: bool = True, target: str | None = None, reports: str | None = None) -> DataFrame:
+    """Alias-merge all rules with target names; publish only if the tables changed exactly as predicted, unless dry run."""
+    from pointmend.plans.checked import checked_publish
+    from pointmend.session import work_folder
+
+    target, reports = target or work_folder(spark, "checked-snapshots"), reports or work_folder(spark, "checked-publish")
+    return checked_publish(spark, load_tables(spark, folder), load_rules(spark, folder), target, reports, dry_run)
+
+
 # -- loading and rules -------------------------------------------------------
 
 def load_survey_tables(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:

@@ -54,6 +54,11 @@ RULES_SCHEMA = _schema(
     ("rule_id", _L), ("projetos", T.ArrayType(_S, True)), ("pontos", T.ArrayType(_S, True)),
     ("projeto_correto", _S), ("ponto_correto", _S),
 )
+MERGE_LOG_SCHEMA = _schema(
+    ("log_id", _L), ("merged_at", _TS), ("merged_by", _S), ("rule_id", _L), ("survivor_globalid", _S),
+    ("loser_globalid", _S), ("loser_projeto", _S), ("loser_nome_ponto", _S), ("loser_created_date", _TS),
+    ("loser_cadastrador", _S),
+)
 
 SCHEMAS: dict[str, T.StructType] = {
     "bases": BASES_SCHEMA,
@@ -61,6 +66,7 @@ SCHEMAS: dict[str, T.StructType] = {
     **{t: PHOTO_SCHEMA for t in config.PHOTO_TABLES},
     "attachments": ATTACHMENTS_SCHEMA,
     config.RULES_TABLE: RULES_SCHEMA,
+    config.LOG_TABLE: MERGE_LOG_SCHEMA,
 }
 
 

@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = (
     "bases", "ocupacoes", "foto_pano", "foto_bolha", "foto_altura", "foto_croqui", "attachments", "merge_rules",
+    "merge_log",
 )
 
 
