@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointmend.llm import gru
 from pointmend.llm.arrow_text import slices, utf8
+from pointmend.llm.samples import sample_by_label
 
 HIDDEN = 8
 STEPS = 64
@@ -138,15 +139,11 @@ def learn(
     """
     text, chosen = F.col(text_column), F.xxhash64(id_column, F.octet_length(text_column))
     start = F.pmod(chosen, F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(1)).cast("long")).cast("int") + 1
-    sample = (
-        labelled.filter(text.isNotNull() & F.col(language_column).isNotNull())
-        .select(F.col(language_column).alias("language"), chosen.alias("chosen"), F.substr(text, start, F.lit(SAMPLE_CHARS)).alias("fragment"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("chosen", "fragment")))
-        .filter(F.col("place") <= per_language)
-        .orderBy("language", "place")
-        .collect()
+    usable = labelled.filter(text.isNotNull()).select(
+        F.col(language_column).alias("label"), chosen.alias("chosen"), F.substr(text, start, F.lit(SAMPLE_CHARS)).alias("fragment")
     )
-    return fit([r.fragment for r in sample], [r.language for r in sample])
+    sample = sample_by_label(usable, per_language)
+    return fit([r.fragment for r in sample], [r.label for r in sample])
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pointmend.llm import gru
 from pointmend.llm.arrow_text import lower_ascii, mix, slices, span_hashes, utf8, words
+from pointmend.llm.samples import sample_by_label
 
 HIDDEN = 8
 VECTOR = 8
@@ -244,16 +245,15 @@ def _step(model: ToxicityModel, adam: gru.Adam, found: Words, pick: np.ndarray,
 def learn(
     labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", per_class: int = SAMPLE_PER_CLASS
 ) -> ToxicityModel:
-    """Fit on at most ``per_class`` texts of each label with up to ``SAMPLE_CHARS`` characters, chosen by hash.
+    """Fit on at most ``per_class`` texts of each label with up to ``SAMPLE_CHARS`` characters, chosen by a hash of their ids.
 
     Longer texts say too little about where they are toxic to learn from. Rows
     without text or label are left out.
     """
-    chosen = F.xxhash64(id_column, F.octet_length(text_column))
     short = labelled.filter(F.length(text_column) <= SAMPLE_CHARS).select(
-        F.col(label_column).cast("int").alias("label"), F.col(text_column).alias("text"), chosen.alias("chosen")
+        F.col(label_column).cast("int").alias("label"), F.xxhash64(id_column).alias("chosen"), F.col(text_column).alias("text")
     )
-    sample = [r for label in (0, 1) for r in short.filter(F.col("label") == label).orderBy("chosen", "text").limit(per_class).collect()]
+    sample = sample_by_label(short, per_class)
     return fit([r.text for r in sample], [r.label for r in sample])
 
 
