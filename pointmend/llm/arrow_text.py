@@ -8,6 +8,7 @@ a batch has; a single text is never cut.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,10 @@ import pyarrow.compute as pc
 
 _WORD_BASE = 0x9E3779B97F4A7C15 | 1
 _WORD_BASE_INVERSE = pow(_WORD_BASE, -1, 1 << 64)
+HASH_BLOCK = 1 << 16
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20, max_rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20, max_rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of ``batch`` with about ``max_bytes`` of text each, at least one row."""
     if batch.num_rows == 0:
         return
@@ -90,10 +92,19 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def span_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for the bytes of each span; equal bytes give equal hashes wherever they stand."""
-    if not len(first):
-        return np.empty(0, np.uint64)
-    up, down = _powers.get(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * up[:-1], out=sums[1:])
-    return mix((sums[end] - sums[first]) * down[first])
+    """One 64-bit hash for the bytes of each span, given in order; equal bytes give equal hashes wherever they stand.
+
+    Spans are taken block by block, so that few powers of the base are needed however long the data.
+    """
+    found = np.empty(len(first), np.uint64)
+    cuts = np.unique(np.searchsorted(first, np.arange(0, len(data), HASH_BLOCK)))
+    for a, b in pairwise([*cuts.tolist(), len(first)]):
+        if a < b:
+            low = first[a]
+            starts, ends = first[a:b] - low, end[a:b] - low
+            block = data[low : low + ends[-1]]
+            up, down = powers(len(block) + 1)
+            sums = np.zeros(len(block) + 1, np.uint64)
+            np.cumsum((block + np.uint64(1)) * up[:-1], out=sums[1:])
+            found[a:b] = (sums[ends] - sums[starts]) * down[starts]
+    return mix(found)

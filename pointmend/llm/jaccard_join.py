@@ -37,7 +37,7 @@ UNSPLIT_CLASS = 13  # tokens seen more than 2**13 times are dealt to several gro
 ORDERS = (11, 12)
 FILTER_BITS = 1 << 22
 LEAST_PARTS = 24
-PART_TOKENS = 1 << 22
+PART_TOKENS = 1 << 20
 
 
 def shingle_sets(column: pa.Array, size: int = WORDS) -> list[np.ndarray]:

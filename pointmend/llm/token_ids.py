@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate, chain, compress, pairwise
 
@@ -17,6 +18,9 @@ import numpy as np
 
 END_ID = 1
 MAX_CACHED_WORDS = 1_200_000
+# Words and the library's results take far more memory than texts and ids, so they are held for a part at a time.
+CHARS_AT_ONCE = 1 << 20
+LEARNT_AT_ONCE = 1 << 13
 
 # A full stop or comma after a letter or digit starts a pre-token of its own, so the word before it can stand alone.
 _STOP = re.compile(rb"[.,](?<=[a-z0-9].)|[.,](?<=\xc3[\x98-\xb6\xb8-\xbf].)")
@@ -41,7 +45,12 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _learn(self, new: set[bytes]) -> None:
-        known, todo = self.known, list(new)
+        todo = list(new)
+        for start in range(0, len(todo), LEARNT_AT_ONCE):
+            self._learn_some(todo[start : start + LEARNT_AT_ONCE])
+
+    def _learn_some(self, todo: list[bytes]) -> None:
+        known = self.known
         texts = [w.decode() for w in todo]
         plain = [t.isalpha() and (t.isascii() or (t == t.lower() and unicodedata.is_normalized("NFC", t))) for t in texts]
         ids = [e.ids for e in self.word_tokenizer.encode_batch_fast(list(compress(texts, plain)), add_special_tokens=False)]
@@ -53,6 +62,14 @@ class WordEncoder:
 
     def encode_all(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """The ids of each text without special tokens; null counts as empty."""
+        ends, found, start = list(accumulate(len(t or "") for t in texts)), [], 0
+        while start < len(texts):
+            stop = max(start + 1, bisect_right(ends, (ends[start - 1] if start else 0) + CHARS_AT_ONCE))
+            found += self._encode_some(texts[start:stop])
+            start = stop
+        return found
+
+    def _encode_some(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         parts = [
             # The name of a special token counts in its own case only, so texts that may hold one go whole.
             None if t and "<|" in t else _STOP.sub(rb" \g<0>", (t or "").encode().lower().replace(b"\n", b" ")).split(b" ")
