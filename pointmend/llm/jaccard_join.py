@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointmend.llm.arrow_text import lower_ascii, mix, slices, span_hashes, utf8, words
+from pointmend.llm.token_ids import release_encoders
 from pointmend.operators.graph import connected_components
 from pointmend.session import materialize
 
@@ -93,6 +94,7 @@ def _profile(rows: DataFrame) -> DataFrame:
     """Two kinds of rows: each document's set size and digest, and buckets of shingles that stand out in a part of the corpus."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         names = ["doc_id", "n_shingles", "digest", "check", "bucket", "seen"]
         counts, total = np.zeros(1 << BUCKET_BITS, np.int64), 0
         for batch in batches:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pointmend.llm import gru
 from pointmend.llm.arrow_text import slices, utf8
 from pointmend.llm.samples import sample_by_label
+from pointmend.llm.token_ids import release_encoders
 
 HIDDEN = 8
 STEPS = 64
@@ -157,6 +158,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
     text_at = known.index(text_column)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
             for part in slices(batch, text_column, 2 << 20):

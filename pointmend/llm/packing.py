@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointmend.llm.arrow_text import slices
-from pointmend.llm.token_ids import END_ID, encoder
+from pointmend.llm.token_ids import END_ID, MAX_CACHED_WORDS, encoder
 
 BLOCK_EXAMPLES = 4096
 BLOCK_BYTES = 16 << 20
@@ -112,6 +112,7 @@ def pack_texts(
     prompt_column: str | None = None,
     cut: bool = True,
     keep_ids: bool = True,
+    most_words: int = MAX_CACHED_WORDS,
 ) -> DataFrame:
     """Encode texts, end each with the end id, and pack them; one row per piece of a text.
 
@@ -119,7 +120,8 @@ def pack_texts(
     (null or no column: none). A null or empty text is its end id alone; rows
     with a repeated or null id are packed like any other. ``sequence_id`` is
     unique over the whole result; ``ids`` holds little-endian unsigned 32-bit
-    ids, or null if ``keep_ids`` is off.
+    ids, or null if ``keep_ids`` is off. ``most_words`` bounds the words whose
+    ids a worker remembers: fewer take less memory and more time.
     """
     prompt = F.coalesce(F.col(prompt_column).cast("long"), F.lit(0)) if prompt_column else F.lit(0).cast("long")
     rows = docs.select(
@@ -127,7 +129,7 @@ def pack_texts(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path).encode_all
+        encode = encoder(tokenizer_path, most_words).encode_all
         first = TaskContext.get().partitionId() << 36
         for batch in batches:
             for part in slices(batch, "text", BLOCK_BYTES, BLOCK_EXAMPLES):

@@ -29,7 +29,8 @@ _STOP = re.compile(rb"[.,](?<=[a-z0-9].)|[.,](?<=\xc3[\x98-\xb6\xb8-\xbf].)")
 class WordEncoder:
     """Encodes texts with a tokenizer file whose pre-tokens never hold white space."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, most_words: int = MAX_CACHED_WORDS) -> None:
+        self.most_words = most_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -75,7 +76,7 @@ class WordEncoder:
             None if t and "<|" in t else _STOP.sub(rb" \g<0>", (t or "").encode().lower().replace(b"\n", b" ")).split(b" ")
             for t in texts
         ]
-        if len(self.known) > MAX_CACHED_WORDS:
+        if len(self.known) > self.most_words:
             self.known = {b"": b""}
         if new := set(chain.from_iterable(filter(None, parts))).difference(self.known):
             self._learn(new)
@@ -86,11 +87,16 @@ class WordEncoder:
         ]
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[tuple[str, int], WordEncoder] = {}
 
 
-def encoder(path: str) -> WordEncoder:
-    """The worker's encoder for a tokenizer file; it and its words outlive a task."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+def encoder(path: str, most_words: int = MAX_CACHED_WORDS) -> WordEncoder:
+    """The worker's encoder for a tokenizer file; it and up to ``most_words`` words outlive a task."""
+    if (path, most_words) not in _encoders:
+        _encoders[path, most_words] = WordEncoder(path, most_words)
+    return _encoders[path, most_words]
+
+
+def release_encoders() -> None:
+    """Free the encoders that earlier tasks left in this worker; for operators that need the memory themselves."""
+    _encoders.clear()
