@@ -72,8 +72,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, packed into sequences of 2048."""
-    return packing.pack_texts(docs, word_vocabulary())
+    """The documents' token ids, packed into sequences of 2048.
+
+    Executors still hold what earlier stages left in them, so workers remember fewer words than packing alone would let them.
+    """
+    return packing.pack_texts(docs, word_vocabulary(), most_words=400_000)
 
 
 STAGES = [

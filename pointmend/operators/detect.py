@@ -70,12 +70,15 @@ def rank_duplicates(cur: DataFrame, keep_null_keys: bool = True) -> DataFrame:
     keyed = _census_keys(cur)
     if not keep_null_keys:
         keyed = keyed.filter(F.col("projeto").isNotNull() & F.col("nome_ponto").isNotNull())
+    sizes = keyed.groupBy("_gp", "_gn").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    groups = sizes.select(F.col("_gp").alias("_dp"), F.col("_gn").alias("_dn"))
+    members = keyed.join(groups, F.col("_gp").eqNullSafe(F.col("_dp")) & F.col("_gn").eqNullSafe(F.col("_dn")), "left_semi")
     ranked = rank_in_groups(
-        keyed.select(*RANK_COLUMNS, "created_date", "cadastrador", "_gp", "_gn"),
+        members.select(*RANK_COLUMNS, "created_date", "cadastrador", "_gp", "_gn"),
         ["_gp", "_gn"],
         first={"globalid_base_mantida": "globalid"},
     )
-    return ranked.filter(F.col("quantidade") > 1)
+    return ranked
 
 
 def rank_duplicates_report(cur: DataFrame) -> DataFrame:

@@ -17,12 +17,13 @@ back to a shuffle join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointmend.functions.keys import norm, sp_trim
 from pointmend.functions.patterns import pattern_hits
 from pointmend.operators.ranking import oldest_per_group
+from pointmend.session import materialize
 
 MATCH_COLUMNS = ("row_id", "objectid", "globalid", "projeto", "nome_ponto", "created_date")
 POLICIES = ("exact", "alias", "pattern")
@@ -62,16 +63,30 @@ def match_aliases(cur: DataFrame, rules: DataFrame) -> DataFrame:
 def match_patterns(cur: DataFrame, rules: DataFrame) -> DataFrame:
     """Rows whose trimmed project and name match some listed pattern, case-insensitively.
 
-    Patterns are tested against distinct values, not rows; rows then meet the
-    (rule, value) hits through equi-joins.
+    Patterns are tested against distinct values, not rows. Rows then meet each
+    rule through whichever of its two lists reaches fewer of them, and the
+    other list filters these; so a name pattern like ``%`` doesn't bring in
+    the rows of every other project.
     """
     pts = _points(cur).withColumn("_tp", sp_trim("projeto")).withColumn("_tn", sp_trim("nome_ponto"))
-    names = pts.select(F.col("_tn").alias("v")).filter(F.col("v").isNotNull()).distinct()
-    projs = pts.select(F.col("_tp").alias("v")).filter(F.col("v").isNotNull()).distinct()
-    name_hits = pattern_hits(names, _items(rules, "pontos")).withColumnRenamed("v", "_tn")
-    proj_hits = pattern_hits(projs, _items(rules, "projetos")).withColumnRenamed("v", "_tp")
-    cand = pts.join(name_hits, "_tn")
-    return cand.join(proj_hits, ["rule_id", "_tp"], "left_semi").select("rule_id", *MATCH_COLUMNS)
+    pts = pts.filter(F.col("_tp").isNotNull() & F.col("_tn").isNotNull())
+
+    def hits(column: str, items: str) -> DataFrame:
+        values = pts.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("_rows"))
+        found = pattern_hits(values.select("v"), _items(rules, items))
+        return materialize(found.join(values, "v").withColumnRenamed("v", column), "pattern-hits")
+
+    names, projects = hits("_tn", "pontos"), hits("_tp", "projetos")
+    reach = names.groupBy("rule_id").agg(F.sum("_rows").alias("_by_name")).join(
+        projects.groupBy("rule_id").agg(F.sum("_rows").alias("_by_project")), "rule_id"
+    )
+    by_name = F.col("_by_name") <= F.col("_by_project")
+
+    def through(first: DataFrame, second: DataFrame, key: str, other: str, chosen: Column) -> DataFrame:
+        lead = first.join(reach.filter(chosen), "rule_id", "left_semi").select("rule_id", key)
+        return pts.join(lead, key).join(second, ["rule_id", other], "left_semi").select("rule_id", *MATCH_COLUMNS)
+
+    return through(names, projects, "_tn", "_tp", by_name).unionByName(through(projects, names, "_tp", "_tn", ~by_name))
 
 
 def match_policy(cur: DataFrame, rules: DataFrame, policy: str) -> DataFrame:

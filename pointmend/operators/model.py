@@ -1,139 +1,134 @@
-"""Score point registrations by how likely they duplicate an existing point.
-
-Labels come from past merges: under the alias policy, rows a rule merged
-away (matched rows whose globalid is not the survivor's) are duplicates;
-survivors and rows alone under their loose key are not. Features are computed
-with DataFrame expressions and a per-key rank, and a logistic regression is
-trained with Spark ML, so training and scoring are distributed. A
-deterministic split by globalid keeps a held-out set for evaluation.
+"""Score point registrations by how likely they duplicate an earlier one, learned from past merges.
+
+A registration is a point id with the project, name, date and team it was
+registered with. It is a duplicate if the merge log says that it was merged
+away. The features use only what was known when a point was registered: its own
+text, and the registrations before it. Registrations alike in project and name (without case, spaces
+and hyphens) are all learned from or all held out, so the model is
+never tested on a point that it has seen.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointmend.functions.keys import norm, sp_trim
-from pointmend.operators.match import match_aliases, survivors
-from pointmend.operators.ranking import rank_in_groups
+from pointmend.operators.ranking import global_row_number, rank_in_groups
 from pointmend.session import materialize
 
 FEATURES = (
-    "older_same_loose", "older_same_exact", "loose_group_rows", "days_after_first",
+    "earlier_alike", "any_earlier_alike", "earlier_same_key", "days_after_first", "same_registrar_as_first",
     "name_lower", "name_hyphen", "name_no_space", "name_padded", "name_tab", "name_suffix",
-    "project_suffix", "project_letter_o", "project_padded", "same_registrar_as_first",
+    "project_suffix", "project_letter_o", "project_padded",
 )
 HOLDOUT_PERCENT = 20
+TENTHS = 10
+
 
+def registrations(bases: DataFrame, merge_log: DataFrame) -> DataFrame:
+    """(globalid, projeto, nome_ponto, created_date, cadastrador, duplicate) of every point id in either table, once.
 
-def registration_features(cur: DataFrame) -> DataFrame:
-    """Per current row with a project and name: the model's features."""
-    keyed = cur.filter(F.col("projeto").isNotNull() & F.col("nome_ponto").isNotNull()).select(
-        "row_id", "objectid", "globalid", "projeto", "nome_ponto", "cadastrador", "created_date",
-        norm("projeto").alias("_lp"),
-        F.upper(F.regexp_replace(F.col("nome_ponto"), "[ \\t\\u00A0-]", "")).alias("_ln"),
-        norm("nome_ponto").alias("_en"),
+    Values come from the point's first version, or from the merge log if the
+    point is gone.
+    """
+    own = bases.select(
+        "globalid", "projeto", "nome_ponto", "created_date", "cadastrador", F.lit(0).alias("source"), F.col("gdb_from_date").alias("since"), F.col("row_id").alias("number")
     )
-    loose = rank_in_groups(
-        keyed, ["_lp", "_ln"], rank_col="_loose_rank", size_col="loose_group_rows",
-        first={"_first_date": "created_date", "_first_cad": "cadastrador"},
+    merged = merge_log.select(
+        F.col("loser_globalid").alias("globalid"), F.col("loser_projeto").alias("projeto"), F.col("loser_nome_ponto").alias("nome_ponto"),
+        F.col("loser_created_date").alias("created_date"), F.col("loser_cadastrador").alias("cadastrador"),
+        F.lit(1).alias("source"), F.col("merged_at").alias("since"), F.col("log_id").alias("number"),
     )
-    exact = rank_in_groups(
-        keyed.select("row_id", "_lp", "_en", "created_date", "objectid"), ["_lp", "_en"],
-        rank_col="_exact_rank", size_col=None,
-    ).select("row_id", "_exact_rank")
-    t = loose.join(exact, "row_id")
-    name, proj = F.col("nome_ponto"), F.col("projeto")
-
-    def flag(c: F.Column) -> F.Column:
-        return c.cast("double")
-
-    return t.select(
-        "row_id", "globalid", "projeto", "nome_ponto", "_lp", "_ln",
-        (F.col("_loose_rank") - 1).cast("double").alias("older_same_loose"),
-        (F.col("_exact_rank") - 1).cast("double").alias("older_same_exact"),
-        F.col("loose_group_rows").cast("double").alias("loose_group_rows"),
-        F.coalesce(F.datediff("created_date", "_first_date"), F.lit(0)).cast("double").alias("days_after_first"),
-        flag(name.rlike("[a-z]")).alias("name_lower"),
-        flag(name.contains("-")).alias("name_hyphen"),
-        flag(name.rlike("[A-Za-z][0-9]")).alias("name_no_space"),
-        flag(sp_trim(name) != name).alias("name_padded"),
-        flag(name.contains("\t")).alias("name_tab"),
-        flag(name.rlike("\\(novo\\)")).alias("name_suffix"),
-        flag(proj.rlike("(?i) (2|projeto)$")).alias("project_suffix"),
-        flag(proj.rlike("[0-9][Oo]|[Oo][0-9]")).alias("project_letter_o"),
-        flag(sp_trim(proj) != proj).alias("project_padded"),
-        flag(F.coalesce(F.col("cadastrador") == F.col("_first_cad"), F.lit(False))).alias("same_registrar_as_first"),
+    first = F.min(F.struct("source", "since", "number", "projeto", "nome_ponto", "created_date", "cadastrador")).alias("first")
+    return (
+        own.unionByName(merged)
+        .filter(F.col("globalid").isNotNull())
+        .groupBy("globalid")
+        .agg(first, F.max("source").alias("duplicate"))
+        .select("globalid", "first.projeto", "first.nome_ponto", "first.created_date", "first.cadastrador", "duplicate")
     )
 
 
-def merge_labels(cur: DataFrame, rules: DataFrame, features: DataFrame) -> DataFrame:
-    """1 for rows past merges converted, 0 for every row no merge converted.
+def _loose(c: str) -> Column:
+    return F.upper(F.regexp_replace(F.coalesce(c, F.lit("")), "[ \\t\\u00A0-]", ""))
 
-    A converted row counts as a duplicate registration only when it shares the
-    loose key (project and name without case, spaces or hyphens) of the row it
-    was merged into; rules that join genuinely different names are not
-    spelling duplicates and are left out of the labels. Rows no rule has
-    reached yet count as negatives, so duplicates still waiting for a rule
-    are label noise the model has to tolerate.
-    """
-    m = match_aliases(cur, rules)
-    s = survivors(m).select("rule_id", F.col("globalid").alias("_sg"), F.col("row_id").alias("_srow"))
-    keys = features.select("row_id", "_lp", "_ln")
-    merged = m.join(s, "rule_id").join(keys, "row_id")
-    heads = keys.select(F.col("row_id").alias("_srow"), F.col("_lp").alias("_slp"), F.col("_ln").alias("_sln"))
-    merged = merged.join(heads, "_srow")
-    same_key = (F.col("_lp") == F.col("_slp")) & (F.col("_ln") == F.col("_sln"))
-    losers = merged.filter(
-        F.col("globalid").isNotNull() & ~F.col("globalid").eqNullSafe(F.col("_sg")) & same_key
-    ).select("row_id").distinct()
-    other_losers = merged.filter(~F.col("globalid").eqNullSafe(F.col("_sg"))).select("row_id")
-    negatives = features.select("row_id").join(other_losers, "row_id", "left_anti").join(losers, "row_id", "left_anti")
-    return losers.withColumn("label", F.lit(1.0)).unionByName(negatives.withColumn("label", F.lit(0.0)))
-
-
-def _split(df: DataFrame) -> F.Column:
-    bucket = F.abs(F.xxhash64(F.coalesce(F.col("globalid"), F.col("row_id").cast("string")))) % 100
-    return F.when(bucket < HOLDOUT_PERCENT, "test").otherwise("train")
-
-
-@dataclass
-class RegistrationModel:
-    model: PipelineModel
-    scores: DataFrame
-    test_auc: float
-
-
-def train(cur: DataFrame, rules: DataFrame) -> RegistrationModel:
-    """Fit on the training split, score every row, and measure AUC on the held-out split."""
-    feats = materialize(registration_features(cur), "model-features")
-    labeled = materialize(
-        feats.join(merge_labels(cur, rules, feats), "row_id").withColumn("split", _split(feats)), "model-labels"
+
+def registration_features(known: DataFrame) -> DataFrame:
+    """``known`` registrations with the model's features and ``held_out``. Undated ones count as the latest."""
+    keyed = known.withColumns({
+        "_lp": _loose("projeto"), "_ln": _loose("nome_ponto"),
+        "_ep": F.coalesce(norm("projeto"), F.lit("")), "_en": F.coalesce(norm("nome_ponto"), F.lit("")),
+    })
+    order = ("created_date", "globalid")
+    alike = rank_in_groups(
+        keyed, ["_lp", "_ln"], order, rank_col="_alike", size_col=None, first={"_first_date": "created_date", "_first_team": "cadastrador"}
     )
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
-        ]
+    same = rank_in_groups(keyed.select("_ep", "_en", *order), ["_ep", "_en"], order, rank_col="_same", size_col=None).select("globalid", "_same")
+    name, project = F.coalesce("nome_ponto", F.lit("")), F.coalesce("projeto", F.lit(""))
+    features = {
+        "earlier_alike": F.log1p(F.col("_alike") - 1),
+        "any_earlier_alike": F.col("_alike") > 1,
+        "earlier_same_key": F.log1p(F.col("_same") - 1),
+        "days_after_first": F.log1p(F.greatest(F.coalesce(F.datediff("created_date", "_first_date"), F.lit(0)), F.lit(0))),
+        "same_registrar_as_first": (F.col("_alike") > 1) & F.coalesce(F.col("cadastrador") == F.col("_first_team"), F.lit(False)),
+        "name_lower": name.rlike("[a-z]"),
+        "name_hyphen": name.contains("-"),
+        "name_no_space": name.rlike("[A-Za-z][0-9]"),
+        "name_padded": sp_trim(name) != name,
+        "name_tab": name.contains("\t"),
+        "name_suffix": name.rlike("\\(novo\\)"),
+        "project_suffix": project.rlike("(?i) (2|projeto)$"),
+        "project_letter_o": project.rlike("[0-9][Oo]|[Oo][0-9]"),
+        "project_padded": sp_trim(project) != project,
+    }
+    held_out = F.pmod(F.xxhash64("_lp", "_ln"), F.lit(100)) < HOLDOUT_PERCENT
+    return alike.join(same, "globalid").select(*known.columns, held_out.alias("held_out"), *[c.cast("double").alias(n) for n, c in features.items()])
+
+
+def score_registrations(bases: DataFrame, merge_log: DataFrame) -> DataFrame:
+    """Every registration with its ``score`` from 0 to 1, ``duplicate``, ``held_out`` and features; learned from those not held out.
+
+    If these are all of one kind, every score is the share of duplicates among them.
+    """
+    rows = materialize(registration_features(registrations(bases, merge_log)), "registrations")
+    learned = rows.filter(~F.col("held_out"))
+    kinds = {r.duplicate: r.n for r in learned.groupBy("duplicate").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(kinds) < 2:
+        return rows.withColumn("score", F.lit(float(kinds.get(1, 0) > 0)))
+    vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    regression = LogisticRegression(featuresCol="features", labelCol="duplicate", maxIter=50, regParam=0.001)
+    model = Pipeline(stages=[vector, regression]).fit(learned)
+    return model.transform(rows).withColumn("score", vector_to_array("probability")[1]).select(*rows.columns, "score")
+
+
+def evaluate_scores(scored: DataFrame) -> DataFrame:
+    """Held-out registrations in tenths of falling score, with the share of duplicates in each and the exact AUC of all.
+
+    The AUC comes from the mean rank of each score, so ties count half. It is
+    NULL, as is that of the rule 'an earlier registration is alike', if either
+    kind is missing.
+    """
+    held = scored.filter("held_out").select("globalid", "score", "duplicate", "any_earlier_alike")
+    ranked = materialize(global_row_number(held, [F.col("score").desc(), F.col("globalid").asc()], "place"), "ranked-scores")
+    by_score = ranked.groupBy("score").agg(
+        F.avg("place").alias("rank"), F.sum("duplicate").alias("yes"), F.count(F.lit(1)).alias("n"),
+        *[F.count_if((F.col("duplicate") == d) & (F.col("any_earlier_alike") == a)).alias(f"d{d}a{a}") for d in (0, 1) for a in (0, 1)],
     )
-    model = pipeline.fit(labeled.filter(F.col("split") == "train"))
-    held = model.transform(labeled.filter(F.col("split") == "test"))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held)
-    scored = model.transform(feats.join(labeled.select("row_id", "label", "split"), "row_id", "left"))
-    scores = scored.select(
-        "row_id",
-        "globalid",
-        "projeto",
-        "nome_ponto",
-        vector_to_array("probability")[1].alias("score"),
-        "label",
-        "split",
+    t = by_score.agg(F.sum(F.col("rank") * F.col("yes")).alias("ranks"), *[F.sum(c).alias(c) for c in ("n", "yes", "d0a0", "d0a1", "d1a0", "d1a1")]).first()
+    n, yes = t.n or 0, t.yes or 0
+    pairs = yes * (n - yes)
+    auc = 1 - (t.ranks - yes * (yes + 1) / 2) / pairs if pairs else None
+    baseline = (t.d1a1 * t.d0a0 + (t.d1a1 * t.d0a1 + t.d1a0 * t.d0a0) / 2) / pairs if pairs else None
+    size, larger = divmod(n, TENTHS)
+    place, in_larger = F.col("place"), larger * (size + 1)
+    tenth = F.when(place <= in_larger, F.ceil(place / (size + 1))).otherwise(larger + F.ceil((place - in_larger) / max(size, 1)))
+    return (
+        ranked.groupBy(tenth.cast("int").alias("tenth"))
+        .agg(F.count(F.lit(1)).alias("registrations"), F.sum("duplicate").cast("long").alias("duplicates"), F.avg("duplicate").alias("precision"), F.avg("score").alias("mean_score"))
+        .withColumns({"auc": F.lit(auc).cast("double"), "baseline_auc": F.lit(baseline).cast("double")})
     )
-    return RegistrationModel(model, scores, auc)

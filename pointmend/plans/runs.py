@@ -613,10 +613,17 @@ def stream_lineage_counts(spark: SparkSession, folder: str, work: str | None = N
 # -- model -------------------------------------------------------------------
 
 def duplicate_registration_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on past merges and return every current registration's duplicate score (with label and split)."""
-    from pointmend.operators.model import train
+    """Every registration's duplicate score, learned from past merges, with what the merge log says and whether it was held out."""
+    from pointmend.operators.model import score_registrations
 
-    return train(current_view(read_table(spark, folder, "bases")), load_rules(spark, folder)).scores
+    scored = score_registrations(read_table(spark, folder, "bases"), read_table(spark, folder, config.LOG_TABLE))
+    return scored.select("globalid", "projeto", "nome_ponto", "score", "duplicate", "held_out")
+
+
+def duplicate_registration_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    from pointmend.operators.model import evaluate_scores, score_registrations
+
+    return evaluate_scores(score_registrations(read_table(spark, folder, "bases"), read_table(spark, folder, config.LOG_TABLE)))
 
 
 def batched_merge_job(spark: SparkSession, folder: str, policy: str = "exact") -> DataFrame:

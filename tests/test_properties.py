@@ -224,11 +224,11 @@ def test_merge_does_not_depend_on_partitioning(spark, folders):
 
 
 def test_model_beats_chance_on_held_out_rows(spark, folders):
-    from pointmend.operators.model import train
+    from pointmend.operators.model import evaluate_scores, score_registrations
 
-    r = train(current_view(read_table(spark, folders["sf0.01"], "bases")), load_rules(spark, folders["sf0.01"]))
-    assert r.test_auc > 0.6
-    scores = r.scores.select("score").collect()
+    scored = score_registrations(*(read_table(spark, folders["sf0.01"], t) for t in ("bases", "merge_log")))
+    assert evaluate_scores(scored).first().auc > 0.6
+    scores = scored.select("score").collect()
     assert all(0.0 <= s.score <= 1.0 for s in scores)
 
 
