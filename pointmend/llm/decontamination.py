@@ -26,7 +26,7 @@ from pointmend.llm.letters import letters
 
 GRAM = 8
 EDIT_SHARE = 0.08
-MIN_BYTES = 24
+EXACT_BELOW = 24
 BLOCK_BYTES = 4 << 20
 TABLE_BITS = 22
 MATCHES = "doc_id long, item_id long, first_byte long, end_byte long, edits int, item_bytes int"
@@ -53,7 +53,10 @@ class Passages:
 
     def __post_init__(self) -> None:
         self.sizes = np.diff(self.bounds)
-        self.budget = np.floor(self.sizes * EDIT_SHARE).astype(np.int64)
+        self.budget = np.where(self.sizes < EXACT_BELOW, 0, np.floor(self.sizes * EDIT_SHARE)).astype(np.int64)
+        self.tiny: dict[bytes, list[int]] = {}
+        for i in np.flatnonzero((self.sizes > 0) & (self.sizes < GRAM)).tolist():
+            self.tiny.setdefault(self.data[self.bounds[i] : self.bounds[i + 1]].tobytes(), []).append(i)
         self.needed = self.sizes - GRAM + 1 - GRAM * self.budget
         grams = _grams(self.data)
         item = np.repeat(np.arange(len(self.sizes)), self.sizes)[: len(grams)]
@@ -99,6 +102,10 @@ class Passages:
         text = letters(*utf8(column))
         data, bounds = text.data, text.bounds
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        size = np.diff(bounds)
+        for t in np.flatnonzero((size > 0) & (size < GRAM)).tolist() if self.tiny else ():
+            begin, end = int(bounds[t]), int(bounds[t + 1])
+            best |= {(t, i): (0, begin, end) for i in self.tiny.get(data[begin:end].tobytes(), ())}
         for t, i, first in zip(*(x.tolist() for x in self.regions(data, bounds))):
             item = self.data[self.bounds[i] : self.bounds[i + 1]]
             budget = int(self.budget[i])
@@ -139,8 +146,10 @@ def find_passages(
 ) -> DataFrame:
     """One row per document and benchmark item that it holds: the passage's place, its edits and the item's length.
 
-    Items under ``MIN_BYTES`` letters and digits prove nothing and are left out,
-    as are null and empty texts. Repeated items and documents each count.
+    Items under ``EXACT_BELOW`` bytes of letters and digits are found only
+    without edits. Those shorter than a q-gram, which any text may hold by
+    chance, are found only as a whole document. Null and empty texts hold
+    nothing and are held by nothing. Repeated items and documents each count.
     The driver holds one block of items at a time.
     """
     queries = items.select(F.col(item_column).cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).filter("text is not null")
@@ -152,10 +161,10 @@ def find_passages(
         part = queries.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
         text = letters(*utf8(pa.array([r.text for r in part], pa.string())))
         data, bounds = text.data, text.bounds
-        long = np.flatnonzero(np.diff(bounds) >= MIN_BYTES)
-        kept = [data[bounds[i] : bounds[i + 1]] for i in long]
+        some = np.flatnonzero(np.diff(bounds))
+        kept = [data[bounds[i] : bounds[i + 1]] for i in some]
         ends = np.cumsum([0, *map(len, kept)])
-        block = ([part[i].item_id for i in long], np.concatenate([*kept, np.empty(0, np.uint8)]), ends)
+        block = ([part[i].item_id for i in some], np.concatenate([*kept, np.empty(0, np.uint8)]), ends)
         matches = rows.mapInArrow(_search(block), MATCHES)
         found = matches if found is None else found.unionByName(matches)
     return found

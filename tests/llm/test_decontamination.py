@@ -48,7 +48,7 @@ def test_finds_what_full_alignment_finds(spark):
     for t, text in enumerate(texts):
         for i, item in enumerate(items):
             size = len(plain(item or ""))
-            if text and size >= d.MIN_BYTES:
+            if text and size >= d.EXACT_BELOW:
                 edits = fewest_edits(plain(item), plain(text))
                 if edits <= int(size * d.EDIT_SHARE):
                     expected.add((t, i, edits))
@@ -89,3 +89,12 @@ def test_letters_equal_those_of_each_text_alone():
     found = letters(*utf8(pa.array(texts)))
     parts = [found.data[a:b].tobytes() for a, b in zip(found.bounds, found.bounds[1:])]
     assert parts == [folded(t) for t in texts]
+
+
+def test_short_items_are_found_without_edits(spark):
+    items = spark.createDataFrame([(0, "What is 12 x 12?"), (1, "Why?"), (2, "?!"), (3, "Name the red one")], "item_id long, text string")
+    texts = ["So: WHAT IS\n12 x 12? Say it.", "what is 12 x 13?", "why", "Why not?", "", "name the red one", "name the rod one", None]
+    found = d.find_passages(documents(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(0, 0, 0), (2, 1, 0), (5, 3, 0)]
+    place = next(r for r in found if r.doc_id == 0)
+    assert texts[0].encode()[place.first_byte : place.end_byte] == b"WHAT IS\n12 x 12"
