@@ -22,12 +22,14 @@ WORDING = (
     r"|and|or|on|in|of|to|if|are|also|like|those|related|the (?:software|library)"
 )
 COPYRIGHT_LINE = rf"(?m)^ ?(?:copyright(?= [^\n])(?! (?:{WORDING})\b)|c (?:19|20)\d\d|all rights reserved)\b[^\n]*$"
-LEAD = r"^(?:(?:this|the) \w+(?: \w+)? is )?(?:dual )?(?:licensed|released|distributed|published|made available|available) under (?:the )?(?:terms of )?(?:the )?"
+NOTICE = r"(?:(?:this|the) \w+(?: \w+)? is )?(?:dual )?(?:licensed|released|distributed|published|made available|available) under (?:the )?(?:terms of )?(?:the )?"
+LEAD = rf"^(?:spdx license identifier |{NOTICE})"
 
 
 def canonical_lines(text: Column) -> Column:
     """Lower-cased words with one space between them, line by line, without copyright lines and with one spelling."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+    named = F.replace(F.lower(text), F.lit("©"), F.lit(" copyright "))
+    plain = F.regexp_replace(named, r"[^\p{L}\p{N}\n]+", " ")
     for old, new in SPELLINGS:
         plain = F.replace(plain, F.lit(old), F.lit(new))
     return F.regexp_replace(plain, COPYRIGHT_LINE, "")

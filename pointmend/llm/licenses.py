@@ -75,18 +75,18 @@ TEXTS = [
     ("Apache-2.0", APACHE_NOTICE),
 ]
 
-# What follows "licensed under" in a notice of one sentence.
+# What follows "licensed under" in a notice of one sentence, or "SPDX-License-Identifier:" in a tag.
 NAMES = [
     ("MIT", ["MIT", "MIT License", "MIT/X11 License"]),
-    ("ISC", ["ISC License"]),
+    ("ISC", ["ISC", "ISC License"]),
     ("Apache-2.0", ["Apache 2.0", "Apache-2.0", "Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"]),
     ("BSD-2-Clause", ["BSD 2-Clause", "BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"]),
     ("BSD-3-Clause", ["BSD 3-Clause", "BSD 3-Clause License", "3-Clause BSD License", "New BSD License"]),
     ("MPL-2.0", ["MPL 2.0", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"]),
-    ("GPL-2.0", ["GPL v2", "GPLv2", "GPL-2.0", "GNU GPL version 2", "GNU General Public License, version 2", "GNU General Public License v2.0"]),
-    ("GPL-3.0", ["GPL v3", "GPLv3", "GPL-3.0", "GNU GPL version 3", "GNU General Public License, version 3", "GNU General Public License v3.0"]),
-    ("LGPL-3.0", ["LGPLv3", "LGPL-3.0", "GNU Lesser General Public License, version 3"]),
-    ("AGPL-3.0", ["AGPLv3", "AGPL-3.0", "GNU Affero General Public License, version 3"]),
+    ("GPL-2.0", ["GPL-2.0-only", "GPL-2.0-or-later", "GPL v2", "GPLv2", "GPL-2.0", "GNU GPL version 2", "GNU General Public License, version 2", "GNU General Public License v2.0"]),
+    ("GPL-3.0", ["GPL-3.0-only", "GPL-3.0-or-later", "GPL v3", "GPLv3", "GPL-3.0", "GNU GPL version 3", "GNU General Public License, version 3", "GNU General Public License v3.0"]),
+    ("LGPL-3.0", ["LGPL-3.0-only", "LGPL-3.0-or-later", "LGPLv3", "LGPL-3.0", "GNU Lesser General Public License, version 3"]),
+    ("AGPL-3.0", ["AGPL-3.0-only", "AGPL-3.0-or-later", "AGPLv3", "AGPL-3.0", "GNU Affero General Public License, version 3"]),
     ("CC0-1.0", ["CC0", "CC0 1.0", "CC0 1.0 Universal"]),
     ("CC-BY-4.0", ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"]),
     ("CC-BY-SA-4.0", ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"]),

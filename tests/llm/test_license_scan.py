@@ -70,3 +70,8 @@ def test_every_known_text_is_found_and_names_one_license(spark):
     rows = found(spark, [text for _, text in known])
     assert {(i, license) for i, license, _, _ in rows} >= {(i, license) for i, (license, _) in enumerate(known)}
     assert found(spark, []) == []
+
+
+def test_copyright_signs_and_tags(spark):
+    texts = ["© 2020 Jane Made-Up\n\n" + licenses.MIT, "Copyright © 2020 Jane Made-Up\n" + licenses.MIT, "// SPDX-License-Identifier: MIT", "# spdx-license-identifier: GPL-3.0-or-later", "SPDX-License-Identifier: made-up"]
+    assert {(i, license) for i, license, *_ in found(spark, texts)} == {(0, "MIT"), (1, "MIT"), (2, "MIT"), (3, "GPL-3.0")}
