@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ import numpy as np
 
 END_ID = 1
 MAX_CACHED_WORDS = 1_200_000
-# Words and the library's results take far more memory than texts and ids, so they are held for a part at a time.
+# Words and the library's results take far more memory than texts and ids.
 CHARS_AT_ONCE = 1 << 20
 LEARNT_AT_ONCE = 1 << 13
 
@@ -31,6 +32,10 @@ class WordEncoder:
 
     def __init__(self, path: str, most_words: int = MAX_CACHED_WORDS) -> None:
         self.most_words = most_words
+        # One that is to remember fewer words also works on a part of them at a time.
+        sparing = most_words < MAX_CACHED_WORDS
+        self.chars_at_once = CHARS_AT_ONCE if sparing else sys.maxsize
+        self.learnt_at_once = LEARNT_AT_ONCE if sparing else sys.maxsize
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -47,8 +52,8 @@ class WordEncoder:
 
     def _learn(self, new: set[bytes]) -> None:
         todo = list(new)
-        for start in range(0, len(todo), LEARNT_AT_ONCE):
-            self._learn_some(todo[start : start + LEARNT_AT_ONCE])
+        for start in range(0, len(todo), self.learnt_at_once):
+            self._learn_some(todo[start : start + self.learnt_at_once])
 
     def _learn_some(self, todo: list[bytes]) -> None:
         known = self.known
@@ -65,7 +70,7 @@ class WordEncoder:
         """The ids of each text without special tokens; null counts as empty."""
         ends, found, start = list(accumulate(len(t or "") for t in texts)), [], 0
         while start < len(texts):
-            stop = max(start + 1, bisect_right(ends, (ends[start - 1] if start else 0) + CHARS_AT_ONCE))
+            stop = max(start + 1, bisect_right(ends, (ends[start - 1] if start else 0) + self.chars_at_once))
             found += self._encode_some(texts[start:stop])
             start = stop
         return found

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from pointmend.llm import packing, sharding, token_store
-from pointmend.llm.token_ids import END_ID, encoder
+from pointmend.llm.token_ids import END_ID, MAX_CACHED_WORDS, encoder
 from pointmend.session import work_folder
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -40,8 +40,9 @@ def test_encoder_equals_the_library(vocabulary):
         ",,. a,. .", "x\tY\r\nZ", "Å. ﬁ, ǅ.", "aً 가 ª º ⅷ ʰ", "…. », ×.", *[t for t in ODD_TEXTS if t],
     ]
     plain = Tokenizer.from_file(vocabulary)
-    got = [x.tolist() for x in encoder(vocabulary).encode_all(odd)]
-    assert got == [plain.encode(t, add_special_tokens=False).ids for t in odd]
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in odd]
+    for most_words in (MAX_CACHED_WORDS, 3):
+        assert [x.tolist() for x in encoder(vocabulary, most_words).encode_all(odd)] == expected
 
 
 def test_store_round_trip(spark, vocabulary, texts, expected):
