@@ -12,6 +12,8 @@ token's leading document and its neighbour only. Pairs that still lie in
 different components are then compared one by one, so no link is lost. Among
 them, documents with too many shingles of their own to be similar to any that
 they meet are left out first; copies edited beyond the bound are mostly such.
+So are tokens that come too late in a set: the first token that two similar
+sets share has all that they share behind it.
 Exact copies of a set stand for each other throughout.
 """
 
@@ -116,14 +118,14 @@ def _profile(rows: DataFrame) -> DataFrame:
 
 
 def _prefix_keys(tokens: np.ndarray, level: np.ndarray, percent: int) -> np.ndarray:
-    """The first tokens of a set under the order that puts frequent shingles last; a key's top bits are its frequency level."""
+    """The first tokens of a set, in the order that puts frequent shingles last; a key's top bits are its frequency level."""
     keys = (level[tokens >> np.uint64(64 - BUCKET_BITS)].astype(np.uint64) << np.uint64(CLASS_SHIFT)) | (mix(tokens, 3) >> np.uint64(64 - CLASS_SHIFT))
     size = prefix_length(len(tokens), percent)
-    return np.partition(keys, size - 1)[:size] if size < len(keys) else keys
+    return np.sort(np.partition(keys, size - 1)[:size] if size < len(keys) else keys)
 
 
 def _prefix_tokens(rows: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
-    """(token, part, doc_id, n) for every document's prefix under the order that puts frequent shingles last.
+    """(token, part, doc_id, place) for every document's prefix under the order that puts frequent shingles last.
 
     A token's top bits tell how frequent it is; documents of very frequent
     tokens are dealt to several parts.
@@ -140,11 +142,11 @@ def _prefix_tokens(rows: DataFrame, levels: np.ndarray, percent: int) -> DataFra
                 doc_id = part.column("doc_id").take(pa.array(of_row))
                 spread = mix(np.asarray(doc_id.fill_null(0)).astype(np.int64).view(np.uint64)).astype(np.uint32)
                 piece = spread % (1 << np.clip(level - UNSPLIT_CLASS, 0, 30))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(tokens.view(np.int64)), pa.array(piece.astype(np.int32)), doc_id], names=["token", "part", "doc_id"]
-                )
+                place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                columns = [pa.array(tokens.view(np.int64)), pa.array(piece.astype(np.int32)), doc_id, pa.array(place.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["token", "part", "doc_id", "place"])
 
-    return rows.mapInArrow(read, "token long, part int, doc_id long")
+    return rows.mapInArrow(read, "token long, part int, doc_id long, place int")
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
@@ -200,6 +202,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .select(
             "token",
             "doc_id",
+            "place",
             F.first("doc_id").over(group.rowsBetween(Window.unboundedPreceding, 0)).alias("leader"),
             F.lag("doc_id").over(group).alias("before"),
             F.lead("doc_id").over(group).alias("after"),
@@ -223,7 +226,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     near = near.join(one, "a").join(other, "b").filter(f"a1 != b1 and {fits}")
     near = near.select(*_ordered("a1", "b1"), F.least("an", "bn").alias("low_n"), F.greatest("an", "bn").alias("high_n")).distinct()
 
-    shared = tokens.join(known, "doc_id").select("token", F.col("first").alias("id"), "n").distinct()
+    shared = tokens.join(known, "doc_id").select("token", F.col("first").alias("id"), "n", "place").distinct()
     several = shared.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low != high").select("token")
     shared = materialize(shared.join(several, "token"), "shared-tokens")
     of_a, of_b = shared.select(F.col("id").alias("a"), "token"), shared.select(F.col("id").alias("b"), "token")
@@ -235,11 +238,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     split = apart.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("token")
     apart = materialize(apart.join(split, "token"), "open-tokens")
     apart = _with_partners(apart, _shingles_alone(apart, rows, documents, levels), percent)
+    apart = apart.withColumn("most", F.least("most", F.col("n") - F.col("place"))).drop("place")
     x, y = (apart.select("token", F.col("id").alias(c), *(F.col(k).alias(f"{c}_{k}") for k in ("n", "most", "label"))) for c in "ab")
     enough = f"least(a_most, b_most) * {100 + percent} >= {percent} * (a_n + b_n)"
     met = x.join(y, (x["token"] == y["token"]) & F.expr(f"a < b and a_label != b_label and {enough}"))
-    met = met.select("a", "b", F.least("a_n", "b_n").alias("low_n"), F.greatest("a_n", "b_n").alias("high_n"))
-    more = materialize(_promising(met, percent).join(drawn, ["a", "b"], "left_anti"), "open-pairs")
+    met = met.select("a", "b", F.least("a_n", "b_n").alias("low_n"), F.greatest("a_n", "b_n").alias("high_n")).distinct()
+    met = materialize(met.join(drawn, ["a", "b"], "left_anti"), "met-pairs")
+    more = materialize(_promising(met.join(of_a, "a").join(of_b, ["b", "token"]), percent), "open-pairs")
     if more.limit(1).count():
         links = materialize(links.unionByName(_verified(more, rows, percent)), "links")
         labels = connected_components(_ends(links), links)
@@ -304,12 +309,13 @@ def _with_partners(apart: DataFrame, alone: DataFrame, percent: int) -> DataFram
     """``apart`` with the most shingles that a document can share (``most``), without those too unlike all that they meet.
 
     A document with many shingles of its own can only reach the similarity
-    with a smaller one; where a token's smallest set is too large, it goes.
+    with a smaller one; where a token's smallest set is too large, it goes. So
+    does a token that comes too late in a set to be the first of enough shared ones.
     """
     known = apart.join(alone, "id", "left").withColumn("most", F.col("n") - F.coalesce("alone", F.lit(0))).drop("alone")
     known = materialize(known, "open-tokens")
     smallest = known.groupBy("token").agg(F.min("n").alias("smallest"))
-    left = known.join(smallest, "token").filter(f"most * {100 + percent} >= {percent} * (n + smallest)").drop("smallest")
+    left = known.join(smallest, "token").filter(f"least(most, n - place) * {100 + percent} >= {percent} * (n + smallest)").drop("smallest")
     left = materialize(left, "open-tokens")
     split = left.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("token")
     return left.join(split, "token")
