@@ -242,9 +242,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     x, y = (apart.select("token", F.col("id").alias(c), *(F.col(k).alias(f"{c}_{k}") for k in ("n", "most", "label"))) for c in "ab")
     enough = f"least(a_most, b_most) * {100 + percent} >= {percent} * (a_n + b_n)"
     met = x.join(y, (x["token"] == y["token"]) & F.expr(f"a < b and a_label != b_label and {enough}"))
-    met = met.select("a", "b", F.least("a_n", "b_n").alias("low_n"), F.greatest("a_n", "b_n").alias("high_n")).distinct()
-    met = materialize(met.join(drawn, ["a", "b"], "left_anti"), "met-pairs")
-    more = materialize(_promising(met.join(of_a, "a").join(of_b, ["b", "token"]), percent), "open-pairs")
+    more = materialize(met.select("a", "b").distinct().join(drawn, ["a", "b"], "left_anti"), "open-pairs")
     if more.limit(1).count():
         links = materialize(links.unionByName(_verified(more, rows, percent)), "links")
         labels = connected_components(_ends(links), links)
