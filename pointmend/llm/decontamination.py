@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointmend.llm.arrow_text import slices, utf8
-from pointmend.llm.letters import letters
+from pointmend.llm.letters import Letters, letters
 
 GRAM = 8
 EDIT_SHARE = 0.08
 EXACT_BELOW = 24
 BLOCK_BYTES = 4 << 20
 TABLE_BITS = 22
+HITS_AT_ONCE = 1 << 20
+LONGEST_PERIOD = 8
 MATCHES = "doc_id long, item_id long, first_byte long, end_byte long, edits int, item_bytes int"
 
 
@@ -67,49 +70,63 @@ class Passages:
         self.seen = np.zeros(1 << TABLE_BITS, bool)
         self.seen[_slot(self.grams)] = True
 
-    def regions(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, item, first diagonal) of every band that shares enough q-grams with an item."""
+    def regions(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, first diagonal) of every band that shares enough q-grams with an item.
+
+        Shared q-grams are looked up in portions, since a phrase may stand in
+        very many items. A band is settled once no later q-gram can fall into it.
+        """
         grams = _grams(data)
         at = np.flatnonzero(self.seen[_slot(grams)])
         low = np.searchsorted(self.grams, grams[at], "left")
         count = np.searchsorted(self.grams, grams[at], "right") - low
         at, low, count = at[count > 0], low[count > 0], count[count > 0]
+        portion = np.cumsum(count) // HITS_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(at)]
+        span = int(np.diff(bounds).max(initial=0) + self.sizes.max(initial=0)) + 2
+        open_bands = [(np.empty(0, np.int64), np.empty(0, np.int64))] * 2
+        for a, b in pairwise(cuts):
+            text, item, diagonal = self._hits(at[a:b], low[a:b], count[a:b], bounds)
+            following = at[b] if b < len(at) else len(data)
+            width = self.budget[item] + 1
+            for shift in (0, 1):  # bands of twice the width, half overlapping: any run of diagonals of that width lies in one
+                band = (diagonal + shift * width) // (2 * width)
+                key, shared = _totals((text * len(self.sizes) + item) * span + band, *open_bands[shift])
+                pair, band = np.divmod(key, span)
+                t, i = np.divmod(pair, len(self.sizes))
+                first = (2 * band - shift) * (self.budget[i] + 1) - self.sizes[i]
+                last_place = bounds[t] + first + 2 * (self.budget[i] + 1) + self.sizes[i]
+                settled = np.minimum(last_place, bounds[t + 1]) <= following
+                open_bands[shift] = key[~settled], shared[~settled]
+                enough = settled & (shared >= self.needed[i])
+                yield from zip(t[enough].tolist(), i[enough].tolist(), first[enough].tolist())
+
+    def _hits(self, at: np.ndarray, low: np.ndarray, count: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, item, diagonal) of each place in an item whose q-gram stands at one of the places ``at``."""
         entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         at = np.repeat(at, count)
         item = self.item[entry]
         text = np.searchsorted(bounds, at, side="right") - 1
         inside = at + GRAM <= bounds[text + 1]
         # Diagonals start at item positions before the text's first byte, so they are moved up by the item's size.
-        diagonal = (at - bounds[text] - self.place[entry] + self.sizes[item])[inside]
-        text, item = text[inside], item[inside]
-        width = self.budget[item] + 1
-        span = int(np.diff(bounds).max(initial=0) + self.sizes.max(initial=0)) + 2
-        found = []
-        for shift in (0, 1):  # bands of twice the width, half overlapping: any run of diagonals of that width lies in one
-            band = (diagonal + shift * width) // (2 * width)
-            key = (text * len(self.sizes) + item) * span + band
-            distinct, shared = np.unique(key, return_counts=True)
-            pair, band = np.divmod(distinct, span)
-            i = pair % len(self.sizes)
-            enough = shared >= self.needed[i]
-            first = band * 2 * (self.budget[i] + 1) - shift * (self.budget[i] + 1) - self.sizes[i]
-            found.append(np.stack([pair // len(self.sizes), i, first])[:, enough])
-        text, item, first = np.concatenate(found, axis=1)
-        return text, item, first
+        diagonal = at - bounds[text] - self.place[entry] + self.sizes[item]
+        return text[inside], item[inside], diagonal[inside]
 
     def matches(self, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, first byte, end byte, edits) of every item found in each text, at its best place."""
-        text = letters(*utf8(column))
+        text = shortened(letters(*utf8(column)), int((self.sizes + self.budget).max(initial=0)))
         data, bounds = text.data, text.bounds
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         size = np.diff(bounds)
         for t in np.flatnonzero((size > 0) & (size < GRAM)).tolist() if self.tiny else ():
             begin, end = int(bounds[t]), int(bounds[t + 1])
             best |= {(t, i): (0, begin, end) for i in self.tiny.get(data[begin:end].tobytes(), ())}
-        for t, i, first in zip(*(x.tolist() for x in self.regions(data, bounds))):
+        for t, i, first in self.regions(data, bounds):
             item = self.data[self.bounds[i] : self.bounds[i + 1]]
             budget = int(self.budget[i])
             low = max(int(bounds[t]), int(bounds[t]) + first - budget)
+            if (0, low) >= best.get((t, i), (budget + 1, 0, 0))[:2]:
+                continue  # nothing there can be better
             high = min(int(bounds[t + 1]), int(bounds[t]) + first + 2 * (budget + 1) + len(item) + budget)
             edits, begin, end = align(item, data[low:high], budget)
             if edits <= budget and (edits, low + begin) < best.get((t, i), (budget + 1, 0, 0))[:2]:
@@ -119,26 +136,75 @@ class Passages:
 
 
 def align(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int]:
-    """The fewest edits that turn some part of ``region`` into ``item``, and that part's bounds.
+    """The fewest edits that turn some part of ``region`` into ``item``, and that part's bounds; more than ``budget`` if there is none.
 
-    The region is only a few budgets longer than the item, so the columns that
-    an alignment can start from are the band, and each row is one vector step.
+    Only the band of diagonals that can be left and reached again within the
+    budget is computed. Each byte of the item is one vector step over the band.
+    A cell holds its edits and the start of its alignment as one number, less
+    ``scale`` for each place in the band, which makes a step along the region free.
     """
-    n = len(region)
-    raw = region.tobytes().find(item.tobytes())
-    if raw >= 0:
-        return 0, raw, raw + len(item)
-    steps = np.arange(n + 1)
-    cost, start = np.zeros(n + 1, np.int64), steps.copy()
+    n, m = len(region), len(item)
+    whole = region.tobytes().find(item.tobytes())
+    if whole >= 0:
+        return 0, whole, whole + m
+    band = n - m + 2 * budget + 1
+    if n < m - budget:
+        return budget + 1, 0, 0
+    around = np.full(m + band, 256, np.int16)  # no byte equals 256, so what lies outside the region costs an edit
+    around[budget : budget + n] = region
     scale = n + 1
+    places = np.arange(band)
+    slant = places * scale
+    cell = np.clip(places - budget, 0, n) - slant
     for k, byte in enumerate(item):
-        down = np.concatenate([[(k + 1) * scale], np.minimum(cost[:-1] * scale + start[:-1] + (region != byte) * scale, cost[1:] * scale + start[1:] + scale)])
-        along = np.minimum.accumulate(down - steps * scale) + steps * scale
-        cost, start = np.divmod(along, scale)
-        if cost.min() > budget:
+        step = cell + (around[k : k + band] != byte) * scale
+        np.minimum(step[:-1], cell[1:] + 2 * scale, out=step[:-1])
+        cell = np.minimum.accumulate(step)
+        if k % 64 == 63 and (cell + slant).min() >= (budget + 1) * scale:
+            return budget + 1, 0, 0
+    edits, start = np.divmod(cell + slant, scale)
+    end = int(edits.argmin())
+    return int(edits[end]), int(start[end]), min(max(end - budget + m, 0), n)
+
+
+def shortened(text: Letters, longest: int) -> Letters:
+    """``text`` without the middle of long repetitions, such as rows of zeros; every part of up to ``longest`` bytes still occurs.
+
+    Where up to ``LONGEST_PERIOD`` bytes repeat over and over, so much is kept at
+    both ends that each part that could be an item lies on one side of the cut.
+    """
+    for period in range(1, LONGEST_PERIOD + 1):
+        data, bounds = text.data, text.bounds
+        most = 2 * (longest + period)
+        if np.diff(bounds).max(initial=0) <= most + period:
             break
-    end = int(cost.argmin())
-    return int(cost[end]), int(start[end]), end
+        same = data[period:] == data[:-period]
+        blocks = same[: len(same) // (most // 2) * (most // 2)].reshape(-1, most // 2)
+        if not blocks.all(axis=1).any():
+            continue  # a long repetition would fill a block
+        new = np.ones(len(data) + 1, bool)
+        new[period:-1] = ~same
+        for p in range(period):  # a text's first bytes repeat nothing
+            new[np.minimum(bounds + p, len(data))] = True
+        edges = np.flatnonzero(new)
+        long = np.flatnonzero(np.diff(edges) > most + period)
+        kept = np.ones(len(data), bool)
+        for a, b in zip(edges[long].tolist(), edges[long + 1].tolist()):
+            extra = (b - a - most) // period * period
+            kept[a + most // 2 : a + most // 2 + extra] = False
+        text = Letters(data[kept], np.concatenate([[0], np.cumsum(kept)])[bounds], text.begin[kept], text.end[kept])
+    return text
+
+
+def _totals(keys: np.ndarray, known: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys among ``keys`` and ``known``, and how often each occurs; a known one already has a count."""
+    distinct, found = np.unique(keys, return_counts=True)
+    if not len(known):
+        return distinct, found
+    both, place = np.unique(np.concatenate([distinct, known]), return_inverse=True)
+    total = np.zeros(len(both), np.int64)
+    np.add.at(total, place, np.concatenate([found, counts]))
+    return both, total
 
 
 def find_passages(

@@ -98,3 +98,39 @@ def test_short_items_are_found_without_edits(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(0, 0, 0), (2, 1, 0), (5, 3, 0)]
     place = next(r for r in found if r.doc_id == 0)
     assert texts[0].encode()[place.first_byte : place.end_byte] == b"WHAT IS\n12 x 12"
+
+
+def test_long_repetitions_are_found_at_their_best_place():
+    items = ["0" * 60, "0" * 40 + " name the nine red planets of the old song", "say hahahahahahahahahahahahahahahahahaha and go"]
+    data = [folded(x) for x in items]
+    index = d.Passages([0, 1, 2], np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    texts = ["x" + "0" * 2_000_000 + items[1][40:], "ha" * 500_000 + " and go", "say " + "ha" * 300_000, "12" * 9 + "0" * 59]
+    found = {(t, i): (begin, end, edits) for t, i, begin, end, edits in index.matches(pa.array(texts))}
+    assert found[0, 0] == (1, 61, 0)
+    assert found[0, 1] == (1 + 2_000_000 - 40, len(texts[0]), 0)
+    assert found[1, 2][2] == fewest_edits(data[2], b"ha" * 40 + b"andgo") and found[1, 2][1] == len(texts[1])
+    assert found[3, 0][2] == 1
+    assert set(found) == {(0, 0), (0, 1), (1, 2), (3, 0)}
+
+
+def test_portions_of_shared_grams_give_the_same_matches(monkeypatch):
+    phrase = "answer the following question about the text "
+    data = [folded(phrase + prose(i, 12)) for i in range(40)]
+    index = d.Passages(list(range(40)), np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    texts = pa.array([" ".join(edited(phrase + prose(i + k, 12), k, k) for k in range(5)) for i in range(0, 40, 5)])
+    whole = list(index.matches(texts))
+    monkeypatch.setattr(d, "HITS_AT_ONCE", 50)
+    assert list(index.matches(texts)) == whole and len(whole) >= 40
+
+
+def test_alignment_equals_the_full_table():
+    rng = random.Random(8)
+    for _ in range(400):
+        item = "".join(rng.choices("abc", k=rng.randint(3, 30)))
+        region = prose(rng.randrange(99), 1, "a b c")[: rng.randrange(4)] + edited(item, rng.randrange(4), rng.random()) + "".join(rng.choices("abc", k=rng.randrange(6)))
+        budget = rng.randrange(4)
+        a, b = item.encode(), region.encode()
+        edits, begin, end = d.align(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8), min(budget, len(item)))
+        assert min(edits, budget + 1) == min(fewest_edits(a, b), budget + 1)
+        if edits <= budget:
+            assert fewest_edits(b[begin:end], a) <= edits and abs(end - begin - len(a)) <= edits
