@@ -72,13 +72,22 @@ def bit_parallel_distance(a: Column, b: Column, edits: int = EDITS) -> Column:
     Each step takes one character of ``b`` and moves a band of 2 * edits + 1
     rows down one place; the band's vertical differences are two bit sets. The
     lower edge is followed until it meets the end of ``a``, then that row is.
+    Both texts are split into characters once, before the first step.
     """
+    n, m = F.char_length(a), F.char_length(b)
+    near = (F.abs(n - m) <= edits) & (n > 0) & (m > 0)
+    split = F.when(near, F.array(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b"), n.alias("n"), m.alias("m"))))
+    found = F.transform(split, lambda t: _band_distance(t["a"], t["b"], t["n"], t["m"], edits))[0]
+    return F.when(F.abs(n - m) > edits, edits + 1).when(m == 0, n).when(n == 0, m).otherwise(found)
+
+
+def _band_distance(rows: Column, letters: Column, n: Column, m: Column, edits: int) -> Column:
+    """``bit_parallel_distance`` of two arrays of n and m characters, neither empty."""
     width = 2 * edits + 1
     full = (1 << width) - 1
-    rows, n, m = F.split(a, ""), F.char_length(a), F.char_length(b)
 
     def step(state: Column, j: Column) -> Column:
-        letter = F.substr(b, j + 1, F.lit(1))
+        letter = F.get(letters, j)
         meets = None
         for k in range(width):
             row = j + k - edits
@@ -114,9 +123,7 @@ def bit_parallel_distance(a: Column, b: Column, edits: int = EDITS) -> Column:
     start = F.struct(
         F.lit(full - ((1 << edits) - 1)).alias("up"), F.lit(0).alias("down"), F.least(F.lit(edits), n).alias("distance")
     )
-    steps = F.when(m > 0, F.sequence(F.lit(0), m - 1)).otherwise(F.array().cast("array<int>"))
-    found = F.aggregate(steps, start, step)["distance"]
-    return F.when(F.abs(n - m) > edits, edits + 1).when(m == 0, n).when(n == 0, m).otherwise(found)
+    return F.aggregate(F.sequence(F.lit(0), m - 1), start, step)["distance"]
 
 
 def _common_start(a: Column, b: Column, most: Column) -> Column:

@@ -68,3 +68,10 @@ def test_removal_keeps_other_columns_and_untouched_texts(spark):
 def test_a_letter_that_grows_in_lower_case_is_one_edit(spark):
     docs = documents(spark, ["Istanbul is the largest city", "İstanbul is the largest city"])
     assert [tuple(r) for r in d.repeated_lines(docs).collect()] == [(1, 0, 0, 0, False)]
+
+
+def test_very_long_lines_with_an_edit_at_each_end(spark):
+    line = prose(1, 15_000)
+    docs = documents(spark, [line, "x" + line + "x", "xy" + line + "x"])
+    assert len(line) > 100_000
+    assert [tuple(r) for r in sorted(d.repeated_lines(docs).collect())] == [(1, 0, 0, 0, False), (2, 0, 1, 0, False)]
