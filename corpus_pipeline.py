@@ -16,6 +16,9 @@ from pointmend.session import materialize
 
 # A text whose languages are mixed beyond this mean probability is rejected, as is one without letters.
 LEAST_LANGUAGE_SCORE = 0.4
+# Rows that executors hand to Python at a time: whole texts are long, and Spark's default is meant for short rows.
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def with_own_ids(docs: DataFrame) -> DataFrame:
@@ -36,8 +39,15 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
     return materialize(alone.select(*docs.columns).unionByName(one.select(*docs.columns)), "own-ids")
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """Let the session send at most ``BATCH_ROWS`` rows to Python at a time; a smaller setting stays."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labels of ``docs`` teach; missing labels and ids are filled in."""
+    in_small_batches(spark)
     docs = with_own_ids(docs)
     found = language_id.identify(docs, language_id.learn(docs))
     sure = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
