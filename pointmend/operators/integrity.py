@@ -178,23 +178,26 @@ def flag_rows(tables) -> dict[str, DataFrame]:
     return out
 
 
-def copy_groups(df: DataFrame) -> DataFrame:
-    """Sets of rows equal in every column but row_id, with more than one row.
+def _possible_copies(df: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The rows whose 64-bit hash over every column but row_id occurs more than once, and the columns to compare them by.
 
-    Only 64-bit row hashes are shuffled to find candidate sets (a partial
-    aggregate); the full rows of colliding hashes are then grouped exactly,
-    with binary columns compared by their SHA-256 digest, so image bytes and
-    long texts of unique rows never cross the network. ``extra`` = rows beyond
-    the first.
+    Only hashes are shuffled to find them (a partial aggregate). Binary columns
+    are compared by their SHA-256 digest, so image bytes and long texts of
+    unique rows never cross the network.
     """
     others = [c for c in df.columns if c != "row_id"]
     binary = {f.name for f in df.schema.fields if f.dataType.typeName() == "binary"}
     h = F.xxhash64(*[F.col(c) for c in others])
     repeated = df.groupBy(h.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
-    cand = df.withColumn("_h", h).join(repeated, "_h", "left_semi")
-    keys = [F.sha2(F.col(c), 256).alias(c) if c in binary else F.col(c) for c in others]
+    rows = df.withColumn("_h", h).join(repeated, "_h", "left_semi")
+    return rows, [F.sha2(F.col(c), 256).alias(c) if c in binary else F.col(c) for c in others]
+
+
+def copy_groups(df: DataFrame) -> DataFrame:
+    """Sets of rows equal in every column but row_id, with more than one row; ``extra`` = rows beyond the first."""
+    rows, keys = _possible_copies(df)
     return (
-        cand.groupBy(*keys)
+        rows.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .filter(F.col("_rows") > 1)
         .withColumn("extra", (F.col("_rows") - 1).cast("long"))
@@ -202,6 +205,31 @@ def copy_groups(df: DataFrame) -> DataFrame:
     )
 
 
+def extra_copies(df: DataFrame) -> DataFrame:
+    """(row_id, row_json) of every row that repeats another in all columns but row_id; of each set, the smallest row_id stays out.
+
+    Tables without row_id give null there.
+    Sets are never gathered: their first row_id comes from a partial aggregate
+    and is joined back. Rows that share even the row_id count one by one.
+    """
+    rows, keys = _possible_copies(df)
+    content = F.sha2(F.to_json(F.struct(*keys)), 256).alias("_content")
+    kept = F.to_json(F.struct(*[c for c in df.columns if c != "data"]))
+    row_id = F.col("row_id") if "row_id" in df.columns else F.lit(None).cast("long").alias("row_id")
+    each = rows.select(content, row_id, kept.alias("row_json")).groupBy("_content", "row_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("row_json").alias("row_json")
+    )
+    first = each.groupBy("_content").agg(F.min("row_id").alias("_first"), F.sum("_rows").alias("_all")).filter("_all > 1")
+    extra = F.col("_rows") - F.col("row_id").eqNullSafe(F.col("_first")).cast("int")
+    return (
+        each.join(first, "_content")
+        .withColumn("_extra", extra)
+        .filter("_extra > 0")
+        .select("row_id", "row_json", F.explode(F.sequence(F.lit(1), F.col("_extra").cast("int"))).alias("_copy"))
+        .drop("_copy")
+    )
+
+
 def load_checks(tables, flagged: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per (table_name, check): number of failing rows; inapplicable checks omitted, zeros kept."""
     flagged = flagged or flag_rows(tables)
@@ -225,8 +253,8 @@ def load_checks(tables, flagged: dict[str, DataFrame] | None = None) -> DataFram
 def quarantined(tables, flagged: dict[str, DataFrame] | None = None) -> DataFrame:
     """Failing rows of every table as (table_name, failed_checks, extra_copies, row_json).
 
-    Row-level failures give one line per row; each physical-copy set gives one
-    line carrying its number of extra copies. Image bytes are left out.
+    Row-level failures give one line per row, and so does each extra physical
+    copy, with ``extra_copies`` 1. Image bytes are left out.
     """
     flagged = flagged or flag_rows(tables)
     parts = []
@@ -246,14 +274,12 @@ def quarantined(tables, flagged: dict[str, DataFrame] | None = None) -> DataFram
             )
         )
     for name, df in _named_tables(tables).items():
-        groups = copy_groups(df)
-        data = [c for c in groups.columns if c not in ("extra", "data")]
         parts.append(
-            groups.select(
+            extra_copies(df).select(
                 F.lit(name).alias("table_name"),
                 F.array(F.lit("physical_copy")).alias("failed_checks"),
-                F.col("extra").alias("extra_copies"),
-                F.to_json(F.struct(*data)).alias("row_json"),
+                F.lit(1).cast("long").alias("extra_copies"),
+                "row_json",
             )
         )
     out = parts[0]

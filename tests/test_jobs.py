@@ -82,6 +82,19 @@ def test_load_job_quarantines_every_failing_row(spark, folders):
             assert copies.get(table, 0) == n
         else:
             assert got.get((table, check), 0) == n
+    lines = q.filter(F.col("extra_copies") > 0).select("table_name", "extra_copies", F.get_json_object("row_json", "$.row_id").alias("row_id")).collect()
+    assert lines and all(r.extra_copies == 1 for r in lines)
+    assert all(r.row_id is not None for r in lines if r.table_name in ("bases", "ocupacoes"))
+
+
+def test_each_extra_copy_is_a_row_of_its_own(spark):
+    from pointmend.operators.integrity import extra_copies
+
+    image, other = bytearray(b"\x01\x02"), bytearray(b"\x01\x03")
+    rows = [(7, "a", image), (3, "a", image), (5, "a", image), (4, "a", other), (8, None, None), (9, None, None), (9, None, None), (1, "b", image)]
+    table = spark.createDataFrame(rows, "row_id long, name string, data binary")
+    assert sorted(r.row_id for r in extra_copies(table).collect()) == [5, 7, 9, 9]
+    assert {r.row_json for r in extra_copies(table).filter("row_id = 5").collect()} == {'{"row_id":5,"name":"a"}'}
 
 
 def test_strict_mode_refuses_to_publish_when_a_rule_fails(spark, folders):
