@@ -32,6 +32,7 @@ BLOCK_BYTES = 4 << 20
 TABLE_BITS = 22
 HITS_AT_ONCE = 1 << 20
 LONGEST_PERIOD = 8
+LEFT_OF_REPETITION = 4096
 MATCHES = "doc_id long, item_id long, first_byte long, end_byte long, edits int, item_bytes int"
 
 
@@ -172,18 +173,23 @@ def shortened(text: Letters, longest: int) -> Letters:
 
     Where up to ``LONGEST_PERIOD`` bytes repeat over and over, so much is kept at
     both ends that each part that could be an item lies on one side of the cut.
+    Short repetitions cost less than cutting them.
     """
     for period in range(1, LONGEST_PERIOD + 1):
         data, bounds = text.data, text.bounds
-        most = 2 * (longest + period)
+        most = 2 * max(longest + period, LEFT_OF_REPETITION)
         if np.diff(bounds).max(initial=0) <= most + period:
             break
-        same = data[period:] == data[:-period]
-        blocks = same[: len(same) // (most // 2) * (most // 2)].reshape(-1, most // 2)
-        if not blocks.all(axis=1).any():
-            continue  # a long repetition would fill a block
+        block = most // 2
+        at = np.arange(0, len(data) - period - block + 1, block)
+        for k in range(block):  # a long repetition fills a block; most blocks are ruled out by their first bytes
+            at = at[data[at + k] == data[at + k + period]]
+            if not len(at):
+                break
+        if not len(at):
+            continue
         new = np.ones(len(data) + 1, bool)
-        new[period:-1] = ~same
+        new[period:-1] = data[period:] != data[:-period]
         for p in range(period):  # a text's first bytes repeat nothing
             new[np.minimum(bounds + p, len(data))] = True
         edges = np.flatnonzero(new)
@@ -191,7 +197,7 @@ def shortened(text: Letters, longest: int) -> Letters:
         kept = np.ones(len(data), bool)
         for a, b in zip(edges[long].tolist(), edges[long + 1].tolist()):
             extra = (b - a - most) // period * period
-            kept[a + most // 2 : a + most // 2 + extra] = False
+            kept[a + block : a + block + extra] = False
         text = Letters(data[kept], np.concatenate([[0], np.cumsum(kept)])[bounds], text.begin[kept], text.end[kept])
     return text
 
