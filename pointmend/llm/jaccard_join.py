@@ -13,7 +13,9 @@ different components are then compared one by one, so no link is lost. Among
 them, documents with too many shingles of their own to be similar to any that
 they meet are left out first; copies edited beyond the bound are mostly such.
 So are tokens that come too late in a set: the first token that two similar
-sets share has all that they share behind it.
+sets share has all that they share behind it. Of large groups that are
+alike but not alike enough, most pairs are told apart by outlines of fixed
+size, which differ in no more bits than the sets differ in shingles.
 Exact copies of a set stand for each other throughout.
 """
 
@@ -41,6 +43,9 @@ ORDERS = (11, 12)
 FILTER_BITS = 1 << 22
 LEAST_PARTS = 24
 PART_TOKENS = 1 << 20
+OUTLINE_WORDS = 16
+OUTLINE_TYPE = pa.struct([(f"w{k}", pa.int64()) for k in range(OUTLINE_WORDS)])
+OUTLINE_SCHEMA = f"struct<{', '.join(f'w{k}: long' for k in range(OUTLINE_WORDS))}>"
 
 
 def shingle_sets(column: pa.Array, size: int = WORDS) -> list[np.ndarray]:
@@ -92,12 +97,19 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def outlines(sets: list[np.ndarray]) -> np.ndarray:
+    """Each set's outline, one row of 64-bit words: every shingle flips one bit, so a shingle that two sets share cancels out."""
+    size = 64 * OUTLINE_WORDS
+    flips = (np.bincount((mix(s, 6) % np.uint64(size)).astype(np.int64), minlength=size).astype(np.uint8) & 1 for s in sets)
+    return np.frombuffer(b"".join(np.packbits(f).tobytes() for f in flips), np.int64).reshape(-1, OUTLINE_WORDS)
+
+
 def _profile(rows: DataFrame) -> DataFrame:
-    """Two kinds of rows: each document's set size and digest, and buckets of shingles that stand out in a part of the corpus."""
+    """Two kinds of rows: each document's set size, digest and outline, and buckets of shingles that stand out in a part of the corpus."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_encoders()
-        names = ["doc_id", "n_shingles", "digest", "check", "bucket", "seen"]
+        names = ["doc_id", "n_shingles", "digest", "check", "outline", "bucket", "seen"]
         counts, total = np.zeros(1 << BUCKET_BITS, np.int64), 0
         for batch in batches:
             for part in slices(batch, "text"):
@@ -108,13 +120,14 @@ def _profile(rows: DataFrame) -> DataFrame:
                     total += len(tokens)
                 sizes = np.array([len(s) for s in sets], np.int64)
                 sums = [np.array([mix(s, k).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for k in (1, 2)]
+                outline = pa.StructArray.from_arrays([pa.array(w) for w in outlines(sets).T], fields=list(OUTLINE_TYPE))
                 none = pa.nulls(len(sets), pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes), *map(pa.array, sums), none, none], names=names)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes), *map(pa.array, sums), outline, none, none], names=names)
         loud = np.flatnonzero(counts > max(4, STANDS_OUT * total / len(counts)))
         none = pa.nulls(len(loud), pa.int64())
-        yield pa.RecordBatch.from_arrays([none] * 4 + [pa.array(loud), pa.array(counts[loud])], names=names)
+        yield pa.RecordBatch.from_arrays([none] * 4 + [pa.nulls(len(loud), OUTLINE_TYPE), pa.array(loud), pa.array(counts[loud])], names=names)
 
-    return rows.mapInArrow(read, "doc_id long, n_shingles long, digest long, check long, bucket long, seen long")
+    return rows.mapInArrow(read, f"doc_id long, n_shingles long, digest long, check long, outline {OUTLINE_SCHEMA}, bucket long, seen long")
 
 
 def _prefix_keys(tokens: np.ndarray, level: np.ndarray, percent: int) -> np.ndarray:
@@ -237,11 +250,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     apart = shared.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     split = apart.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("token")
     apart = materialize(apart.join(split, "token"), "open-tokens")
-    apart = _with_partners(apart, _shingles_alone(apart, rows, documents, levels), percent)
-    apart = apart.withColumn("most", F.least("most", F.col("n") - F.col("place"))).drop("place")
-    x, y = (apart.select("token", F.col("id").alias(c), *(F.col(k).alias(f"{c}_{k}") for k in ("n", "most", "label"))) for c in "ab")
+    once = documents.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows = 1")
+    single = documents.join(once, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "outline")
+    apart = _with_partners(apart, _shingles_alone(apart, rows, levels).join(single, "id", "left_semi"), percent)
+    apart = apart.withColumn("most", F.least("most", F.col("n") - F.col("place"))).drop("place").join(single, "id", "left")
+    x, y = (apart.select("token", F.col("id").alias(c), *(F.col(k).alias(f"{c}_{k}") for k in ("n", "most", "label", "outline"))) for c in "ab")
     enough = f"least(a_most, b_most) * {100 + percent} >= {percent} * (a_n + b_n)"
-    met = x.join(y, (x["token"] == y["token"]) & F.expr(f"a < b and a_label != b_label and {enough}"))
+    differ = " + ".join(f"bit_count(a_outline.w{k} ^ b_outline.w{k})" for k in range(OUTLINE_WORDS))
+    close = f"coalesce(({differ}) * {100 + percent} <= {100 - percent} * (a_n + b_n), true)"
+    met = x.join(y, (x["token"] == y["token"]) & F.expr(f"a < b and a_label != b_label and {enough} and {close}"))
     more = materialize(met.select("a", "b").distinct().join(drawn, ["a", "b"], "left_anti"), "open-pairs")
     if more.limit(1).count():
         links = materialize(links.unionByName(_verified(more, rows, percent)), "links")
@@ -264,12 +281,12 @@ def _promising(met: DataFrame, percent: int) -> DataFrame:
     return met.groupBy("a", "b", "low_n", "high_n").agg(F.count("*").alias("common")).filter(F.col("common") + rest >= needed).select("a", "b")
 
 
-def _shingles_alone(apart: DataFrame, rows: DataFrame, documents: DataFrame, levels: np.ndarray) -> DataFrame:
+def _shingles_alone(apart: DataFrame, rows: DataFrame, levels: np.ndarray) -> DataFrame:
     """(id, alone): at least how many shingles of each document in ``apart`` no other one there holds.
 
     Shingles are dealt by hash, packed in arrays, and counted part by part.
-    Frequent ones stay at home: they are not alone. An id with several rows is
-    left out, since its shingles are those of more than one set.
+    Frequent ones stay at home: they are not alone. An id with several rows
+    gets the shingles of all its sets.
     """
     ids = materialize(apart.select("id", "n").distinct(), "open-documents")
     total = ids.agg(F.sum("n").alias("n")).first().n or 0
@@ -298,9 +315,7 @@ def _shingles_alone(apart: DataFrame, rows: DataFrame, documents: DataFrame, lev
         return pa.table({"id": found, "alone": alone.astype(np.int64)})
 
     dealt = _map_meant(ids, rows, deal, "part int, tokens binary, holders binary")
-    alone = dealt.groupBy("part").applyInArrow(count, "id long, alone long").groupBy("id").agg(F.sum("alone").alias("alone"))
-    once = documents.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("rows")).filter("rows = 1")
-    return alone.join(once, "id", "left_semi")
+    return dealt.groupBy("part").applyInArrow(count, "id long, alone long").groupBy("id").agg(F.sum("alone").alias("alone"))
 
 
 def _with_partners(apart: DataFrame, alone: DataFrame, percent: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 
 from pointmend.llm import jaccard_join as j
@@ -64,6 +65,35 @@ def test_split_groups_give_the_same(spark, monkeypatch):
     assert sorted(map(tuple, j.near_duplicates(documents(spark, texts)).collect())) == brute_force(texts)
 
 
+def test_half_similar_groups_leave_few_pairs(spark, monkeypatch):
+    rng = random.Random(3)
+    base, texts = prose(5, 300).split(), []
+    for _ in range(40):
+        words = list(base)
+        for place in rng.sample(range(300), 7):
+            words[place] = f"new{rng.randrange(10**6)}"
+        texts += [" ".join(words), " ".join(words[:-1])]
+    expected, counts, write = brute_force(texts), {}, j.materialize
+    assert len({c for _, _, c in expected}) > 20
+
+    def counted(df, name):
+        written = write(df, name)
+        counts[name] = written.count()
+        return written
+
+    monkeypatch.setattr(j, "materialize", counted)
+    assert sorted(map(tuple, j.near_duplicates(documents(spark, texts)).collect())) == expected
+    assert counts["open-pairs"] < 5 * len(texts)
+
+
+def test_outlines_differ_no_more_than_the_sets():
+    sets = j.shingle_sets(pa.array(corpus()))
+    lines = j.outlines(sets)
+    for a in range(0, len(sets), 5):
+        for b in range(a, len(sets), 7):
+            assert np.bitwise_count((lines[a] ^ lines[b]).view(np.uint64)).sum() <= len(np.setxor1d(sets[a], sets[b]))
+
+
 def test_shingle_sets_equal_plain_ones():
     texts = corpus()
     assert [len(s) for s in j.shingle_sets(pa.array(texts))] == [len(plain_set(t)) for t in texts]
