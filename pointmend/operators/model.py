@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,8 +101,12 @@ def score_registrations(bases: DataFrame, merge_log: DataFrame) -> DataFrame:
         return rows.withColumn("score", F.lit(float(kinds.get(1, 0) > 0)))
     vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regression = LogisticRegression(featuresCol="features", labelCol="duplicate", maxIter=50, regParam=0.001)
-    model = Pipeline(stages=[vector, regression]).fit(learned)
-    return model.transform(rows).withColumn("score", vector_to_array("probability")[1]).select(*rows.columns, "score")
+    model = Pipeline(stages=[vector, regression]).fit(learned).stages[-1]
+    # The score is a plain expression of the few weights, so later steps don't carry the fitted model to their tasks.
+    weighed = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURES, model.coefficients):
+        weighed += F.col(name) * float(weight)
+    return rows.withColumn("score", 1 / (1 + F.exp(-weighed)))
 
 
 def evaluate_scores(scored: DataFrame) -> DataFrame:

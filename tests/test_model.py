@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pointmend.operators.model import evaluate_scores, registration_features, registrations, score_registrations
 from pointmend.plans import runs
@@ -43,6 +44,13 @@ def test_like_registrations_are_on_one_side_of_the_split(spark, folders):
         assert split.setdefault(key, r.held_out) == r.held_out
 
 
+def test_scores_need_no_fitted_model_in_tasks(spark, folders):
+    scored = score_registrations(*(read_table(spark, folders["sf0.01"], t) for t in ("bases", "merge_log")))
+    assert "UDF" not in scored._jdf.queryExecution().toString()
+    low, high = scored.agg(F.min("score"), F.max("score")).first()
+    assert 0 <= low < high <= 1
+
+
 def test_scores_tell_duplicates_apart(spark, folders):
     rows = runs.duplicate_registration_model_evaluation(spark, folders["sf0.01"]).collect()
     assert len(rows) == 10 and rows[0].auc > 0.6
