@@ -7,6 +7,8 @@ instead of being fanned out row by row.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from pointmend import config
 from pointmend.operators.history import current_view
 from pointmend.operators.ranking import oldest_per_group
 from pointmend.operators.report import photo_rows
+from pointmend.session import materialize, run_concurrently
 
 GLOBALID_RE = r"^\{[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\}$"
 
@@ -153,14 +156,18 @@ def flag_rows(tables) -> dict[str, DataFrame]:
 
     Checks: null_globalid, bad_globalid, and for child tables null_parent and
     unknown_parent (parent id in no version of the parent table; attachments
-    look in all four photo tables).
+    look in all four photo tables). Unknown parent ids are found first and
+    written, from the ids alone: usually they are few, and whole rows need not
+    be shuffled to meet them.
     """
     photos_all = photo_rows(tables.photos, current_only=False)
-    parent_ids = {
-        "ocupacoes": _ids(tables.bases, alias="_pid"),
-        "photo": _ids(tables.ocupacoes, alias="_pid"),
-        "attachments": _ids(photos_all, alias="_pid"),
+    links = {
+        "ocupacoes": (_ids(tables.ocupacoes, "parentglobalid"), _ids(tables.bases)),
+        "photo": (_ids(photos_all, "parentglobalid"), _ids(tables.ocupacoes)),
+        "attachments": (_ids(tables.attachments, "rel_globalid"), _ids(photos_all)),
     }
+    missing = [used.join(known, "_id", "left_anti") for used, known in links.values()]
+    unknown = dict(zip(links, run_concurrently(*[partial(materialize, m, "unknown-parents") for m in missing])))
     out = {}
     for name, df in _named_tables(tables).items():
         gid = F.col("globalid")
@@ -168,29 +175,31 @@ def flag_rows(tables) -> dict[str, DataFrame]:
         t = df
         parent_col = {"bases": None, "attachments": "rel_globalid"}.get(name, "parentglobalid")
         if parent_col:
-            pid = parent_ids["photo" if name.startswith("foto_") else name].withColumn("_known", F.lit(True))
-            t = t.join(pid, F.col(parent_col) == F.col("_pid"), "left").drop("_pid")
+            t = t.join(unknown["photo" if name.startswith("foto_") else name], F.col(parent_col) == F.col("_id"), "left")
             cols["null_parent"] = F.col(parent_col).isNull()
-            cols["unknown_parent"] = F.col(parent_col).isNotNull() & F.col("_known").isNull()
+            cols["unknown_parent"] = F.col("_id").isNotNull()
         for check, expr in cols.items():
             t = t.withColumn(f"_bad_{check}", F.coalesce(expr, F.lit(False)))
-        out[name] = t.drop("_known")
+        out[name] = t.drop("_id")
     return out
 
 
 def _possible_copies(df: DataFrame) -> tuple[DataFrame, list[Column]]:
     """The rows whose 64-bit hash over every column but row_id occurs more than once, and the columns to compare them by.
 
-    Only hashes are shuffled to find them (a partial aggregate). Binary columns
+    Only hashes are shuffled to find them (a partial aggregate). The repeated
+    ones are written, so that their size is known before whole rows are looked
+    up: few are sent to the rows instead of the rows to them. Binary columns
     are compared by their SHA-256 digest, so image bytes and long texts of
     unique rows never cross the network.
     """
     others = [c for c in df.columns if c != "row_id"]
-    binary = {f.name for f in df.schema.fields if f.dataType.typeName() == "binary"}
+    kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    compared = {"binary": lambda c: F.sha2(F.col(c), 256).alias(c), "double": lambda c: (F.col(c) + F.lit(0.0)).alias(c)}  # -0.0 equals 0.0
     h = F.xxhash64(*[F.col(c) for c in others])
     repeated = df.groupBy(h.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
-    rows = df.withColumn("_h", h).join(repeated, "_h", "left_semi")
-    return rows, [F.sha2(F.col(c), 256).alias(c) if c in binary else F.col(c) for c in others]
+    rows = df.withColumn("_h", h).join(materialize(repeated, "repeated-hashes"), "_h", "left_semi")
+    return rows, [compared.get(kinds[c], F.col)(c) for c in others]
 
 
 def copy_groups(df: DataFrame) -> DataFrame:
@@ -213,7 +222,7 @@ def extra_copies(df: DataFrame) -> DataFrame:
     and is joined back. Rows that share even the row_id count one by one.
     """
     rows, keys = _possible_copies(df)
-    content = F.sha2(F.to_json(F.struct(*keys)), 256).alias("_content")
+    content = F.sha2(F.to_json(F.struct("_h", *keys)), 256).alias("_content")
     kept = F.to_json(F.struct(*[c for c in df.columns if c != "data"]))
     row_id = F.col("row_id") if "row_id" in df.columns else F.lit(None).cast("long").alias("row_id")
     each = rows.select(content, row_id, kept.alias("row_json")).groupBy("_content", "row_id").agg(
@@ -230,24 +239,20 @@ def extra_copies(df: DataFrame) -> DataFrame:
     )
 
 
-def load_checks(tables, flagged: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Per (table_name, check): number of failing rows; inapplicable checks omitted, zeros kept."""
+def load_checks(tables, flagged: dict[str, DataFrame] | None = None, failing: DataFrame | None = None) -> DataFrame:
+    """Per (table_name, check): number of failing rows; inapplicable checks omitted, zeros kept.
+
+    ``failing`` are the tables' ``quarantined`` rows, if they are written
+    already: counting those saves a second pass over the tables.
+    """
     flagged = flagged or flag_rows(tables)
-    parts = []
-    for name, df in flagged.items():
-        checks = [c[len("_bad_"):] for c in df.columns if c.startswith("_bad_")]
-        agg = df.agg(*[F.count_if(F.col(f"_bad_{c}")).cast("long").alias(c) for c in checks])
-        stack = ", ".join(f"'{c}', `{c}`" for c in checks)
-        parts.append(
-            agg.selectExpr(f"'{name}' AS table_name", f"stack({len(checks)}, {stack}) AS (check, failing_rows)")
-        )
-    for name, df in _named_tables(tables).items():
-        copies = copy_groups(df).agg(F.coalesce(F.sum("extra"), F.lit(0)).cast("long").alias("failing_rows"))
-        parts.append(copies.select(F.lit(name).alias("table_name"), F.lit("physical_copy").alias("check"), "failing_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if failing is None:
+        failing = quarantined(tables, flagged)
+    checks = [(name, c[len("_bad_"):]) for name, df in flagged.items() for c in df.columns if c.startswith("_bad_")]
+    checks += [(name, "physical_copy") for name in flagged]
+    counts = failing.select("table_name", F.explode("failed_checks").alias("check")).groupBy("table_name", "check").agg(F.count(F.lit(1)).alias("failing_rows"))
+    every = tables.bases.sparkSession.createDataFrame(checks, "table_name string, check string")
+    return every.join(counts, ["table_name", "check"], "left").fillna(0, ["failing_rows"])
 
 
 def quarantined(tables, flagged: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -273,9 +278,10 @@ def quarantined(tables, flagged: dict[str, DataFrame] | None = None) -> DataFram
                 F.to_json(F.struct(*data)).alias("row_json"),
             )
         )
-    for name, df in _named_tables(tables).items():
+    named = _named_tables(tables)
+    for name, copies in zip(named, run_concurrently(*[partial(extra_copies, df) for df in named.values()])):
         parts.append(
-            extra_copies(df).select(
+            copies.select(
                 F.lit(name).alias("table_name"),
                 F.array(F.lit("physical_copy")).alias("failed_checks"),
                 F.lit(1).cast("long").alias("extra_copies"),

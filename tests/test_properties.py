@@ -187,6 +187,13 @@ def test_versioned_apply_laws(spark):
     assert out.count() == t.bases.count() + 1
 
 
+def test_load_checks_shuffle_no_whole_rows(spark, folders):
+    t = load_tables(spark, folders["sf0.01"])
+    flagged = integrity.flag_rows(t)
+    for df in (*flagged.values(), integrity._possible_copies(t.bases)[0]):
+        assert "Exchange hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_load_checks_equal_brute_force(spark, folders):
     import pyarrow.parquet as pq
     from collections import Counter
