@@ -35,14 +35,14 @@ from pointmend.session import materialize
 
 WORDS = 5
 PERCENT = 75
-BUCKET_BITS = 18
+BUCKET_BITS = 22
 STANDS_OUT = 8
 CLASS_SHIFT = 58
 UNSPLIT_CLASS = 13  # tokens seen more than 2**13 times are dealt to several groups
+ZONE = 1 << (CLASS_SHIFT - 2)  # tokens below it, a quarter of the rare ones, are listed for every set that has them
+ZONE_PART = -1
 ORDERS = (11, 12)
 FILTER_BITS = 1 << 22
-LEAST_PARTS = 24
-PART_TOKENS = 1 << 20
 OUTLINE_WORDS = 16
 OUTLINE_TYPE = pa.struct([(f"w{k}", pa.int64()) for k in range(OUTLINE_WORDS)])
 OUTLINE_SCHEMA = f"struct<{', '.join(f'w{k}: long' for k in range(OUTLINE_WORDS))}>"
@@ -110,13 +110,13 @@ def _profile(rows: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_encoders()
         names = ["doc_id", "n_shingles", "digest", "check", "outline", "bucket", "seen"]
-        counts, total = np.zeros(1 << BUCKET_BITS, np.int64), 0
+        counts, total = np.zeros(1 << BUCKET_BITS, np.int32), 0
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"))
                 if sets:
                     tokens = np.concatenate(sets)
-                    counts += np.bincount((tokens >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(counts))
+                    np.add.at(counts, (tokens >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 1)
                     total += len(tokens)
                 sizes = np.array([len(s) for s in sets], np.int64)
                 sums = [np.array([mix(s, k).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for k in (1, 2)]
@@ -125,39 +125,48 @@ def _profile(rows: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes), *map(pa.array, sums), outline, none, none], names=names)
         loud = np.flatnonzero(counts > max(4, STANDS_OUT * total / len(counts)))
         none = pa.nulls(len(loud), pa.int64())
-        yield pa.RecordBatch.from_arrays([none] * 4 + [pa.nulls(len(loud), OUTLINE_TYPE), pa.array(loud), pa.array(counts[loud])], names=names)
+        yield pa.RecordBatch.from_arrays([none] * 4 + [pa.nulls(len(loud), OUTLINE_TYPE), pa.array(loud), pa.array(counts[loud].astype(np.int64))], names=names)
 
     return rows.mapInArrow(read, f"doc_id long, n_shingles long, digest long, check long, outline {OUTLINE_SCHEMA}, bucket long, seen long")
 
 
-def _prefix_keys(tokens: np.ndarray, level: np.ndarray, percent: int) -> np.ndarray:
-    """The first tokens of a set, in the order that puts frequent shingles last; a key's top bits are its frequency level."""
+def _prefix_keys(tokens: np.ndarray, level: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The first tokens of a set, in the order that puts frequent shingles last, and how many lie in the zone.
+
+    A key's top bits are its frequency level. All tokens in the zone are given, also where the prefix ends before it does.
+    """
     keys = (level[tokens >> np.uint64(64 - BUCKET_BITS)].astype(np.uint64) << np.uint64(CLASS_SHIFT)) | (mix(tokens, 3) >> np.uint64(64 - CLASS_SHIFT))
-    size = prefix_length(len(tokens), percent)
-    return np.sort(np.partition(keys, size - 1)[:size] if size < len(keys) else keys)
+    in_zone = int(np.count_nonzero(keys < np.uint64(ZONE)))
+    size = max(prefix_length(len(tokens), percent), in_zone)
+    return np.sort(np.partition(keys, size - 1)[:size] if size < len(keys) else keys), in_zone
 
 
 def _prefix_tokens(rows: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
     """(token, part, doc_id, place) for every document's prefix under the order that puts frequent shingles last.
 
     A token's top bits tell how frequent it is; documents of very frequent
-    tokens are dealt to several parts.
+    tokens are dealt to several parts. One more row for each document, with
+    the part ``ZONE_PART``, holds the number of its tokens in the zone as its place.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["token", "part", "doc_id", "place"]
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
-                found = [_prefix_keys(s, levels, percent) for s in shingle_sets(part.column("text"))]
+                found, in_zone = zip(*(_prefix_keys(s, levels, percent) for s in shingle_sets(part.column("text"))))
                 sizes = np.array([len(x) for x in found])
                 of_row = np.repeat(np.arange(len(found)), sizes)
                 tokens = np.concatenate(found)
                 level = (tokens >> np.uint64(CLASS_SHIFT)).astype(np.int64)
-                doc_id = part.column("doc_id").take(pa.array(of_row))
+                ids = part.column("doc_id")
+                doc_id = ids.take(pa.array(of_row))
                 spread = mix(np.asarray(doc_id.fill_null(0)).astype(np.int64).view(np.uint64)).astype(np.uint32)
                 piece = spread % (1 << np.clip(level - UNSPLIT_CLASS, 0, 30))
                 place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 columns = [pa.array(tokens.view(np.int64)), pa.array(piece.astype(np.int32)), doc_id, pa.array(place.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, names=["token", "part", "doc_id", "place"])
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+                zone_part = pa.array(np.full(len(found), ZONE_PART, np.int32))
+                yield pa.RecordBatch.from_arrays([ids, zone_part, ids, pa.array(in_zone, pa.int32())], names=names)
 
     return rows.mapInArrow(read, "token long, part int, doc_id long, place int")
 
@@ -214,16 +223,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .withColumn("order", F.hash("doc_id"))
         .select(
             "token",
+            "part",
             "doc_id",
             "place",
             F.first("doc_id").over(group.rowsBetween(Window.unboundedPreceding, 0)).alias("leader"),
             F.lag("doc_id").over(group).alias("before"),
             F.lead("doc_id").over(group).alias("after"),
         )
-        .filter(F.col("before").isNotNull() | F.col("after").isNotNull() | (F.shiftrightunsigned("token", CLASS_SHIFT) > UNSPLIT_CLASS))
+        .filter(
+            F.col("before").isNotNull()
+            | F.col("after").isNotNull()
+            | (F.shiftrightunsigned("token", CLASS_SHIFT) > UNSPLIT_CLASS)
+            | (F.col("part") == ZONE_PART)
+        )
         .drop("after")
     )
-    tokens = materialize(tokens, "shared-tokens")
+    listed = materialize(tokens, "shared-tokens")
+    tokens = listed.filter(F.col("part") != ZONE_PART)
 
     leaders = Window.partitionBy("token").orderBy(F.hash("leader"), "leader")
     of_parts = (
@@ -252,8 +268,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     apart = materialize(apart.join(split, "token"), "open-tokens")
     once = documents.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows = 1")
     single = documents.join(once, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "outline")
-    apart = _with_partners(apart, _shingles_alone(apart, rows, levels).join(single, "id", "left_semi"), percent)
-    apart = apart.withColumn("most", F.least("most", F.col("n") - F.col("place"))).drop("place").join(single, "id", "left")
+    in_zone = listed.filter(F.col("part") == ZONE_PART).select(F.col("doc_id").alias("id"), F.col("place").alias("in_zone"))
+    apart = _with_partners(apart, in_zone.join(single, "id", "left_semi"), percent).join(single, "id", "left")
     x, y = (apart.select("token", F.col("id").alias(c), *(F.col(k).alias(f"{c}_{k}") for k in ("n", "most", "label", "outline"))) for c in "ab")
     enough = f"least(a_most, b_most) * {100 + percent} >= {percent} * (a_n + b_n)"
     differ = " + ".join(f"bit_count(a_outline.w{k} ^ b_outline.w{k})" for k in range(OUTLINE_WORDS))
@@ -281,54 +297,21 @@ def _promising(met: DataFrame, percent: int) -> DataFrame:
     return met.groupBy("a", "b", "low_n", "high_n").agg(F.count("*").alias("common")).filter(F.col("common") + rest >= needed).select("a", "b")
 
 
-def _shingles_alone(apart: DataFrame, rows: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(id, alone): at least how many shingles of each document in ``apart`` no other one there holds.
+def _with_partners(apart: DataFrame, in_zone: DataFrame, percent: int) -> DataFrame:
+    """``apart`` with the most shingles that a document can share from a token on (``most``), without those too unlike all that they meet.
 
-    Shingles are dealt by hash, packed in arrays, and counted part by part.
-    Frequent ones stay at home: they are not alone. An id with several rows
-    gets the shingles of all its sets.
-    """
-    ids = materialize(apart.select("id", "n").distinct(), "open-documents")
-    total = ids.agg(F.sum("n").alias("n")).first().n or 0
-    parts = max(LEAST_PARTS, -(-total // PART_TOKENS))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, "text", 1 << 20):
-                sets = shingle_sets(piece.column("text"))
-                if not sets:
-                    continue
-                tokens = np.concatenate(sets)
-                holder = np.repeat(piece.column("doc_id").to_numpy(), [len(s) for s in sets])
-                rare = levels[tokens >> np.uint64(64 - BUCKET_BITS)] == 0
-                tokens, holder = tokens[rare], holder[rare]
-                part = mix(tokens, 5) % np.uint64(parts)
-                order = np.argsort(part, kind="stable")
-                ends = np.searchsorted(part[order], np.arange(1, parts, dtype=np.uint64))
-                packed = [[x.tobytes() for x in np.split(values[order], ends)] for values in (tokens, holder)]
-                yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *(pa.array(x, pa.binary()) for x in packed)], names=["part", "tokens", "holders"])
-
-    def count(part: pa.Table) -> pa.Table:
-        tokens, holder = (np.frombuffer(b"".join(part[c].to_pylist()), t) for c, t in (("tokens", np.uint64), ("holders", np.int64)))
-        _, at, seen = np.unique(tokens, return_index=True, return_counts=True)
-        found, alone = np.unique(holder[at[seen == 1]], return_counts=True)
-        return pa.table({"id": found, "alone": alone.astype(np.int64)})
-
-    dealt = _map_meant(ids, rows, deal, "part int, tokens binary, holders binary")
-    return dealt.groupBy("part").applyInArrow(count, "id long, alone long").groupBy("id").agg(F.sum("alone").alias("alone"))
-
-
-def _with_partners(apart: DataFrame, alone: DataFrame, percent: int) -> DataFrame:
-    """``apart`` with the most shingles that a document can share (``most``), without those too unlike all that they meet.
-
-    A document with many shingles of its own can only reach the similarity
-    with a smaller one; where a token's smallest set is too large, it goes. So
-    does a token that comes too late in a set to be the first of enough shared ones.
+    Tokens of the zone are known for every set, so those that are not in
+    ``apart`` are shared with no other component. The rest must do for the
+    smaller of two similar sets to share most of itself; where a token has no
+    set that can be the smaller one, it goes. So does a token that comes too
+    late in a set to be the first of enough shared ones.
     """
-    known = apart.join(alone, "id", "left").withColumn("most", F.col("n") - F.coalesce("alone", F.lit(0))).drop("alone")
-    known = materialize(known, "open-tokens")
-    smallest = known.groupBy("token").agg(F.min("n").alias("smallest"))
-    left = known.join(smallest, "token").filter(f"least(most, n - place) * {100 + percent} >= {percent} * (n + smallest)").drop("smallest")
+    seen = apart.groupBy("id").agg(F.count_if(F.col("token") < ZONE).alias("open"))
+    alone = seen.join(in_zone, "id").select("id", (F.col("in_zone") - F.col("open")).alias("alone"))
+    most = F.col("n") - F.greatest(F.coalesce("alone", F.lit(0)), "place")
+    known = materialize(apart.join(alone, "id", "left").withColumn("most", most).drop("alone", "place"), "open-tokens")
+    smaller = known.filter(f"most * {100 + percent} >= {2 * percent} * n").groupBy("token").agg(F.min("n").alias("smallest"))
+    left = known.join(smaller, "token").filter(f"most * {100 + percent} >= {percent} * (n + smallest)").drop("smallest")
     left = materialize(left, "open-tokens")
     split = left.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("token")
     return left.join(split, "token")

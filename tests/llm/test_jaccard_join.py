@@ -86,6 +86,24 @@ def test_half_similar_groups_leave_few_pairs(spark, monkeypatch):
     assert counts["open-pairs"] < 5 * len(texts)
 
 
+def test_passage_of_many_long_documents_is_no_lead(spark, monkeypatch):
+    passage, texts = prose(8, 200), []
+    for k in range(60):
+        own = " ".join(f"{k}w{i}" for i in range(20_000))
+        texts.append(f"{own} {passage}" if k % 2 else own)
+    counts, write = {}, j.materialize
+
+    def counted(df, name):
+        written = write(df, name)
+        counts[name] = written.count()
+        return written
+
+    monkeypatch.setattr(j, "materialize", counted)
+    found = j.near_duplicates(documents(spark, texts).coalesce(1)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(k, k) for k in range(60)]
+    assert counts["shared-tokens"] == 0
+
+
 def test_outlines_differ_no_more_than_the_sets():
     sets = j.shingle_sets(pa.array(corpus()))
     lines = j.outlines(sets)
