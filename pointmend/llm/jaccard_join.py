@@ -41,6 +41,7 @@ CLASS_SHIFT = 58
 UNSPLIT_CLASS = 13  # tokens seen more than 2**13 times are dealt to several groups
 ZONE = 1 << (CLASS_SHIFT - 2)  # tokens below it, a quarter of the rare ones, are listed for every set that has them
 ZONE_PART = -1
+EARLIER = 4
 ORDERS = (11, 12)
 FILTER_BITS = 1 << 22
 OUTLINE_WORDS = 16
@@ -116,7 +117,7 @@ def _profile(rows: DataFrame) -> DataFrame:
                 sets = shingle_sets(part.column("text"))
                 if sets:
                     tokens = np.concatenate(sets)
-                    np.add.at(counts, (tokens >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 1)
+                    np.add.at(counts, (tokens >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), np.int32(1))
                     total += len(tokens)
                 sizes = np.array([len(s) for s in sets], np.int64)
                 sums = [np.array([mix(s, k).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for k in (1, 2)]
@@ -255,7 +256,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     near = near.join(one, "a").join(other, "b").filter(f"a1 != b1 and {fits}")
     near = near.select(*_ordered("a1", "b1"), F.least("an", "bn").alias("low_n"), F.greatest("an", "bn").alias("high_n")).distinct()
 
-    shared = tokens.join(known, "doc_id").select("token", F.col("first").alias("id"), "n", "place").distinct()
+    shared = tokens.join(known.filter("doc_id = first"), "doc_id").select("token", F.col("first").alias("id"), "n", "place").distinct()
     several = shared.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low != high").select("token")
     shared = materialize(shared.join(several, "token"), "shared-tokens")
     of_a, of_b = shared.select(F.col("id").alias("a"), "token"), shared.select(F.col("id").alias("b"), "token")
@@ -270,12 +271,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     single = documents.join(once, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "outline")
     in_zone = listed.filter(F.col("part") == ZONE_PART).select(F.col("doc_id").alias("id"), F.col("place").alias("in_zone"))
     apart = _with_partners(apart, in_zone.join(single, "id", "left_semi"), percent).join(single, "id", "left")
-    x, y = (apart.select("token", F.col("id").alias(c), *(F.col(k).alias(f"{c}_{k}") for k in ("n", "most", "label", "outline"))) for c in "ab")
-    enough = f"least(a_most, b_most) * {100 + percent} >= {percent} * (a_n + b_n)"
-    differ = " + ".join(f"bit_count(a_outline.w{k} ^ b_outline.w{k})" for k in range(OUTLINE_WORDS))
-    close = f"coalesce(({differ}) * {100 + percent} <= {100 - percent} * (a_n + b_n), true)"
-    met = x.join(y, (x["token"] == y["token"]) & F.expr(f"a < b and a_label != b_label and {enough} and {close}"))
-    more = materialize(met.select("a", "b").distinct().join(drawn, ["a", "b"], "left_anti"), "open-pairs")
+    more = materialize(_meetings(apart, percent).distinct().join(drawn, ["a", "b"], "left_anti"), "open-pairs")
     if more.limit(1).count():
         links = materialize(links.unionByName(_verified(more, rows, percent)), "links")
         labels = connected_components(_ends(links), links)
@@ -317,6 +313,23 @@ def _with_partners(apart: DataFrame, in_zone: DataFrame, percent: int) -> DataFr
     return left.join(split, "token")
 
 
+def _meetings(apart: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of documents that share a token of ``apart``, lie in different components and may be similar by sizes and outlines.
+
+    Two documents meet at the first token that they share, and not again
+    where one of the last few before a token was shared already.
+    """
+    past = Window.partitionBy("id").orderBy("token")
+    earlier = F.when(F.col("outline").isNotNull(), F.array(*(F.lag("token", k).over(past) for k in range(1, EARLIER + 1))))
+    apart = apart.withColumn("earlier", earlier)
+    x, y = (apart.select("token", F.col("id").alias(c), *(F.col(k).alias(f"{c}_{k}") for k in ("n", "most", "label", "outline", "earlier"))) for c in "ab")
+    enough = f"least(a_most, b_most) * {100 + percent} >= {percent} * (a_n + b_n)"
+    differ = " + ".join(f"bit_count(a_outline.w{k} ^ b_outline.w{k})" for k in range(OUTLINE_WORDS))
+    close = f"coalesce(({differ}) * {100 + percent} <= {100 - percent} * (a_n + b_n), true)"
+    first = "NOT coalesce(arrays_overlap(a_earlier, b_earlier), false)"
+    return x.join(y, (x["token"] == y["token"]) & F.expr(f"a < b and a_label != b_label and {enough} and {close} and {first}")).select("a", "b")
+
+
 def _map_meant(ids: DataFrame, rows: DataFrame, work: Callable, schema: str) -> DataFrame:
     """``work`` on the rows (doc_id, text) of the documents in ``ids``, and of a few others, in one Python process a task.
 

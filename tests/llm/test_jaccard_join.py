@@ -104,6 +104,26 @@ def test_passage_of_many_long_documents_is_no_lead(spark, monkeypatch):
     assert counts["shared-tokens"] == 0
 
 
+def test_long_half_similar_documents_meet_few_times(spark, monkeypatch):
+    rng = random.Random(4)
+    base, texts = prose(6, 4000).split(), []
+    for _ in range(12):
+        words = list(base)
+        for place in rng.sample(range(4000), 150):
+            words[place] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    expected, rows, meet = brute_force(texts), [], j._meetings
+
+    def counted(apart, percent):
+        found = meet(apart, percent)
+        rows.append(found.count())
+        return found
+
+    monkeypatch.setattr(j, "_meetings", counted)
+    assert sorted(map(tuple, j.near_duplicates(documents(spark, texts)).collect())) == expected
+    assert rows[0] < 5 * 66
+
+
 def test_outlines_differ_no_more_than_the_sets():
     sets = j.shingle_sets(pa.array(corpus()))
     lines = j.outlines(sets)
